@@ -39,7 +39,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import strict_date
 from tessera.functions.text import add_suffix
-from tessera.session import scratch_folder
 from tessera.sources.feeds import LandedFeeds, nan_to_null
 from tessera.sources.warehouse import Warehouse
 
@@ -220,18 +219,6 @@ class PriceLoader:
         return rows.sparkSession.read.parquet(path)
 
 
-def load_prices(spark: SparkSession, landing: str, warehouse_root: str | None = None) -> DataFrame:
-    """Load every landed price and cap batch of ``landing`` into a warehouse price table.
-
-    Returns the stored price table.  Without ``warehouse_root`` a new warehouse
-    is made under the session's checkpoint folder.
-    """
-    feeds = LandedFeeds(spark, landing)
-    wh = Warehouse(spark, warehouse_root or scratch_folder(spark, "warehouse"))
-    wh.create_all()
-    return PriceLoader(wh, feeds.listed_companies).apply(feeds.price_ticks, feeds.cap_feed)
-
-
 # ------------------------------------------------------------------ reference SQL
 # The same price table written as one SQL statement over the landed feeds
 # (DuckDB dialect); tests compare the Spark job with it.

@@ -121,7 +121,7 @@ def _price_side(prices: DataFrame) -> DataFrame:
     return prices.select("company_id", "date", "market_cap")
 
 
-def lagged_multiples(prices: DataFrame, financial: DataFrame,
+def align_lagged(prices: DataFrame, financial: DataFrame,
                      lag_days: int = REPORTING_LAG_DAYS) -> DataFrame:
     """Multiples from the quarter assumed published under a fixed reporting lag."""
     reports = report_inputs(financial).drop("date_of_publish")
@@ -149,7 +149,7 @@ def availability_steps(financial: DataFrame) -> DataFrame:
     return steps
 
 
-def asof_multiples(prices: DataFrame, financial: DataFrame) -> DataFrame:
+def align_asof(prices: DataFrame, financial: DataFrame) -> DataFrame:
     """Multiples from the latest report available on each price day."""
     steps = availability_steps(financial)
     day = _price_side(prices).alias("p")
@@ -162,7 +162,7 @@ def asof_multiples(prices: DataFrame, financial: DataFrame) -> DataFrame:
     return _finish(matched.join(reports, ["company_id", "period_end"], "left"))
 
 
-def clamped_multiples(prices: DataFrame, financial: DataFrame) -> DataFrame:
+def align_clamped(prices: DataFrame, financial: DataFrame) -> DataFrame:
     """Multiples from the day's own quarter, or the company's latest once past it."""
     reports = report_inputs(financial).drop("date_of_publish")
     latest = reports.groupBy("company_id").agg(F.max("period_end").alias("latest_end"))
@@ -181,8 +181,18 @@ def ratios_from_feeds(spark: SparkSession, landing: str) -> DataFrame:
 def multiples_from_feeds(spark: SparkSession, landing: str, alignment: str = "lagged") -> DataFrame:
     prices = px.prices_from_feeds(spark, landing)
     financial = fin.financials_from_feeds(spark, landing)
-    return {"lagged": lagged_multiples, "asof": asof_multiples,
-            "clamped": clamped_multiples}[alignment](prices, financial)
+    return {"lagged": align_lagged, "asof": align_asof,
+            "clamped": align_clamped}[alignment](prices, financial)
+
+
+def asof_multiples(spark: SparkSession, landing: str) -> DataFrame:
+    """Daily multiples from the latest report available on each day."""
+    return multiples_from_feeds(spark, landing, "asof")
+
+
+def clamped_quarter_multiples(spark: SparkSession, landing: str) -> DataFrame:
+    """Daily multiples from the day's own quarter, clamped to the latest (looks ahead)."""
+    return multiples_from_feeds(spark, landing, "clamped")
 
 
 # ------------------------------------------------------------------ reference SQL

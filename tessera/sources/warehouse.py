@@ -118,6 +118,14 @@ class Warehouse:
             writer = writer.partitionBy(*self.partitions(name))
         writer.parquet(self.path(name))
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` (conformed to the table) to a staging folder and read it back.
+
+        Validation then runs on stored rows, and the final write does not
+        recompute the plan.
+        """
+        return self._stage(name, self._conform(name, df))
+
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         self._write(name, df, mode="errorifexists", path=staging)

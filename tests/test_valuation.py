@@ -44,7 +44,7 @@ def test_lag_boundaries_pick_the_quarter_published_by_then(spark):
     days = [D(2025, 5, 15), D(2025, 5, 16), D(2025, 8, 14), D(2025, 8, 15),
             D(2025, 11, 14), D(2025, 11, 15)]
     got = {r.date_of_price: (r.period_year, r.period_month)
-           for r in val.lagged_multiples(_prices(spark, days), fin).collect()}
+           for r in val.align_lagged(_prices(spark, days), fin).collect()}
     assert got == {D(2025, 5, 15): (2024, 12), D(2025, 5, 16): (2025, 3),
                    D(2025, 8, 14): (2025, 3), D(2025, 8, 15): (2025, 6),
                    D(2025, 11, 14): (2025, 6), D(2025, 11, 15): (2025, 9)}
@@ -53,8 +53,8 @@ def test_lag_boundaries_pick_the_quarter_published_by_then(spark):
 def test_lagged_alignment_has_no_fallback_but_asof_falls_back(spark):
     fin = _financial(spark, [(1, 2024, 12, 1.0, None)])
     day = [D(2025, 6, 1)]  # wants 2025/3, which is missing
-    lagged = val.lagged_multiples(_prices(spark, day), fin).first()
-    asof = val.asof_multiples(_prices(spark, day), fin).first()
+    lagged = val.align_lagged(_prices(spark, day), fin).first()
+    asof = val.align_asof(_prices(spark, day), fin).first()
     assert (lagged.period_year, lagged.pe) == (None, None)
     assert (asof.period_year, asof.period_month, asof.pe) == (2024, 12, 100.0)
 
@@ -64,7 +64,7 @@ def test_asof_never_uses_a_report_available_after_the_day(spark):
     fin = _financial(spark, [(1, 2024, 9, 1.0, D(2025, 3, 1)), (1, 2024, 12, 2.0, D(2025, 1, 10))])
     days = [D(2025, 1, 9), D(2025, 1, 10), D(2025, 3, 2)]
     got = {r.date_of_price: (r.period_year, r.period_month)
-           for r in val.asof_multiples(_prices(spark, days), fin).collect()}
+           for r in val.align_asof(_prices(spark, days), fin).collect()}
     assert got == {D(2025, 1, 9): (None, None), D(2025, 1, 10): (2024, 12),
                    D(2025, 3, 2): (2024, 12)}
 
@@ -72,7 +72,7 @@ def test_asof_never_uses_a_report_available_after_the_day(spark):
 def test_zero_earnings_give_null_pe_and_growth_feeds_peg(spark):
     fin = _financial(spark, [(1, 2024, 3, 0.0, None), (1, 2025, 3, 2.0, None)])
     rows = {r.date_of_price: r for r in
-            val.clamped_multiples(_prices(spark, [D(2024, 2, 1), D(2025, 2, 1)]), fin).collect()}
+            val.align_clamped(_prices(spark, [D(2024, 2, 1), D(2025, 2, 1)]), fin).collect()}
     assert rows[D(2024, 2, 1)].pe is None
     # growth from a zero base is undefined, so PEG is NULL too
     assert rows[D(2025, 2, 1)].pe == 50.0 and rows[D(2025, 2, 1)].peg is None
@@ -82,7 +82,7 @@ def test_clamped_alignment_looks_ahead_and_clamps(spark):
     fin = _financial(spark, [(1, 2025, 3, 1.0, None), (1, 2025, 6, 2.0, None)])
     days = [D(2025, 2, 1), D(2025, 5, 1), D(2025, 9, 1)]
     got = {r.date_of_price: (r.period_year, r.period_month)
-           for r in val.clamped_multiples(_prices(spark, days), fin).collect()}
+           for r in val.align_clamped(_prices(spark, days), fin).collect()}
     assert got == {D(2025, 2, 1): (2025, 3), D(2025, 5, 1): (2025, 6), D(2025, 9, 1): (2025, 6)}
 
 
