@@ -73,3 +73,47 @@ def ticker_request_counts(spark: SparkSession, landing: str) -> DataFrame:
     return named.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status") >= 400).alias("n_errors"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# Access-log jobs as SQL over the landed log (DuckDB dialect), for tests.
+_DUCK_LINE = LOG_LINE.replace(r"\d", "[0-9]")
+
+PARSE_ACCESS_LOG_SQL = f"""
+WITH fit AS (SELECT line_no, line FROM access_lines WHERE regexp_matches(line, '{_DUCK_LINE}'))
+SELECT line_no, regexp_extract(line, '{_DUCK_LINE}', 1) AS host,
+       nullif(regexp_extract(line, '{_DUCK_LINE}', 2), '-') AS user_name,
+       try_strptime(regexp_extract(line, '{_DUCK_LINE}', 3), '%d/%b/%Y:%H:%M:%S') AS ts,
+       regexp_extract(line, '{_DUCK_LINE}', 4) AS utc_offset,
+       regexp_extract(line, '{_DUCK_LINE}', 5) AS method,
+       regexp_extract(line, '{_DUCK_LINE}', 6) AS path,
+       regexp_extract(line, '{_DUCK_LINE}', 7) AS protocol,
+       CAST(regexp_extract(line, '{_DUCK_LINE}', 8) AS INTEGER) AS status,
+       CAST(nullif(regexp_extract(line, '{_DUCK_LINE}', 9), '-') AS BIGINT) AS size
+FROM fit"""
+
+URL_QUERY_PARAMS_SQL = f"""
+WITH parsed AS ({PARSE_ACCESS_LOG_SQL}),
+q AS (SELECT line_no, string_split(substr(path, strpos(path, '?') + 1), '&') AS pieces
+      FROM parsed WHERE strpos(path, '?') > 0),
+p AS (SELECT line_no, unnest(pieces) AS piece, unnest(generate_series(1, len(pieces))) AS position FROM q)
+SELECT line_no, CAST(position AS INTEGER) AS position,
+       CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, 1, strpos(piece, '=') - 1) ELSE piece END AS param,
+       CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, strpos(piece, '=') + 1) END AS value
+FROM p WHERE piece <> ''"""
+
+TICKER_REQUEST_COUNTS_SQL = f"""
+WITH parsed AS ({PARSE_ACCESS_LOG_SQL}),
+params AS ({URL_QUERY_PARAMS_SQL.replace(f"WITH parsed AS ({PARSE_ACCESS_LOG_SQL}),", "WITH")}),
+api AS (
+    SELECT p.line_no, arg_min_null(p.value, p.position) AS ticker
+    FROM params p JOIN parsed l USING (line_no)
+    WHERE split_part(l.path, '?', 1) = '/api/prices' AND p.param = 'ticker'
+    GROUP BY p.line_no HAVING arg_min_null(p.value, p.position) IS NOT NULL
+), pages AS (
+    SELECT line_no, regexp_extract(path, '^/company/([^/?]+)', 1) || '.IS' AS ticker
+    FROM parsed WHERE regexp_matches(path, '^/company/[^/?]+')
+), named AS (SELECT * FROM api UNION ALL SELECT * FROM pages)
+SELECT n.ticker, count(*) AS n_requests, count(*) FILTER (WHERE l.status >= 400) AS n_errors,
+       min(l.ts) AS first_ts, max(l.ts) AS last_ts
+FROM named n JOIN parsed l USING (line_no) GROUP BY n.ticker"""

@@ -379,3 +379,229 @@ def implied_share_jumps(spark: SparkSession, landing: str, tol: float = 0.01) ->
             .select("company_id", "date", "prev_date", "implied_shares", "prev_implied_shares",
                     "rel_change"))
 
+
+
+# ------------------------------------------------------------------ reference SQL
+# The reports as SQL over the landed feeds (DuckDB dialect), each on top of the
+# daily price table; tests compare the Spark jobs with them.
+def _on_prices(body: str, sectors: bool = False, returns: bool = False) -> str:
+    from tessera.plans.register import SECTORS_CTE
+    ctes = (SECTORS_CTE if sectors else "") + (RETURNS_CTE if returns else "")
+    return px.with_daily_prices(ctes + "\n" + body)
+
+
+RETURNS_CTE = """, returns AS (
+    SELECT company_id, date, close, prev_date, prev_close, close - prev_close AS change,
+           close / NULLIF(prev_close, 0) - 1 AS ret
+    FROM (SELECT company_id, date, close,
+                 lag(date) OVER (PARTITION BY company_id ORDER BY date) AS prev_date,
+                 lag(close) OVER (PARTITION BY company_id ORDER BY date) AS prev_close
+          FROM prices)
+)"""
+
+MARKET_SUMMARY_SQL = _on_prices("""
+SELECT count(*) AS n_rows, count(DISTINCT company_id) AS n_companies, min(date) AS first_date,
+       max(date) AS last_date, CAST(sum(volume) AS BIGINT) AS total_volume, avg(close) AS mean_close,
+       count(*) FILTER (WHERE market_cap IS NULL) AS n_missing_cap,
+       avg(market_cap) FILTER (WHERE year(date) = 2025) AS mean_cap_2025
+FROM prices""")
+
+SECTOR_PRICE_STATS_SQL = _on_prices("""
+SELECT s.sector, CAST(year(p.date) AS INTEGER) AS year, count(*) AS n_rows,
+       count(DISTINCT p.company_id) AS n_companies, CAST(sum(p.volume) AS BIGINT) AS total_volume,
+       avg(p.close) AS mean_close, max(p.close) AS max_close, stddev_samp(p.close) AS std_close
+FROM prices p LEFT JOIN sectors s USING (company_id)
+GROUP BY s.sector, year(p.date)""", sectors=True)
+
+SECTOR_TRADING_DAYS_SQL = _on_prices("""
+SELECT s.sector, count(DISTINCT p.date) AS n_days, count(DISTINCT p.company_id) AS n_companies
+FROM prices p LEFT JOIN sectors s USING (company_id) GROUP BY s.sector""", sectors=True)
+
+LIQUID_COMPANIES_SQL = _on_prices("""
+SELECT company_id, count(*) AS n_days, avg(close * volume) AS mean_value
+FROM prices GROUP BY company_id
+HAVING count(*) >= 250 AND avg(close * volume) >= 1000000""")
+
+VOLUME_BY_WEEKDAY_SQL = _on_prices("""
+SELECT CAST(isodow(date) AS INTEGER) AS iso_weekday, dayname(min(date)) AS weekday_name,
+       count(*) AS n_rows, CAST(sum(volume) AS BIGINT) AS total_volume, avg(volume) AS mean_volume
+FROM prices GROUP BY isodow(date)""")
+
+MEAN_OF_YEARLY_MEANS_SQL = _on_prices("""
+SELECT company_id, count(*) AS n_years, avg(m) AS mean_yearly_close
+FROM (SELECT company_id, year(date) AS y, avg(close) AS m FROM prices
+      WHERE close IS NOT NULL GROUP BY company_id, year(date))
+GROUP BY company_id""")
+
+UP_DAY_SHARE_SQL = _on_prices("""
+SELECT s.sector, count(*) AS n_rows, count(*) FILTER (WHERE p.close > p.open) AS n_up,
+       count(*) FILTER (WHERE p.close > p.open) / count(*) AS up_share
+FROM prices p LEFT JOIN sectors s USING (company_id)
+WHERE p.open IS NOT NULL AND p.close IS NOT NULL GROUP BY s.sector""", sectors=True)
+
+MEDIAN_VOLUME_FLAG_SQL = _on_prices("""
+SELECT company_id, date, volume,
+       CAST(CASE WHEN volume IS NULL THEN NULL
+                 WHEN volume >= (SELECT quantile_cont(volume, 0.5) FROM prices) THEN 1 ELSE 0 END
+            AS INTEGER) AS flag
+FROM prices""")
+
+LARGEST_COMPANY_SQL = _on_prices("""
+SELECT p.company_id, c.ticker, p.date, p.market_cap
+FROM prices p LEFT JOIN listed_companies c USING (company_id)
+WHERE p.market_cap IS NOT NULL
+  AND p.date = (SELECT max(date) FROM prices WHERE market_cap IS NOT NULL)
+ORDER BY p.market_cap DESC, p.company_id LIMIT 1""")
+
+MONTHLY_BARS_SQL = _on_prices("""
+, bars AS (
+    SELECT company_id, last_day(date) AS month_end, arg_min_null(open, date) AS open,
+           max(high) AS high, min(low) AS low, arg_max_null(close, date) AS close,
+           CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_days
+    FROM prices GROUP BY company_id, last_day(date)
+), spine AS (
+    SELECT company_id, CAST(last_day(m) AS DATE) AS month_end
+    FROM (SELECT company_id, unnest(generate_series(date_trunc('month', min(date)),
+                                                   date_trunc('month', max(date)),
+                                                   INTERVAL 1 MONTH)) AS m
+          FROM prices GROUP BY company_id)
+)
+SELECT s.company_id, s.month_end, b.open, b.high, b.low, b.close, b.volume,
+       coalesce(b.n_days, 0) AS n_days
+FROM spine s LEFT JOIN bars b USING (company_id, month_end)""")
+
+DROP_INCOMPLETE_DAYS_SQL = _on_prices("""
+SELECT * FROM prices WHERE open IS NOT NULL AND close IS NOT NULL AND high IS NOT NULL
+  AND low IS NOT NULL AND volume IS NOT NULL""")
+
+MASK_IMPLAUSIBLE_PRICES_SQL = _on_prices("""
+, flags AS (
+    SELECT *, coalesce(high IS NOT NULL AND low IS NOT NULL AND (open > high OR open < low), false) AS bo,
+              coalesce(high IS NOT NULL AND low IS NOT NULL AND (close > high OR close < low), false) AS bc
+    FROM prices
+)
+SELECT company_id, date, CASE WHEN bo THEN NULL ELSE open END AS open,
+       CASE WHEN bc THEN NULL ELSE close END AS close, high, low, volume, market_cap,
+       CAST(CAST(bo AS INTEGER) + CAST(bc AS INTEGER) AS INTEGER) AS n_masked
+FROM flags""")
+
+FILL_MISSING_VOLUME_SQL = _on_prices("""
+SELECT company_id, date, open, close, high, low, coalesce(volume, 0) AS volume,
+       coalesce(market_cap, -1.0) AS market_cap FROM prices""")
+
+IMPUTE_MISSING_CAPS_SQL = _on_prices("""
+, means AS (SELECT company_id, trunc(avg(market_cap)) AS m FROM prices GROUP BY company_id)
+SELECT p.company_id, p.date,
+       coalesce(p.market_cap, m.m, (SELECT quantile_cont(market_cap, 0.5) FROM prices)) AS market_cap,
+       p.market_cap IS NULL AND coalesce(m.m, (SELECT quantile_cont(market_cap, 0.5) FROM prices))
+           IS NOT NULL AS imputed
+FROM prices p LEFT JOIN means m USING (company_id)""")
+
+MARKET_CAP_TIERS_SQL = _on_prices("""
+SELECT company_id, mean_cap,
+       CASE WHEN mean_cap >= 1e10 THEN 'large' WHEN mean_cap >= 1e9 THEN 'mid' ELSE 'small' END AS tier,
+       CAST(CASE WHEN mean_cap >= 1e10 THEN 3 WHEN mean_cap >= 1e9 THEN 2 ELSE 1 END AS INTEGER) AS tier_rank
+FROM (SELECT company_id, avg(market_cap) AS mean_cap FROM prices WHERE year(date) = 2025
+      GROUP BY company_id)
+WHERE mean_cap IS NOT NULL""")
+
+RETURN_HISTOGRAM_SQL = _on_prices("""
+, r AS (SELECT ret AS v FROM returns WHERE ret IS NOT NULL),
+st AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 20 AS w FROM r),
+binned AS (
+    SELECT CAST(CASE WHEN st.hi = st.lo THEN 1
+                     ELSE least(greatest(ceil((r.v - st.lo) / st.w), 1), 20) END AS INTEGER) AS bin
+    FROM r, st
+), spine AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21))
+SELECT s.bin, st.lo + (s.bin - 1) * st.w AS lower, st.lo + s.bin * st.w AS upper,
+       count(b.bin) AS n_values
+FROM spine s CROSS JOIN st LEFT JOIN binned b ON b.bin = s.bin
+GROUP BY s.bin, st.lo, st.w""", returns=True)
+
+_CROSSTAB_CELLS = ",\n       ".join(
+    f"CAST(coalesce(sum(volume) FILTER (WHERE year(date) = {y}), 0) AS BIGINT) AS y{y}"
+    for y in CROSSTAB_YEARS)
+
+SECTOR_YEAR_CROSSTAB_SQL = _on_prices(f"""
+SELECT CASE WHEN grouping(label) = 1 THEN 'All' ELSE label END AS sector,
+       {_CROSSTAB_CELLS},
+       CAST(coalesce(sum(volume), 0) AS BIGINT) AS all_years
+FROM (SELECT p.*, coalesce(s.sector, '(none)') AS label
+      FROM prices p LEFT JOIN sectors s USING (company_id))
+GROUP BY ROLLUP (label)""", sectors=True)
+
+
+def _describe_sql() -> str:
+    stats = {"count": "CAST(count({f}) AS DOUBLE)", "mean": "avg({f})", "std": "stddev_samp({f})",
+             "min": "CAST(min({f}) AS DOUBLE)", "p25": "quantile_cont({f}, 0.25)",
+             "p50": "quantile_cont({f}, 0.5)", "p75": "quantile_cont({f}, 0.75)",
+             "max": "CAST(max({f}) AS DOUBLE)"}
+    selects = []
+    for name, expr in stats.items():
+        cols = ", ".join(f"CAST({expr.format(f=f)} AS DOUBLE) AS {f}" for f in DESCRIBED_FIELDS)
+        selects.append(f"SELECT '{name}' AS statistic, {cols} FROM prices")
+    return _on_prices("\n" + "\nUNION ALL\n".join(selects))
+
+
+DESCRIBE_PRICES_SQL = _describe_sql()
+
+DAILY_RANGE_STATS_SQL = _on_prices("""
+SELECT company_id, date, least(open, high, low, close) AS row_min,
+       greatest(open, high, low, close) AS row_max,
+       (coalesce(open, 0) + coalesce(high, 0) + coalesce(low, 0) + coalesce(close, 0))
+           / NULLIF(CAST(open IS NOT NULL AS INTEGER) + CAST(high IS NOT NULL AS INTEGER)
+                    + CAST(low IS NOT NULL AS INTEGER) + CAST(close IS NOT NULL AS INTEGER), 0) AS row_mean,
+       (high - low) / NULLIF(low, 0) AS range_pct
+FROM prices""")
+
+MARKET_CAP_DISPLAY_SQL = _on_prices("""
+SELECT company_id, date, format('{:,}', CAST(round(market_cap) AS HUGEINT)) AS cap_text
+FROM prices WHERE market_cap IS NOT NULL""")
+
+ABOVE_AVERAGE_VOLUME_DAYS_SQL = _on_prices("""
+SELECT company_id, date, volume FROM prices
+WHERE volume > (SELECT avg(volume) FROM prices WHERE company_id = 1)""")
+
+COMPANIES_WITH_FULL_HISTORY_SQL = _on_prices("""
+SELECT * FROM prices
+WHERE company_id IN (SELECT company_id FROM prices GROUP BY company_id HAVING count(*) >= 2000)""")
+
+TOP_K_MARKET_CAP_SQL = _on_prices("""
+SELECT CAST(row_number() OVER (ORDER BY mean_cap DESC, company_id) AS INTEGER) AS rank,
+       company_id, mean_cap
+FROM (SELECT company_id, avg(market_cap) AS mean_cap FROM prices WHERE year(date) = 2025
+      GROUP BY company_id HAVING avg(market_cap) IS NOT NULL)
+QUALIFY rank <= 10""")
+
+SECTOR_DEVIATION_SQL = _on_prices("""
+SELECT p.company_id, p.date, s.sector, p.close,
+       avg(p.close) OVER (PARTITION BY s.sector, p.date) AS sector_mean_close,
+       abs(p.close - avg(p.close) OVER (PARTITION BY s.sector, p.date)) AS abs_dev
+FROM prices p LEFT JOIN sectors s USING (company_id)""", sectors=True)
+
+BUSINESS_DAY_GAPS_SQL = _on_prices("""
+, days AS (SELECT DISTINCT date FROM prices WHERE isodow(date) <= 5),
+spans AS (SELECT company_id, min(date) AS d0, max(date) AS d1 FROM prices GROUP BY company_id)
+SELECT s.company_id, d.date FROM spans s JOIN days d ON d.date > s.d0 AND d.date < s.d1
+WHERE NOT EXISTS (SELECT 1 FROM prices p WHERE p.company_id = s.company_id AND p.date = d.date)""")
+
+DAILY_RETURNS_SQL = _on_prices("SELECT * FROM returns", returns=True)
+
+FORWARD_FILL_CAPS_SQL = _on_prices("""
+SELECT company_id, date, market_cap,
+       coalesce(market_cap, last_value(market_cap IGNORE NULLS) OVER (
+           PARTITION BY company_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+           AS market_cap_filled,
+       market_cap IS NULL AND last_value(market_cap IGNORE NULLS) OVER (
+           PARTITION BY company_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           IS NOT NULL AS filled
+FROM prices""")
+
+IMPLIED_SHARE_JUMPS_SQL = _on_prices("""
+, implied AS (SELECT company_id, date, market_cap / NULLIF(close, 0) AS implied_shares FROM prices
+              WHERE market_cap / NULLIF(close, 0) IS NOT NULL),
+prev AS (SELECT *, lag(date) OVER w AS prev_date, lag(implied_shares) OVER w AS prev_implied_shares
+         FROM implied WINDOW w AS (PARTITION BY company_id ORDER BY date))
+SELECT company_id, date, prev_date, implied_shares, prev_implied_shares,
+       implied_shares / NULLIF(prev_implied_shares, 0) - 1 AS rel_change
+FROM prev WHERE abs(implied_shares / NULLIF(prev_implied_shares, 0) - 1) > 0.01""")

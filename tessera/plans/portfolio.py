@@ -75,3 +75,53 @@ def portfolio_violations(spark: SparkSession, landing: str) -> DataFrame:
     failing = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule))
                                         for rule, cond in portfolio_rules()]))
     return lots.select("lot_id", F.explode(failing).alias("rule"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# Portfolio jobs as SQL over the landed tables (DuckDB dialect), for tests.
+_LOTS_CTE = """, lots AS (
+    SELECT lot_id, company_id, date_purchased, shares,
+           CASE WHEN isnan(purchase_price) THEN NULL ELSE purchase_price END AS purchase_price
+    FROM portfolio_lots
+)"""
+
+PORTFOLIO_VALUATION_SQL = px.with_daily_prices(_LOTS_CTE + """
+, latest AS (SELECT company_id, max(date) AS last_date, arg_max(close, date) AS last_close
+             FROM prices WHERE close IS NOT NULL GROUP BY company_id)
+SELECT l.lot_id, l.company_id, c.ticker, l.shares, l.purchase_price, t.last_date, t.last_close,
+       l.shares * t.last_close AS market_value, l.shares * (t.last_close - l.purchase_price) AS gain
+FROM lots l JOIN listed_companies c USING (company_id) JOIN latest t USING (company_id)""")
+
+HOLDINGS_PRICES_SQL = px.with_daily_prices("""
+SELECT * FROM prices WHERE company_id IN (SELECT company_id FROM portfolio_lots WHERE shares > 0)""")
+
+CUMULATIVE_POSITION_SQL = "WITH " + _LOTS_CTE[2:] + """
+SELECT lot_id, company_id, date_purchased, shares,
+       CAST(sum(shares) OVER w AS BIGINT) AS cum_shares,
+       sum(coalesce(shares * purchase_price, 0.0)) OVER w AS cum_cost
+FROM lots
+WINDOW w AS (PARTITION BY company_id ORDER BY date_purchased, lot_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+HOLDING_PERIODS_SQL = px.with_daily_prices("""
+, last AS (SELECT company_id, max(date) AS last_date FROM prices GROUP BY company_id),
+j AS (SELECT l.lot_id, l.date_purchased, t.last_date FROM portfolio_lots l LEFT JOIN last t USING (company_id)),
+m AS (
+    SELECT *, least(date_purchased, last_date) AS s, greatest(date_purchased, last_date) AS e,
+           CASE WHEN last_date >= date_purchased THEN 1 ELSE -1 END AS sign
+    FROM j
+)
+SELECT lot_id, date_purchased, last_date,
+       CAST(datediff('day', date_purchased, last_date) AS INTEGER) AS days_held,
+       CAST(datediff('day', date_purchased, last_date) // 7 AS INTEGER) AS weeks_held,
+       CAST(sign * ((year(e) - year(s)) * 12 + month(e) - month(s)
+            - CASE WHEN day(e) >= least(day(s), day(last_day(e))) THEN 0 ELSE 1 END) AS INTEGER)
+           AS months_held
+FROM m""")
+
+PORTFOLIO_VIOLATIONS_SQL = "WITH " + _LOTS_CTE[2:] + """
+SELECT lot_id, 'shares_not_positive' AS rule FROM lots WHERE shares <= 0
+UNION ALL SELECT lot_id, 'negative_price' FROM lots WHERE purchase_price < 0
+UNION ALL SELECT lot_id, 'missing_price' FROM lots WHERE purchase_price IS NULL
+UNION ALL SELECT lot_id, 'unknown_company' FROM lots
+          WHERE company_id NOT IN (SELECT company_id FROM listed_companies)"""

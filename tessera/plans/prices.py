@@ -263,6 +263,9 @@ QUALIFY row_number() OVER (PARTITION BY company_id, date ORDER BY fetched_at DES
 """
 
 
-def with_daily_prices(sql: str, name: str = "prices") -> str:
-    """Prefix ``sql`` with the daily price table as a CTE called ``name``."""
-    return f"WITH {name} AS ({DAILY_PRICES_SQL})\n{sql}"
+def with_daily_prices(sql: str) -> str:
+    """Prefix ``sql`` with the daily price table as a CTE named ``prices``.
+
+    ``sql`` is either a SELECT or further CTEs (``, name AS (...)``) then a SELECT.
+    """
+    return f"WITH prices AS ({DAILY_PRICES_SQL})\n{sql}"

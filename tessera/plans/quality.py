@@ -145,3 +145,99 @@ def tagged_quotes_union(spark: SparkSession, landing: str) -> DataFrame:
         F.col("quote_date").alias("date"), "open", "close", "high", "low", "volume", "market_cap")
     return feed.unionByName(vendor)
 
+
+
+# ------------------------------------------------------------------ reference SQL
+# Quality jobs as SQL over the landed tables (DuckDB dialect), for tests.
+FEED_VIOLATIONS_SQL = """
+WITH t AS (
+    SELECT batch_id, series, trade_date, value,
+           CASE WHEN strpos(series, '_') > 0 THEN substr(series, 1, strpos(series, '_') - 1)
+                ELSE series END AS field,
+           CASE WHEN strpos(series, '_') > 0 THEN substr(series, strpos(series, '_') + 1) END AS ticker
+    FROM price_ticks
+), k AS (
+    SELECT batch_id, series, trade_date, count(*) AS n_rows,
+           count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS n_null,
+           count(*) FILTER (WHERE value < 0) AS n_negative,
+           any_value(field) AS field, any_value(ticker) AS ticker
+    FROM t GROUP BY batch_id, series, trade_date
+)
+SELECT 'null_value' AS rule, batch_id, series, trade_date, n_null AS n FROM k WHERE n_null > 0
+UNION ALL SELECT 'negative_value', batch_id, series, trade_date, n_negative FROM k WHERE n_negative > 0
+UNION ALL SELECT 'unknown_ticker', batch_id, series, trade_date, n_rows FROM k
+          WHERE ticker IS NULL OR ticker NOT IN (SELECT ticker FROM listed_companies)
+UNION ALL SELECT 'bad_field', batch_id, series, trade_date, n_rows FROM k
+          WHERE field NOT IN ('Open', 'High', 'Low', 'Close', 'Volume')
+UNION ALL SELECT 'repeated', batch_id, series, trade_date, n_rows FROM k WHERE n_rows > 1"""
+
+_PRICES_WITH_TICKER = """, loaded AS (
+    SELECT c.ticker, p.* FROM prices p JOIN listed_companies c USING (company_id)
+)"""
+
+
+def _reconcile_sql() -> str:
+    parts = []
+    for f, tol in RECONCILE_TOLERANCES.items():
+        a, t = f"CAST(a.{f} AS DOUBLE)", f"CAST(CASE WHEN isnan(q.{f}) THEN NULL ELSE q.{f} END AS DOUBLE)"
+        parts.append(f"""
+    SELECT q.ticker, q.quote_date, '{f}' AS field, {a} AS actual, {t} AS truth,
+           abs({a} - {t}) / NULLIF(abs({t}), 0) AS rel_error,
+           CASE WHEN a.ticker IS NULL THEN 'missing'
+                WHEN {a} IS NULL OR {t} IS NULL THEN 'null'
+                WHEN {t} <> 0 AND abs({a} - {t}) / abs({t}) < {tol} THEN 'ok'
+                ELSE 'mismatch' END AS status
+    FROM reference_quotes q LEFT JOIN loaded a ON a.ticker = q.ticker AND a.date = q.quote_date""")
+    return px.with_daily_prices(_PRICES_WITH_TICKER + "\nSELECT * FROM (" + "\n    UNION ALL".join(parts)
+                                + "\n) WHERE status <> 'ok'")
+
+
+RECONCILE_PRICES_SQL = _reconcile_sql()
+
+
+def _profile_sql() -> str:
+    parts = []
+    for table, schema in schemas.FEEDS.items():
+        for f in schema.fields:
+            nan = (f"count(*) FILTER (WHERE isnan({f.name}))"
+                   if isinstance(f.dataType, T.DoubleType) else "0")
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
+                         f"count(*) FILTER (WHERE {f.name} IS NULL) AS n_null, "
+                         f"CAST({nan} AS BIGINT) AS n_nan FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_NULLS_SQL = _profile_sql()
+
+PARSE_CAP_DATES_SQL = r"""
+WITH t AS (SELECT batch_id, line_no, regexp_replace(hgdg_tarih, '^\s+|\s+$', '', 'g') AS s FROM cap_feed),
+p AS (
+    SELECT batch_id, line_no,
+           CASE WHEN regexp_full_match(s, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+                THEN CAST(try_strptime(s, '%d-%m-%Y') AS DATE) END AS d1,
+           CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(s, '%Y-%m-%d') AS DATE) END AS d2,
+           CASE WHEN regexp_full_match(s, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+                THEN CAST(try_strptime(s, '%Y/%m/%d') AS DATE) END AS d3
+    FROM t
+)
+SELECT batch_id, line_no, coalesce(d1, d2, d3) AS cap_date,
+       CASE WHEN d1 IS NOT NULL THEN 'dd-MM-yyyy' WHEN d2 IS NOT NULL THEN 'yyyy-MM-dd'
+            WHEN d3 IS NOT NULL THEN 'yyyy/MM/dd' ELSE 'none' END AS layout
+FROM p"""
+
+PRICE_REFERENCE_COVERAGE_SQL = px.with_daily_prices(_PRICES_WITH_TICKER + """
+, v AS (SELECT DISTINCT ticker, quote_date AS date FROM reference_quotes),
+j AS (SELECT coalesce(l.ticker, v.ticker) AS ticker, l.ticker IS NOT NULL AS in_l, v.ticker IS NOT NULL AS in_v
+      FROM (SELECT ticker, date FROM loaded) l FULL OUTER JOIN v ON l.ticker = v.ticker AND l.date = v.date)
+SELECT ticker, count(*) FILTER (WHERE in_l AND in_v) AS n_both,
+       count(*) FILTER (WHERE in_l AND NOT in_v) AS n_loaded_only,
+       count(*) FILTER (WHERE in_v AND NOT in_l) AS n_vendor_only
+FROM j WHERE ticker IN (SELECT ticker FROM reference_quotes) GROUP BY ticker""")
+
+TAGGED_QUOTES_UNION_SQL = px.with_daily_prices(_PRICES_WITH_TICKER + """
+SELECT 'feed' AS source, ticker, CAST(NULL AS VARCHAR) AS vendor_name, date, open, close, high, low,
+       volume, market_cap FROM loaded
+UNION ALL
+SELECT 'vendor', ticker, vendor_name, quote_date, open, close, high, low, volume, market_cap
+FROM reference_quotes""")

@@ -208,3 +208,113 @@ def company_coverage(spark: SparkSession, landing: str) -> DataFrame:
 
 def months_between_days(start: str, end: str) -> Column:
     return whole_months_between(start, end)
+
+
+# ------------------------------------------------------------------ reference SQL
+# Register jobs as SQL over the landed tables (DuckDB dialect); tests compare
+# the Spark jobs with them.  SECTORS_CTE is the cleaned sector of each company.
+SECTORS_CTE = r""", sectors AS (
+    SELECT company_id,
+           CASE WHEN s = '' OR lower(s) IN ('n/a', 'na', 'none', '-') THEN NULL
+                ELSE upper(substr(s, 1, 1)) || lower(substr(s, 2)) END AS sector
+    FROM (SELECT company_id, regexp_replace(sector, '^\s+|\s+$', '', 'g') AS s
+          FROM listed_companies)
+)"""
+
+_COLLAPSE = r"regexp_replace(regexp_replace({0}, '\s+', ' ', 'g'), '^ | $', '', 'g')"
+_NAME_KEY = "upper(replace(replace(" + _COLLAPSE.format("{0}") + ", 'İ', 'I'), 'ı', 'I'))"
+
+DISTINCT_SECTORS_SQL = f"""WITH {SECTORS_CTE[2:]}
+SELECT sector, count(*) AS n_companies FROM sectors GROUP BY sector
+"""
+
+NORMALIZE_COMPANY_RECORDS_SQL = f"""WITH {SECTORS_CTE[2:]}
+SELECT c.company_id, {_COLLAPSE.format('c.ticker')} AS ticker,
+       {_COLLAPSE.format('c.company_name')} AS company_name, s.sector, c.created_at
+FROM listed_companies c JOIN sectors s USING (company_id)
+"""
+
+COMPANY_NAME_SEARCH_SQL = r"""
+SELECT company_id, company_name FROM listed_companies
+WHERE strpos(lower(replace(replace(regexp_replace(company_name, '^\s+|\s+$', '', 'g'),
+                                   'İ', 'i'), 'ı', 'i')), 'holding') > 0
+"""
+
+DUPLICATE_COMPANY_NAMES_SQL = f"""
+WITH k AS (SELECT company_id, {_NAME_KEY.format('company_name')} AS name_key FROM listed_companies)
+SELECT a.company_id AS company_id_a, b.company_id AS company_id_b, a.name_key
+FROM k a JOIN k b ON a.name_key = b.name_key AND a.company_id < b.company_id
+"""
+
+RESOLVE_COMPANY_NAMES_SQL = f"""
+WITH v AS (SELECT DISTINCT vendor_name, {_NAME_KEY.format('vendor_name')} AS k FROM reference_quotes),
+r AS (SELECT company_id, {_NAME_KEY.format('company_name')} AS k FROM listed_companies),
+vw AS (SELECT *, string_split(k, ' ') AS w FROM v),
+rw AS (SELECT *, string_split(k, ' ') AS w FROM r),
+m AS (
+    SELECT vw.vendor_name, rw.company_id, 'full' AS match_level, 1 AS rnk
+    FROM vw JOIN rw ON vw.k = rw.k
+    UNION ALL
+    SELECT vw.vendor_name, rw.company_id, 'two_words', 2
+    FROM vw JOIN rw ON len(vw.w) >= 2 AND len(rw.w) >= 2
+                    AND vw.w[1] = rw.w[1] AND vw.w[2] = rw.w[2]
+    UNION ALL
+    SELECT vw.vendor_name, rw.company_id, 'one_word', 3
+    FROM vw JOIN rw ON vw.w[1] = rw.w[1]
+), best AS (SELECT vendor_name, min(rnk) AS rnk FROM m GROUP BY vendor_name)
+SELECT DISTINCT m.vendor_name, m.company_id, m.match_level
+FROM m JOIN best USING (vendor_name, rnk)
+UNION ALL
+SELECT vendor_name, NULL, 'none' FROM v WHERE vendor_name NOT IN (SELECT vendor_name FROM best)
+"""
+
+COMPANY_LABELS_SQL = f"""WITH {SECTORS_CTE[2:]}
+SELECT c.company_id,
+       regexp_replace({_COLLAPSE.format('c.ticker')}, '\\.IS$', '') || ' - '
+           || {_COLLAPSE.format('c.company_name')} || ' (' || s.sector || ')' AS label,
+       upper(substr({_COLLAPSE.format('c.company_name')}, 1, 20)) AS short_name
+FROM listed_companies c JOIN sectors s USING (company_id)
+"""
+
+COMPANY_AGE_YEARS_SQL = """
+SELECT company_id, CAST(2025 - year(created_at) AS INTEGER) AS age_years,
+       CAST(datediff('day', CAST(created_at AS DATE), DATE '2025-12-31') AS INTEGER) AS days_registered
+FROM listed_companies
+"""
+
+_FEED_TICKERS_SQL = """
+feed AS (
+    SELECT 'price' AS source, substr(series, strpos(series, '_') + 1) AS ticker
+    FROM price_ticks WHERE strpos(series, '_') > 0
+    UNION ALL SELECT 'cap', hgdg_hs_kodu || '.IS' FROM cap_feed
+    UNION ALL SELECT 'statement', symbol || '.IS' FROM statement_feed
+)"""
+
+KNOWN_TICKERS_SQL = f"""WITH {_FEED_TICKERS_SQL},
+t AS (SELECT ticker FROM feed UNION SELECT ticker FROM listed_companies)
+SELECT ticker, ticker IN (SELECT ticker FROM listed_companies) AS in_register
+FROM t WHERE ticker IS NOT NULL
+"""
+
+UNMAPPED_TICKERS_SQL = f"""WITH {_FEED_TICKERS_SQL}
+SELECT source, ticker, count(*) AS n_rows FROM feed
+WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM listed_companies)
+GROUP BY source, ticker
+"""
+
+COMPANIES_NOT_HELD_SQL = """
+SELECT company_id, ticker FROM listed_companies
+WHERE company_id NOT IN (SELECT company_id FROM portfolio_lots)
+"""
+
+COMPANIES_WITHOUT_PRICES_SQL = px.with_daily_prices("""
+SELECT company_id, ticker FROM listed_companies
+WHERE company_id NOT IN (SELECT company_id FROM prices)
+""")
+
+COMPANY_COVERAGE_SQL = px.with_daily_prices("""
+SELECT c.company_id, c.ticker, count(p.date) AS n_days, min(p.date) AS first_date,
+       max(p.date) AS last_date, count(p.market_cap) AS n_with_cap
+FROM listed_companies c LEFT JOIN prices p USING (company_id)
+GROUP BY c.company_id, c.ticker
+""")

@@ -54,3 +54,33 @@ def nth_largest_company(spark: SparkSession, landing: str, period_year: int = 20
         & F.col("revenue_ttm").isNotNull())
     ranked = rows.orderBy(F.col("revenue_ttm").desc(), F.col("company_id").asc())
     return ranked.offset(n - 1).limit(1).select("company_id", "revenue_ttm")
+
+
+# ------------------------------------------------------------------ reference SQL
+# Statement reports as SQL over the landed feed (DuckDB dialect), for tests.
+TIDY_STATEMENT_ITEMS_SQL = f"""WITH {fin._CELLS_SQL}
+SELECT fetch_id, max(fetched_at) AS fetched_at, max(symbol) AS symbol, code AS financial_item_code,
+       max(label) AS financial_item_name_en, period_year, period_month, avg(value) AS value
+FROM cells GROUP BY fetch_id, code, period_year, period_month"""
+
+MISSING_STATEMENT_QUARTERS_SQL = f"""WITH restated AS ({fin.RESTATED_FINANCIALS_SQL}),
+q AS (SELECT company_id, period_year * 4 + (period_month - 1) // 3 AS qi FROM restated),
+spans AS (SELECT company_id, min(qi) AS q0, max(qi) AS q1 FROM q GROUP BY company_id),
+inside AS (SELECT company_id, unnest(generate_series(q0 + 1, q1 - 1)) AS qi FROM spans WHERE q1 - q0 > 1)
+SELECT company_id, CAST(qi // 4 AS INTEGER) AS period_year, CAST((qi % 4) * 3 + 3 AS INTEGER) AS period_month
+FROM inside WHERE (company_id, qi) NOT IN (SELECT company_id, qi FROM q)"""
+
+SHARED_STATEMENT_LABELS_SQL = """
+SELECT financial_item_name_en AS label, count(DISTINCT financial_item_code) AS n_codes,
+       list_sort(list(DISTINCT financial_item_code)) AS codes
+FROM statement_feed GROUP BY financial_item_name_en
+HAVING count(DISTINCT financial_item_code) >= 2"""
+
+COMPLETE_REPORTING_YEARS_SQL = f"""WITH fin AS ({fin.FIRST_LOADED_FINANCIALS_SQL})
+SELECT company_id, period_year FROM fin WHERE period_month IN (3, 6, 9, 12)
+GROUP BY company_id, period_year HAVING count(DISTINCT period_month) = 4"""
+
+NTH_LARGEST_COMPANY_SQL = f"""WITH fin AS ({fin.FIRST_LOADED_FINANCIALS_SQL})
+SELECT company_id, revenue_ttm FROM fin
+WHERE period_year = 2024 AND period_month = 12 AND revenue_ttm IS NOT NULL
+ORDER BY revenue_ttm DESC, company_id LIMIT 1 OFFSET 2"""
