@@ -131,6 +131,10 @@ class Warehouse:
         self._write(name, df, mode="errorifexists", path=staging)
         return self.spark.read.schema(self._stored_schema(name)).parquet(staging).select(*df.columns)
 
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace exactly the partitions present in ``df`` with its rows."""
+        self._write(name, self.stage(name, df), mode="overwrite")
+
     def upsert(self, name: str, incoming: DataFrame, keys: list[str],
                order: list[Column] | None = None) -> int:
         """Merge ``incoming`` into the table, rewriting only the partitions it touches.
