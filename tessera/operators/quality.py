@@ -49,11 +49,21 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def require_none(table: str, checks: dict[str, DataFrame], sample: int = 5) -> None:
-    """Raise ``ConstraintViolation`` when any check returns rows."""
-    failures = {}
+    """Raise ``ConstraintViolation`` when any check returns rows.
+
+    All checks run as one job: each contributes up to ``sample`` rows, tagged
+    with its name and rendered as JSON, to a single union that is collected.
+    """
+    tagged = None
     for name, rows in checks.items():
-        if not rows.isEmpty():
-            failures[name] = [r.asDict() for r in rows.limit(sample).collect()]
+        part = rows.limit(sample).select(F.lit(name).alias("check"),
+                                         F.to_json(F.struct(*rows.columns)).alias("row"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    if tagged is None:
+        return
+    failures: dict[str, list] = {}
+    for r in tagged.collect():
+        failures.setdefault(r.check, []).append(r.row)
     if failures:
         raise ConstraintViolation(table, failures)
 

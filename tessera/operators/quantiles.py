@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import checkpoint_root
+
 
 def _ranks_for_median(n: int) -> list[int]:
     return sorted({(n + 1) // 2, n // 2 + 1})
@@ -59,8 +61,13 @@ def order_statistics(values: DataFrame, value: str, group: str | None,
     """
     spark = values.sparkSession
     g = F.col(group).cast("string") if group else F.lit("")
+    # The refinement scans the values once per pass, so they are checkpointed
+    # first (to the shared checkpoint folder): later passes read two columns
+    # instead of re-running the plan that produced them.
     vals = values.select(g.alias("g"), F.col(value).cast("double").alias("v")) \
         .filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    checkpoint_root(spark)
+    vals = vals.checkpoint(eager=True)
     summary = vals.groupBy("g").agg(F.count("v").alias("n"), F.min("v").alias("lo"),
                                     F.max("v").alias("hi")).collect()
     counts = {r.g: r.n for r in summary}

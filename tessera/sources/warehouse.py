@@ -33,13 +33,29 @@ PRICE_PROVENANCE = (StructField("src_fetched_at", schemas.TimestampNTZType()),
                     StructField("src_batch_id", schemas.LongType()))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def _child_names(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
 class Warehouse:
     """Fixed-schema parquet tables under ``root``."""
 
@@ -65,13 +81,20 @@ class Warehouse:
 
     # ------------------------------------------------------------ create
     def create(self, name: str) -> bool:
-        """Create an empty table with its fixed schema if absent; True when created."""
+        """Create an empty table if absent; True when created.
+
+        The schema is fixed in code and every read applies it, so an empty
+        table is just its folder; no write job is needed.
+        """
         if self.exists(name):
             return False
-        empty = self.spark.createDataFrame([], self.schema(name))
-        self._write(name, self._with_partitions(name, empty), mode="errorifexists")
+        _mkdirs(self.spark, self.path(name))
         return True
 
+    def partition_values(self, name: str) -> set[str]:
+        """Names of the table's top-level partition folders, e.g. ``{'year=2024'}``."""
+        return {n for n in _child_names(self.spark, self.path(name)) if "=" in n}
+
     def create_all(self) -> list[str]:
         return [name for name in schemas.WAREHOUSE if self.create(name)]
 
@@ -142,34 +165,43 @@ class Warehouse:
         Per key, the incoming row replaces the stored one.  With ``order``
         (expressions over both sides), the row that sorts last wins instead and
         incoming wins ties, so applying an older batch after a newer one keeps
-        the newer values.  Returns the number of partitions rewritten.
+        the newer values.  ``incoming`` holds at most one row per key.
+        Returns the number of partitions rewritten (-1 when the table was empty).
         """
         self.create(name)
-        incoming = self._conform(name, incoming)
         parts = list(self.partitions(name))
+        if parts and not self.partition_values(name):
+            # Nothing stored yet: the incoming rows are the table.
+            self._write(name, self._conform(name, incoming), mode="overwrite")
+            return -1
+        staged = self.stage(name, incoming)
         if parts:
-            touched = [tuple(r) for r in incoming.select(*parts).distinct().collect()]
+            touched = [tuple(r) for r in staged.select(*parts).distinct().collect()]
             if not touched:
                 return 0
+            present = self.partition_values(name)
+            overlapping = [t for t in touched if f"{parts[0]}={t[0]}" in present]
+            if not overlapping:
+                self._write(name, staged, mode="overwrite")
+                return len(touched)
             stored = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
             cond = F.lit(False)
-            for values in touched:
+            for values in overlapping:
                 match = F.lit(True)
                 for p, v in zip(parts, values):
                     match = match & (F.col(p) == F.lit(v))
                 cond = cond | match
-            stored = stored.filter(cond).select(*incoming.columns)
+            stored = stored.filter(cond).select(*staged.columns)
         else:
             touched = [()]
-            stored = self.read(name, with_provenance=True).select(*incoming.columns)
+            stored = self.read(name, with_provenance=True).select(*staged.columns)
         both = stored.withColumn("_incoming", F.lit(0)).unionByName(
-            incoming.withColumn("_incoming", F.lit(1)))
+            staged.withColumn("_incoming", F.lit(1)))
         rank_order = [o.desc() for o in (order or [])] + [F.col("_incoming").desc()]
         w = Window.partitionBy(*keys).orderBy(*rank_order)
         merged = (both.withColumn("_rank", F.row_number().over(w))
                   .filter("_rank = 1").drop("_rank", "_incoming"))
-        staged = self._stage(name, merged)
-        self._write(name, staged, mode="overwrite")
+        self._write(name, self._stage(name, merged), mode="overwrite")
         return len(touched)
 
     def _stored_schema(self, name: str) -> StructType:
