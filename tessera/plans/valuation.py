@@ -12,9 +12,9 @@ alignments are offered:
 - ``asof``: the latest report already available on the day, where a report is
   available on its publish date or 46 days after its period end.  The
   availability step function is computed on the small quarterly table (one
-  row per change point and company), then joined to the prices on company with
-  a range condition on the date -- each price row meets at most its company's
-  handful of reports, and no window ever runs over the daily table.
+  row per change point and company), then matched to the prices with a
+  bucketed as-of join -- each price row meets only its quarter's steps, and no
+  window ever runs over the daily table.
 - ``clamped``: the price day's own calendar quarter, or the company's latest
   quarter once the day is past it (looks ahead; kept for comparison).
 
@@ -32,6 +32,7 @@ from tessera import schemas
 from tessera.functions.dates import (
     REPORTING_LAG_DAYS, effective_quarter_end, period_end, quarter_end, quarter_index,
 )
+from tessera.operators.joins import asof_join
 from tessera.plans import financials as fin
 from tessera.plans import prices as px
 
@@ -150,14 +151,16 @@ def availability_steps(financial: DataFrame) -> DataFrame:
 
 
 def align_asof(prices: DataFrame, financial: DataFrame) -> DataFrame:
-    """Multiples from the latest report available on each price day."""
-    steps = availability_steps(financial)
-    day = _price_side(prices).alias("p")
-    s = steps.alias("s")
-    in_force = (F.col("s.valid_from") <= F.col("p.date")) & (
-        F.col("s.valid_to").isNull() | (F.col("p.date") < F.col("s.valid_to")))
-    matched = day.join(s, (F.col("p.company_id") == F.col("s.company_id")) & in_force, "left") \
-        .select("p.company_id", "p.date", "p.market_cap", "s.period_end")
+    """Multiples from the latest report available on each price day.
+
+    The step in force on a day is found with a bucketed as-of join (by
+    company, calendar-quarter buckets), so each price row meets only its own
+    quarter's availability steps plus one carried row.
+    """
+    steps = availability_steps(financial).select("company_id", "valid_from", "period_end")
+    matched = asof_join(_price_side(prices), steps, by=["company_id"], left_on="date",
+                        right_on="valid_from", right_cols=["period_end"], left_key=[],
+                        bucket="quarter")
     reports = report_inputs(financial).drop("date_of_publish")
     return _finish(matched.join(reports, ["company_id", "period_end"], "left"))
 

@@ -120,3 +120,20 @@ def test_pooled_and_paired_t_tests_against_formulas(spark):
     pair = paired_ttest(spark.createDataFrame([("x", v) for v in d], "k string, d double"), "d", ["k"]).first()
     assert pair.t == pytest.approx(np.mean(d) / (np.std(d, ddof=1) / math.sqrt(4)))
     assert pair.df == 3
+
+
+def test_asof_join_matches_brute_force_across_buckets(spark):
+    from tessera.operators.joins import asof_join
+    rng = random.Random(11)
+    start = dt.date(2024, 1, 1)
+    right = [(k, start + dt.timedelta(days=rng.randint(0, 200)), float(i), None if i % 5 == 0 else i)
+             for k in (1, 2) for i in range(12)]
+    left = [(k, start + dt.timedelta(days=d)) for k in (1, 2, 3) for d in range(-10, 230, 3)]
+    r = spark.createDataFrame(right, "k long, t date, x double, y long")
+    lf = spark.createDataFrame(left, "k long, d date")
+    got = {(row.k, row.d): (row.x, row.y) for row in
+           asof_join(lf, r, ["k"], "d", "t", ["x", "y"], left_key=[], bucket="month").collect()}
+    for k, d in left:
+        cands = sorted((t, x, y) for kk, t, x, y in right if kk == k and t <= d)
+        want = (cands[-1][1], cands[-1][2]) if cands else (None, None)
+        assert got[(k, d)] == want
