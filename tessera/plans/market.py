@@ -321,11 +321,21 @@ def approx_volume_quantiles(spark: SparkSession, landing: str, accuracy: int = 1
 
 
 def sector_deviation(spark: SparkSession, landing: str) -> DataFrame:
+    """Close beside the sector's mean close that day.
+
+    The means are a grouped aggregate (one row per sector and day, bounded by
+    the calendar, not by the number of companies) joined back null-safely on
+    the sector, instead of a window whose partitions would hold every company
+    of a sector.
+    """
     rows = _with_sector(spark, landing)
-    w = Window.partitionBy("sector", "date")
-    mean = F.avg("close").over(w)
-    return rows.select("company_id", "date", "sector", "close", mean.alias("sector_mean_close"),
-                       F.abs(F.col("close") - mean).alias("abs_dev"))
+    means = rows.groupBy("sector", "date").agg(F.avg("close").alias("sector_mean_close")).alias("m")
+    r = rows.alias("r")
+    joined = r.join(means, F.col("r.sector").eqNullSafe(F.col("m.sector"))
+                    & (F.col("r.date") == F.col("m.date")), "left")
+    return joined.select(
+        "r.company_id", "r.date", "r.sector", "r.close", "m.sector_mean_close",
+        F.abs(F.col("r.close") - F.col("m.sector_mean_close")).alias("abs_dev"))
 
 
 def trading_day_gaps(prices: DataFrame) -> DataFrame:

@@ -108,6 +108,23 @@ class Warehouse:
             cols = [f.name for f in schemas.PRICE.fields]
         return df.select(*cols)
 
+    def read_range(self, name: str, col: str, lo, hi) -> DataFrame:
+        """Rows with ``lo <= col <= hi`` (both inclusive).
+
+        For a date column that feeds the year partition, the matching year
+        range is filtered too, so only those partition folders are listed
+        and read.
+        """
+        df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        cond = F.col(col).between(F.lit(lo), F.lit(hi))
+        if "year" in self.partitions(name) and _YEAR_SOURCE.get(name) == col:
+            cond = cond & F.col("year").between(F.year(F.lit(lo).cast("date")),
+                                                F.year(F.lit(hi).cast("date")))
+        cols = [f.name for f in self.schema(name).fields]
+        if name == "price":
+            cols = [f.name for f in schemas.PRICE.fields]
+        return df.filter(cond).select(*cols)
+
     # ------------------------------------------------------------ write
     def _with_partitions(self, name: str, df: DataFrame) -> DataFrame:
         for p in self.partitions(name):
