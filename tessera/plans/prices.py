@@ -222,7 +222,7 @@ class PriceLoader:
 # ------------------------------------------------------------------ reference SQL
 # The same price table written as one SQL statement over the landed feeds
 # (DuckDB dialect); tests compare the Spark job with it.
-DAILY_PRICES_SQL = """
+BATCH_ROWS_SQL = """
 WITH ticks AS (
     SELECT batch_id, fetched_at, trade_date AS date,
            substr(series, 1, strpos(series, '_') - 1) AS field,
@@ -250,18 +250,38 @@ WITH ticks AS (
     WHERE regexp_full_match(hgdg_tarih, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
       AND try_strptime(hgdg_tarih, '%d-%m-%Y') IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY batch_id, ticker, date ORDER BY line_no DESC) = 1
-), accepted AS (
-    SELECT b.*, c.market_cap
-    FROM batch b LEFT JOIN caps c USING (batch_id, ticker, date)
-    WHERE NOT (coalesce(b.open < 0, false) OR coalesce(b.close < 0, false)
+), batch_rows AS (
+    SELECT b.*, c.market_cap,
+           coalesce(b.open < 0, false) OR coalesce(b.close < 0, false)
                OR coalesce(b.high < 0, false) OR coalesce(b.low < 0, false)
-               OR coalesce(b.volume < 0, false))
-)
+               OR coalesce(b.volume < 0, false) AS rejected
+    FROM batch b LEFT JOIN caps c USING (batch_id, ticker, date)
+)"""
+
+DAILY_PRICES_SQL = BATCH_ROWS_SQL + """
 SELECT company_id, date, open, close, high, low, CAST(round(volume) AS BIGINT) AS volume, market_cap
-FROM accepted
+FROM batch_rows WHERE NOT rejected
 QUALIFY row_number() OVER (PARTITION BY company_id, date ORDER BY fetched_at DESC, batch_id DESC) = 1
 """
 
+_SAME_STATE_SQL = " AND ".join(
+    f"round({c}, {0 if c == 'volume' else 6}) IS NOT DISTINCT FROM round(prev_{c}, {0 if c == 'volume' else 6})"
+    for c in VALUE_COLUMNS)
+
+PRICE_LOAD_AUDIT_SQL = BATCH_ROWS_SQL + f""", accepted AS (
+    SELECT *, lag(batch_id) OVER w AS prev_batch,
+           {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in VALUE_COLUMNS)}
+    FROM batch_rows WHERE NOT rejected
+    WINDOW w AS (PARTITION BY company_id, date ORDER BY fetched_at, batch_id)
+), statuses AS (
+    SELECT batch_id, CASE WHEN prev_batch IS NULL THEN 'insert'
+                          WHEN {_SAME_STATE_SQL} THEN 'unchanged' ELSE 'update' END AS status
+    FROM accepted
+    UNION ALL SELECT batch_id, 'rejected' FROM batch_rows WHERE rejected
+)
+SELECT batch_id, status, count(*) AS n FROM statuses GROUP BY batch_id, status
+"""
+
 
 def with_daily_prices(sql: str) -> str:
     """Prefix ``sql`` with the daily price table as a CTE named ``prices``.

@@ -257,3 +257,28 @@ def cascade_delete_company(spark: SparkSession, landing: str, company_ids: list[
     ids = (feeds.listed_companies.select("company_id") if company_ids is None
            else spark.createDataFrame([(int(i),) for i in company_ids], "company_id long"))
     return cascade_delete(wh, ids, feeds.portfolio_lots)
+
+
+# ------------------------------------------------------------------ reference SQL
+# What the setup and delete jobs return, as SQL over the landed tables (DuckDB
+# dialect), for tests.  The delete runs with its default id list (every
+# registered company) after a refresh; the ratio table has one row per
+# financial row and the multiple table one per price row.
+INIT_TABLES_SQL = "SELECT company_id, ticker, company_name, sector, created_at FROM listed_companies"
+
+
+def _cascade_sql() -> str:
+    return f"""WITH prices AS ({px.DAILY_PRICES_SQL}),
+fin AS ({fin.FIRST_LOADED_FINANCIALS_SQL}),
+p AS (SELECT company_id, count(*) AS n FROM prices GROUP BY company_id),
+f AS (SELECT company_id, count(*) AS n FROM fin GROUP BY company_id),
+lots AS (SELECT company_id, count(*) AS n FROM portfolio_lots GROUP BY company_id)
+SELECT c.company_id, CASE WHEN lots.n IS NOT NULL THEN 'blocked' ELSE 'deleted' END AS status,
+       coalesce(lots.n, 0) AS blocking_lots,
+       CASE WHEN lots.n IS NOT NULL THEN 0
+            ELSE 1 + 2 * coalesce(p.n, 0) + 2 * coalesce(f.n, 0) END AS removed_rows
+FROM (SELECT DISTINCT company_id FROM listed_companies) c
+LEFT JOIN lots USING (company_id) LEFT JOIN p USING (company_id) LEFT JOIN f USING (company_id)"""
+
+
+CASCADE_DELETE_SQL = _cascade_sql()

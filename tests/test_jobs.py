@@ -79,3 +79,14 @@ def test_cascade_delete_statuses_and_counts(spark, tmp_path):
         assert d.status == "deleted" and d.blocking_lots == 0 and d.removed_rows >= 1
         for t in ("company", "price", "financial", "ratio", "multiple"):
             assert wh.read(t).filter(F.col("company_id") == free[0]).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("price_load_audit", "PRICE_LOAD_AUDIT_SQL"), ("init_tables", "INIT_TABLES_SQL"),
+    ("cascade_delete_company", "CASCADE_DELETE_SQL")])
+def test_setup_audit_and_delete_match_reference_sql(spark, landing, duck, job, sql):
+    from tessera.plans import prices as px
+    from tests.compare import assert_same_rows
+    text = px.PRICE_LOAD_AUDIT_SQL if job == "price_load_audit" else getattr(refresh, sql)
+    got = getattr(refresh, job)(spark, landing).toPandas()
+    assert_same_rows(got, duck.execute(text).df())
