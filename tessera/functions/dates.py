@@ -39,6 +39,16 @@ def effective_quarter_end(date: str | Column, lag_days: int = REPORTING_LAG_DAYS
     return F.date_sub(F.trunc(F.date_sub(_c(date), lag_days), "quarter"), 1)
 
 
+def in_year(date: str | Column, year: int) -> Column:
+    """``date`` falls in calendar ``year``, as a range on the column itself.
+
+    A range (unlike ``year(date) = y``) is pushed into parquet scans and can
+    skip row groups and partitions.
+    """
+    import datetime as dt
+    return _c(date).between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+
+
 def iso_weekday(date: str | Column) -> Column:
     """1 for Monday through 7 for Sunday."""
     return F.weekday(_c(date)) + 1

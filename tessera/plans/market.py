@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import iso_weekday, weekday_name
+from tessera.functions.dates import in_year, iso_weekday, weekday_name
 from tessera.functions.text import format_thousands
+from tessera.operators.clean import case_tiers, cut_bins, impute
 from tessera.operators.quantiles import (
     exact_median, interpolated_quantile, interpolation_ranks, order_statistics,
 )
@@ -168,56 +169,30 @@ def fill_missing_volume(spark: SparkSession, landing: str) -> DataFrame:
 
 def impute_caps(prices: DataFrame) -> DataFrame:
     """NULL caps from the company's mean cap (truncated) or else the exact overall median."""
-    median = exact_median(prices, "market_cap")
-    means = prices.groupBy("company_id").agg(F.avg("market_cap").alias("_mean"))
-    truncated = F.when(F.col("_mean") >= 0, F.floor("_mean")).otherwise(F.ceil("_mean")).cast("double")
-    fill = F.coalesce(truncated, F.lit(median).cast("double"))
-    rows = prices.join(means, "company_id", "left")
-    return rows.select(
-        "company_id", "date", F.coalesce(F.col("market_cap"), fill).alias("market_cap"),
-        (F.col("market_cap").isNull() & fill.isNotNull()).alias("imputed"))
+    rows = prices.select("company_id", "date", "market_cap")
+    return impute(rows, "market_cap", ["company_id"], truncate=True, flag="imputed") \
+        .select("company_id", "date", "market_cap", "imputed")
 
 
 def impute_missing_caps(spark: SparkSession, landing: str) -> DataFrame:
     return impute_caps(_prices(spark, landing))
 
 
-# Cap thresholds of the size tiers, largest first: (tier, minimum mean cap, rank).
-CAP_TIERS = (("large", 1e10, 3), ("mid", 1e9, 2), ("small", None, 1))
+# Size tiers by mean market cap, largest first: (tier, minimum mean cap).
+CAP_TIERS = [("large", 1e10), ("mid", 1e9)]
+SMALLEST_TIER = "small"
 
 
 def market_cap_tiers(spark: SparkSession, landing: str, year: int = 2025) -> DataFrame:
-    means = (_prices(spark, landing).filter(F.year("date") == year)
+    """Tier per company by its mean cap in ``year``, with an ordinal rank (small 1 .. large 3)."""
+    means = (_prices(spark, landing).filter(in_year("date", year))
              .groupBy("company_id").agg(F.avg("market_cap").alias("mean_cap"))
              .filter(F.col("mean_cap").isNotNull()))
-    tier, rank = F.lit(None), F.lit(None)
-    for name, low, r in reversed(CAP_TIERS):
-        if low is None:
-            tier, rank = F.lit(name), F.lit(r)
-        else:
-            tier = F.when(F.col("mean_cap") >= low, F.lit(name)).otherwise(tier)
-            rank = F.when(F.col("mean_cap") >= low, F.lit(r)).otherwise(rank)
-    return means.select("company_id", "mean_cap", tier.alias("tier"), rank.cast("int").alias("tier_rank"))
-
-
-def histogram(values: DataFrame, col: str, n: int) -> DataFrame:
-    """``n`` equal-width right-closed bins over the observed range; empty bins kept."""
-    v = values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    lo = v.select(F.min("v")).scalar()
-    hi = v.select(F.max("v")).scalar()
-    width = (hi - lo) / n
-    b = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.greatest(F.ceil((F.col("v") - lo) / width), F.lit(1)), F.lit(n))).cast("int")
-    counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n_values"))
-    spine = values.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("bin"))
-    out = spine.join(counts, "bin", "left")
-    return out.select("bin", (lo + (F.col("bin") - 1) * width).alias("lower"),
-                      (lo + F.col("bin") * width).alias("upper"),
-                      F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"))
+    return case_tiers(means, "mean_cap", CAP_TIERS, SMALLEST_TIER, "tier", "tier_rank")
 
 
 def return_histogram(spark: SparkSession, landing: str, n: int = 20) -> DataFrame:
-    return histogram(returns_of(_prices(spark, landing)), "ret", n)
+    return cut_bins(returns_of(_prices(spark, landing)), "ret", n)
 
 
 # Years shown as columns of the sector-by-year cross-tab.
@@ -303,7 +278,7 @@ def companies_with_full_history(spark: SparkSession, landing: str, min_days: int
 
 
 def top_k_market_cap(spark: SparkSession, landing: str, year: int = 2025, k: int = 10) -> DataFrame:
-    means = (_prices(spark, landing).filter(F.year("date") == year)
+    means = (_prices(spark, landing).filter(in_year("date", year))
              .groupBy("company_id").agg(F.avg("market_cap").alias("mean_cap"))
              .filter(F.col("mean_cap").isNotNull()))
     top = means.orderBy(F.col("mean_cap").desc(), F.col("company_id").asc()).limit(k)
