@@ -153,24 +153,43 @@ def _same_state(prev: str, cur: str = "") -> F.Column:
     return same
 
 
-def audit_statuses(batch_rows: DataFrame) -> DataFrame:
-    """Status of every (batch, key) row against the state left by earlier batches.
-
-    The state before a row is the latest earlier *accepted* row of its key, so
-    the window runs over accepted rows only and rejected rows are labelled
-    apart.  The window is keyed by (company_id, date), a few rows per key.
+def annotate_batches(batch_rows: DataFrame) -> DataFrame:
+    """Every batch row with its load status and whether it ends as the stored row.
+
+    One window, keyed by (company_id, date) -- a few rows per key -- and
+    ordered by landing order, gives each row the state left by earlier
+    batches (the latest earlier *accepted* row) and whether a later accepted
+    row replaces it.  ``status`` is insert, update, unchanged or rejected;
+    ``final`` marks the accepted row that the price table keeps.
     """
-    accepted = batch_rows.filter(~F.col("rejected"))
+    accepted = ~F.col("rejected")
     w = Window.partitionBy("company_id", "date").orderBy(*load_order())
-    prev = accepted.select(
-        "*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in VALUE_COLUMNS],
-        F.lag("batch_id").over(w).alias("prev_batch"))
-    status = (F.when(F.col("prev_batch").isNull(), "insert")
-              .when(_same_state("prev_"), "unchanged").otherwise("update"))
-    judged = prev.select("batch_id", "fetched_at", "company_id", "date", status.alias("status"))
-    rejected = batch_rows.filter(F.col("rejected")).select(
-        "batch_id", "fetched_at", "company_id", "date", F.lit("rejected").alias("status"))
-    return judged.unionByName(rejected)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    prev = F.last(F.when(accepted, F.struct(*VALUE_COLUMNS)), ignorenulls=True).over(before)
+    later = F.first(F.when(accepted, F.lit(1)), ignorenulls=True).over(after)
+    rows = batch_rows.withColumn("_prev", prev).withColumn("_later", later)
+    same = F.lit(True)
+    for c in VALUE_COLUMNS:
+        digits = 0 if c == "volume" else 6
+        same = same & F.round(F.col(c), digits).eqNullSafe(F.round(F.col(f"_prev.{c}"), digits))
+    status = (F.when(F.col("rejected"), "rejected").when(F.col("_prev").isNull(), "insert")
+              .when(same, "unchanged").otherwise("update"))
+    return rows.select(*batch_rows.columns, status.alias("status"),
+                       (accepted & F.col("_later").isNull()).alias("final"))
+
+
+def audit_statuses(batch_rows: DataFrame) -> DataFrame:
+    """Status of every (batch, key) row against the state left by earlier batches."""
+    return annotate_batches(batch_rows).select("batch_id", "fetched_at", "company_id", "date", "status")
+
+
+def final_rows(annotated: DataFrame) -> DataFrame:
+    """The stored state from annotated batch rows (with provenance columns)."""
+    kept = annotated.filter(F.col("final"))
+    return round_volume(kept.select(
+        "company_id", "date", *VALUE_COLUMNS, F.col("fetched_at").alias("src_fetched_at"),
+        F.col("batch_id").alias("src_batch_id")))
 
 
 def price_load_audit(batch_rows: DataFrame) -> DataFrame:
@@ -203,17 +222,18 @@ class PriceLoader:
 
     def apply(self, ticks: DataFrame, caps: DataFrame) -> DataFrame:
         wh = self.warehouse
-        staged = self._stage_rows(batch_price_rows(ticks, caps, self.companies))
-        quarantine = staged.filter(F.col("rejected")).drop("rejected")
+        rows = annotate_batches(batch_price_rows(ticks, caps, self.companies))
+        staged = self._stage_rows(rows)
+        quarantine = staged.filter(F.col("rejected")).drop("rejected", "status", "final")
         quarantine.write.mode("append").parquet(f"{wh.root}/price_quarantine")
-        audit = price_load_audit(staged)
+        audit = staged.groupBy("batch_id", "status").agg(F.count(F.lit(1)).alias("n"))
         wh.append("app_logs", audit_log_rows(audit))
-        wh.upsert("price", latest_accepted(staged), keys=["company_id", "date"],
+        wh.upsert("price", final_rows(staged), keys=["company_id", "date"],
                   order=[F.col("src_fetched_at"), F.col("src_batch_id")])
         return wh.read("price")
 
     def _stage_rows(self, rows: DataFrame) -> DataFrame:
-        """Write the batch rows once so quarantine, audit and upsert share them."""
+        """Write the annotated batch rows once; quarantine, audit and upsert all read them."""
         path = f"{self.warehouse.root}/_staging/price-batch-rows-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(path)
         return rows.sparkSession.read.parquet(path)

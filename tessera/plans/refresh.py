@@ -83,20 +83,22 @@ class FinancialLoader:
 
     def apply(self, feed: DataFrame, legacy: bool = False) -> DataFrame:
         wh = self.warehouse
-        rows = fin.first_loaded(fin.per_fetch_financials(feed, wh.read("company"), legacy=legacy))
-        stored = wh.read("financial").select(*schemas.PERIOD_KEY)
-        known = rows.join(stored, list(schemas.PERIOD_KEY), "left_semi")
-        new = rows.join(stored, list(schemas.PERIOD_KEY), "left_anti")
-        staged = wh.stage("financial", new)
+        keys = list(schemas.PERIOD_KEY)
+        # Staged once: the stored-period report, the checks and the append all read it.
+        rows = wh.stage("financial", fin.first_loaded(
+            fin.per_fetch_financials(feed, wh.read("company"), legacy=legacy)))
+        stored = wh.read("financial").select(*keys)
+        known = rows.join(stored, keys, "left_semi")
+        new = rows.join(stored, keys, "left_anti")
         require_none("financial", {
-            "duplicate_key": duplicate_keys(staged, list(schemas.PERIOD_KEY)),
-            "unknown_company": orphans(staged, wh.read("company"), "company_id"),
+            "duplicate_key": duplicate_keys(rows, keys),
+            "unknown_company": orphans(rows, wh.read("company"), "company_id"),
         })
         wh.append("app_logs", known.groupBy("company_id").agg(F.count(F.lit(1)).alias("n")).select(
             F.localtimestamp().alias("ts"), F.lit("load_financials").alias("action"),
             F.lit("INFO").alias("level"),
             F.format_string("company %d: %d periods already stored", "company_id", "n").alias("message")))
-        wh.append("financial", staged)
+        wh.append("financial", new)
         return wh.read("financial")
 
 
