@@ -30,48 +30,53 @@ def join_with_indicator(left: DataFrame, right: DataFrame, keys: list[str],
         .drop("_present")
 
 
+_BUCKET_STEP = {"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAYS", "month": "INTERVAL 1 MONTH",
+                "quarter": "INTERVAL 3 MONTHS", "year": "INTERVAL 1 YEAR"}
+
+
 def _bucket(col: str, unit: str):
-    return F.trunc(F.col(col), unit) if unit in ("year", "quarter", "month", "week") \
-        else F.col(col).cast("date")
+    if unit == "day":
+        return F.col(col).cast("date")
+    if unit == "week":
+        return F.date_trunc("week", F.col(col)).cast("date")
+    return F.trunc(F.col(col), unit)
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str, right_on: str,
-              right_cols: list[str], left_key: list[str], bucket: str = "month",
-              prefix: str = "") -> DataFrame:
+              right_cols: list[str], bucket: str = "month", prefix: str = "") -> DataFrame:
     """For each left row, the right row of the same ``by`` with the latest ``right_on <= left_on``.
 
     The right row is carried whole, so its NULL fields stay NULL instead of
     being filled from older rows; on equal ``right_on`` the row sorting last
-    by ``right_cols`` wins.  ``left_key`` (with ``by``) identifies left rows.
-
-    Both sides are cut into time buckets (``bucket``: month, quarter, week,
-    year or day).  A left row first looks at right rows of its own bucket (an
-    equi join on ``by`` and bucket with a range residual, so it meets only
-    that bucket's rows); otherwise it takes the last right row of any earlier
-    bucket, from a small carry table with one row per ``by`` and bucket.  No
-    window ever spans a whole ``by`` group of the left side.
+    by ``right_cols`` wins.  Left rows are kept one for one.
+
+    The right side becomes a small bucket table (``bucket``: day, week,
+    month, quarter or year): one row per ``by`` and bucket from the group's
+    first to its last right bucket, holding that bucket's right rows (sorted)
+    and the last right row of any earlier bucket, plus one tail row per
+    ``by`` for days after its last bucket.  Each left row makes one equi join
+    to its bucket's row and picks its match with array functions, so the left
+    side is read once, never regrouped and never windowed.  Choose the bucket
+    so that a bucket holds few right rows.
     """
-    lk = list(dict.fromkeys(by + left_key + [left_on]))
     lb = left.withColumn("_b", _bucket(left_on, bucket))
     rrow = F.struct(F.col(right_on).alias("_on"), *[F.col(c) for c in right_cols])
     rb = right.select(*by, _bucket(right_on, bucket).alias("_b"), rrow.alias("_r"))
 
-    # 1. candidates in the left row's own bucket
-    keys = lb.select(*lk, "_b").alias("l")
-    cond = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in by] + [
-        F.col("l._b") == F.col("r._b"), F.col("r._r._on") <= F.col(f"l.{left_on}")]
-    same = (keys.join(rb.alias("r"), cond, "inner")
-            .select(*[F.col(f"l.{c}").alias(c) for c in lk], F.col("r._r").alias("_r"))
-            .groupBy(*lk).agg(F.max("_r").alias("_same")))
-
-    # 2. last right row strictly before each bucket, per by group
-    last_in_bucket = rb.groupBy(*by, "_b").agg(F.max("_r").alias("_last"))
-    buckets = lb.select(*by, "_b").distinct().unionByName(rb.select(*by, "_b")).distinct()
+    bounds = rb.groupBy(*by).agg(F.min("_b").alias("_b0"), F.max("_b").alias("_b1"),
+                                 F.max("_r").alias("_tail"))
+    dense = bounds.select(*by, F.explode(F.sequence("_b0", "_b1", F.expr(_BUCKET_STEP[bucket])))
+                          .alias("_b"))
+    in_bucket = rb.groupBy(*by, "_b").agg(F.sort_array(F.collect_list("_r")).alias("_rows"))
     w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (buckets.join(last_in_bucket, [*by, "_b"], "left")
-             .select(*by, "_b", F.last("_last", ignorenulls=True).over(w).alias("_carry")))
-
-    out = (lb.join(same, lk, "left").join(carry, [*by, "_b"], "left")
-           .withColumn("_m", F.coalesce("_same", "_carry")))
-    picked = [F.col(f"_m.{c}").alias(f"{prefix}{c}") for c in right_cols]
-    return out.select(*left.columns, *picked)
+    table = (dense.join(in_bucket, [*by, "_b"], "left")
+             .select(*by, "_b", "_rows",
+                     F.last(F.element_at("_rows", -1), ignorenulls=True).over(w).alias("_carry")))
+
+    joined = (lb.join(table, [*by, "_b"], "left")
+              .join(bounds.select(*by, "_b1", "_tail"), by, "left"))
+    usable = F.filter(F.coalesce("_rows", F.array()), lambda r: r["_on"] <= F.col(left_on))
+    in_range = F.coalesce(F.when(F.size(usable) > 0, F.element_at(usable, -1)), F.col("_carry"))
+    match = F.when(F.col("_b") > F.col("_b1"), F.col("_tail")).otherwise(in_range)
+    picked = [match[c].alias(f"{prefix}{c}") for c in right_cols]
+    return joined.select(*left.columns, *picked)

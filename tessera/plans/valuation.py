@@ -35,6 +35,7 @@ from tessera.functions.dates import (
 from tessera.operators.joins import asof_join
 from tessera.plans import financials as fin
 from tessera.plans import prices as px
+from tessera.session import checkpoint_root
 
 div = F.try_divide
 
@@ -159,8 +160,7 @@ def align_asof(prices: DataFrame, financial: DataFrame) -> DataFrame:
     """
     steps = availability_steps(financial).select("company_id", "valid_from", "period_end")
     matched = asof_join(_price_side(prices), steps, by=["company_id"], left_on="date",
-                        right_on="valid_from", right_cols=["period_end"], left_key=[],
-                        bucket="quarter")
+                        right_on="valid_from", right_cols=["period_end"], bucket="quarter")
     reports = report_inputs(financial).drop("date_of_publish")
     return _finish(matched.join(reports, ["company_id", "period_end"], "left"))
 
@@ -182,8 +182,12 @@ def ratios_from_feeds(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def multiples_from_feeds(spark: SparkSession, landing: str, alignment: str = "lagged") -> DataFrame:
+    """Multiples over one landing folder.  The quarterly table feeds several
+    branches of the plan, so it is checkpointed once (to the shared checkpoint
+    folder) instead of being recomputed from the statement feed per branch."""
     prices = px.prices_from_feeds(spark, landing)
-    financial = fin.financials_from_feeds(spark, landing)
+    checkpoint_root(spark)
+    financial = fin.financials_from_feeds(spark, landing).checkpoint(eager=True)
     return {"lagged": align_lagged, "asof": align_asof,
             "clamped": align_clamped}[alignment](prices, financial)
 

@@ -132,7 +132,7 @@ def test_asof_join_matches_brute_force_across_buckets(spark):
     r = spark.createDataFrame(right, "k long, t date, x double, y long")
     lf = spark.createDataFrame(left, "k long, d date")
     got = {(row.k, row.d): (row.x, row.y) for row in
-           asof_join(lf, r, ["k"], "d", "t", ["x", "y"], left_key=[], bucket="month").collect()}
+           asof_join(lf, r, ["k"], "d", "t", ["x", "y"], bucket="month").collect()}
     for k, d in left:
         cands = sorted((t, x, y) for kk, t, x, y in right if kk == k and t <= d)
         want = (cands[-1][1], cands[-1][2]) if cands else (None, None)
