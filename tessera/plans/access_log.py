@@ -18,6 +18,18 @@ LOG_GROUPS = ("host", "user_name", "ts_text", "utc_offset", "method", "path", "p
               "status", "size")
 
 
+def local_time(text):
+    """``dd/Mon/yyyy:HH:MM:SS`` as the written wall-clock time (no zone applied).
+
+    Built from its parts, so the session time zone never shifts it; an
+    impossible date or time gives NULL.
+    """
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(text, 4, 3))
+    part = lambda start, length: F.substring(text, start, length).cast("int")
+    return F.try_make_timestamp_ntz(part(8, 4), month.cast("int"), part(1, 2), part(13, 2),
+                                    part(16, 2), part(19, 2))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Fitting lines split into fields; other lines dropped."""
     fits = lines.filter(F.col("line").rlike(LOG_LINE))
@@ -25,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return fits.select(
         "line_no", parts["host"].alias("host"),
         F.when(parts["user_name"] != "-", parts["user_name"]).alias("user_name"),
-        F.try_to_timestamp(parts["ts_text"], F.lit("dd/MMM/yyyy:HH:mm:ss")).cast("timestamp_ntz").alias("ts"),
+        local_time(parts["ts_text"]).alias("ts"),
         parts["utc_offset"].alias("utc_offset"), parts["method"].alias("method"),
         parts["path"].alias("path"), parts["protocol"].alias("protocol"),
         parts["status"].cast("int").alias("status"),
