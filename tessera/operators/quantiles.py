@@ -51,13 +51,18 @@ def interpolation_ranks(p: float) -> Callable[[int], list[int]]:
 
 def order_statistics(values: DataFrame, value: str, group: str | None,
                      ranks: Callable[[int], list[int]] | dict[str, Callable[[int], list[int]]],
-                     bins: int = 16384, gather: int = 50000, max_passes: int = 12
+                     bins: int = 16384, gather: int = 50000, max_passes: int = 16,
+                     bin_budget: int = 1 << 18, gather_budget: int = 1 << 17
                      ) -> tuple[dict, dict]:
     """The values at the requested 1-based ranks, per group.
 
     ``ranks`` maps a group's non-null count to the ranks wanted (or is a dict
     of such functions by group).  Returns ``(counts, stats)`` with
     ``counts[g] = n`` and ``stats[g][rank] = value``.  NULL values are ignored.
+
+    Per pass at most ``bin_budget`` histogram rows and ``gather_budget``
+    values reach the driver: the per-target ``bins`` and ``gather`` limits
+    shrink when many targets are refined together.
     """
     spark = values.sparkSession
     g = F.col(group).cast("string") if group else F.lit("")
@@ -88,12 +93,14 @@ def order_statistics(values: DataFrame, value: str, group: str | None,
                 pending.append(t)
         if not pending:
             break
+        n_bins = max(2, min(bins, bin_budget // len(pending)))
+        n_gather = max(1, min(gather, gather_budget // len(pending)))
         targets = spark.createDataFrame([(t[0], t[1], t[2], t[3]) for t in pending], schema)
         inside = vals.join(F.broadcast(targets), "g").filter(
             (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        scale = F.lit(float(bins)) / (F.col("hi") - F.col("lo"))
+        scale = F.lit(float(n_bins)) / (F.col("hi") - F.col("lo"))
         binned = inside.withColumn(
-            "b", F.least(F.floor((F.col("v") - F.col("lo")) * scale), F.lit(bins - 1)).cast("int"))
+            "b", F.least(F.floor((F.col("v") - F.col("lo")) * scale), F.lit(n_bins - 1)).cast("int"))
         hist = binned.groupBy("tid", "b").agg(F.count("v").alias("n"), F.min("v").alias("bmin"),
                                                F.max("v").alias("bmax")).collect()
         by_target: dict[int, list] = {}
@@ -105,7 +112,7 @@ def order_statistics(values: DataFrame, value: str, group: str | None,
             for h in sorted(by_target.get(t[0], []), key=lambda h: h.b):
                 if seen + h.n >= t[4]:
                     t[2], t[3], t[4] = h.bmin, h.bmax, t[4] - seen
-                    if h.bmin != h.bmax and h.n <= gather:
+                    if h.bmin != h.bmax and h.n <= n_gather:
                         small.append(t)
                     break
                 seen += h.n
