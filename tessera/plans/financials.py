@@ -27,9 +27,7 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.functions.dates import quarter_index
 from tessera.functions.text import add_suffix, parse_decimal
-from tessera.session import scratch_folder
 from tessera.sources.feeds import LandedFeeds
-from tessera.sources.warehouse import Warehouse
 
 # Line-item codes used by the warehouse and the column each is pivoted into.
 ITEM_CODES = {

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import whole_months_between
 from tessera.functions.text import (
     add_suffix, case_fold, collapse_spaces, name_key, strip_suffix,
 )
@@ -206,10 +205,6 @@ def company_coverage(spark: SparkSession, landing: str) -> DataFrame:
                     F.coalesce("n_with_cap", F.lit(0)).alias("n_with_cap")))
 
 
-def months_between_days(start: str, end: str) -> Column:
-    return whole_months_between(start, end)
-
-
 # ------------------------------------------------------------------ reference SQL
 # Register jobs as SQL over the landed tables (DuckDB dialect); tests compare
 # the Spark jobs with them.  SECTORS_CTE is the cleaned sector of each company.
