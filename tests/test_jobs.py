@@ -90,3 +90,45 @@ def test_setup_audit_and_delete_match_reference_sql(spark, landing, duck, job, s
     text = px.PRICE_LOAD_AUDIT_SQL if job == "price_load_audit" else getattr(refresh, sql)
     got = getattr(refresh, job)(spark, landing).toPandas()
     assert_same_rows(got, duck.execute(text).df())
+
+
+def test_refresh_stopped_midway_then_rerun_ends_in_the_clean_state(spark, tmp_path):
+    folder = data_folder(FOLDER)
+    feeds = LandedFeeds(spark, folder)
+    clean_root, broken_root = str(tmp_path / "clean"), str(tmp_path / "broken")
+    refresh.valuation_refresh(spark, folder, clean_root)
+    wh = refresh.open_warehouse(spark, broken_root)
+    refresh.seed_companies(wh, feeds.listed_companies)
+    refresh.write_prices(wh, feeds)          # stops here: statements never loaded
+    refresh.valuation_refresh(spark, folder, broken_root)
+    tables = ("company", "price", "financial", "ratio", "multiple")
+    assert _snapshot(Warehouse(spark, broken_root), tables) == _snapshot(Warehouse(spark, clean_root), tables)
+
+
+def test_name_search_ignores_pattern_case_and_turkish_i(spark):
+    from tessera.plans.register import search_names
+    # made-up register rows for the test
+    companies = spark.createDataFrame(
+        [(1, "AAA.IS", "  Koç Holding A.Ş. ", None, None), (2, "BBB.IS", "HOLDİNG BANK", None, None),
+         (3, "CCC.IS", "Holdıng Ltd", None, None), (4, "DDD.IS", "Retail 100% A_B", None, None)],
+        schemas.LISTED_COMPANIES)
+    ids = lambda pattern, mode="infix": sorted(r.company_id for r in
+                                               search_names(companies, pattern, mode).collect())
+    assert ids("holding") == ids("HOLDİNG") == ids("HoLdInG") == [1, 2, 3]
+    assert ids("holding", "prefix") == [2, 3] and ids("a.ş.", "suffix") == [1]
+    assert ids("0% a_") == [4] and ids("_") == [4]
+
+
+def test_register_cleaning_is_idempotent(spark):
+    from tessera.plans.register import normalize_companies
+    # made-up register rows with padded names, odd case and sentinels
+    companies = spark.createDataFrame(
+        [(1, " AAA.IS ", "  Alpha   Beta  Gamma ", " BANKING ", None),
+         (2, "BBB.IS", "Beta", "n/A", None), (3, "CCC.IS", "Gamma", "  ", None),
+         (4, "DDD.IS", "Delta", None, None)], schemas.LISTED_COMPANIES)
+    once = normalize_companies(companies)
+    twice = normalize_companies(once)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    rows = {r.company_id: r for r in once.collect()}
+    assert (rows[1].ticker, rows[1].company_name, rows[1].sector) == ("AAA.IS", "Alpha Beta Gamma", "Banking")
+    assert rows[2].sector is None and rows[3].sector is None and rows[4].sector is None
