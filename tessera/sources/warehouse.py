@@ -27,6 +27,12 @@ from tessera import schemas
 # Date column from which each table's derived ``year`` partition is taken.
 _YEAR_SOURCE = {"price": "date", "multiple": "date_of_price"}
 
+# Order of rows inside each written file (after the partition columns): files
+# of a year hold each company's days together, so row-group statistics let
+# per-company or date-range reads skip most of a file.
+_FILE_ORDER = {"price": ("company_id", "date"), "multiple": ("company_id", "date_of_price"),
+               "financial": ("company_id", "period_month"), "ratio": ("company_id", "period_year")}
+
 # Provenance kept beside each stored price row: the batch that wrote it, so a
 # later upsert (or a late, older batch) is ordered against it correctly.
 PRICE_PROVENANCE = (StructField("src_fetched_at", schemas.TimestampNTZType()),
@@ -141,8 +147,13 @@ class Warehouse:
         return self._with_partitions(name, df.select(*cols))
 
     def _write(self, name: str, df: DataFrame, mode: str, path: str | None = None) -> None:
-        writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         parts = self.partitions(name)
+        order = [c for c in _FILE_ORDER.get(name, ()) if c in df.columns]
+        if order:
+            # Partition columns lead, which is also the order the writer needs,
+            # so this is the only sort of the write.
+            df = df.sortWithinPartitions(*parts, *order)
+        writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path or self.path(name))
