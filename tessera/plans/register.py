@@ -186,10 +186,10 @@ def companies_without_prices(spark: SparkSession, landing: str) -> DataFrame:
 def companies_not_held(spark: SparkSession, landing: str) -> DataFrame:
     """Register rows whose id is NOT IN the lots' company ids (SQL NULL semantics)."""
     feeds = LandedFeeds(spark, landing)
-    feeds.listed_companies.createOrReplaceTempView("_register")
-    feeds.portfolio_lots.createOrReplaceTempView("_lots")
-    return spark.sql("SELECT company_id, ticker FROM _register "
-                     "WHERE company_id NOT IN (SELECT company_id FROM _lots)")
+    # DataFrames passed as SQL arguments: no session-wide view names are registered.
+    return spark.sql("SELECT company_id, ticker FROM {register} "
+                     "WHERE company_id NOT IN (SELECT company_id FROM {lots})",
+                     register=feeds.listed_companies, lots=feeds.portfolio_lots)
 
 
 def company_coverage(spark: SparkSession, landing: str) -> DataFrame:
