@@ -114,6 +114,15 @@ class Warehouse:
             cols = [f.name for f in schemas.PRICE.fields]
         return df.select(*cols)
 
+    def read_partitions(self, name: str, column: str, values: list,
+                        with_provenance: bool = False) -> DataFrame:
+        """Rows of the partitions whose ``column`` is in ``values`` (only those folders are read)."""
+        df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        cols = [f.name for f in self.schema(name).fields]
+        if name == "price" and not with_provenance:
+            cols = [f.name for f in schemas.PRICE.fields]
+        return df.filter(F.col(column).isin(*values)).select(*cols)
+
     def read_range(self, name: str, col: str, lo, hi) -> DataFrame:
         """Rows with ``lo <= col <= hi`` (both inclusive).
 

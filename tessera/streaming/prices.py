@@ -4,21 +4,23 @@ Price-tick and cap files are read as file streams with explicit schemas and
 unioned into one stream, so one checkpoint tracks the progress of both.  Each
 micro-batch (``apply_epoch``):
 
-1. lands its raw rows in a landing table partitioned by (year, epoch), with a
-   dynamic partition overwrite -- replaying an epoch after a failure rewrites
-   the same partitions instead of adding rows twice;
-2. finds the calendar years its rows touch (trade year of price rows, parsed
+1. lands its raw rows in a landing table partitioned by (year, month, epoch)
+   of the row's day, with a dynamic partition overwrite -- replaying an epoch
+   after a failure rewrites the same partitions instead of adding rows twice;
+2. finds the calendar months its rows touch (trade day of price rows, parsed
    day of cap rows; cap rows with junk day text never match and touch none);
-3. recomputes the price table state of those years from *all* landed rows of
-   those years with the batch load's rules (``daily prices = latest accepted
-   batch row per key``) and replaces those year partitions of the table.
-
-Because step 3 is a pure function of everything landed so far, the final
-table does not depend on the order files arrive in, on whether a batch's cap
-rows come before or after its prices, or on how often an epoch is replayed:
-once every file has been read it equals the batch load over the same input.
-A late, older batch recomputes its years and loses to the newer batch by
-(fetched_at, batch_id), exactly as in the batch load.
+3. recomputes the price state of those months from *all* landed rows of those
+   months with the batch load's rules (``latest accepted batch row per key``),
+   and rewrites each touched year partition of the price table as its stored
+   rows outside the touched months plus the recomputed months.
+
+A key's state depends only on landed rows of its own day, so step 3 is exact:
+the final table does not depend on the order files arrive in, on whether a
+batch's cap rows come before or after its prices, or on how often an epoch is
+replayed, and once every file has been read it equals the batch load over the
+same input.  A late, older batch recomputes its months and loses to the newer
+batch by (fetched_at, batch_id), exactly as in the batch load.  Per
+micro-batch, only the landed rows of the touched months are read.
 """
 
 from __future__ import annotations
@@ -40,9 +42,10 @@ _CAP_COLS = [f.name for f in schemas.CAP_FEED.fields]
 def _unified(ticks: DataFrame, caps: DataFrame) -> DataFrame:
     layout, shape = px.CAP_DAY_LAYOUT
     t = ticks.select(F.lit("price").alias("kind"), *_PRICE_COLS,
-                     F.year("trade_date").alias("year"))
+                     F.year("trade_date").alias("year"), F.month("trade_date").alias("month"))
+    day = strict_date("hgdg_tarih", layout, shape)
     c = caps.select(F.lit("cap").alias("kind"), *[F.col(n).alias(f"cap_{n}") for n in _CAP_COLS],
-                    F.year(strict_date("hgdg_tarih", layout, shape)).alias("year"))
+                    F.year(day).alias("year"), F.month(day).alias("month"))
     return t.unionByName(c, allowMissingColumns=True)
 
 
@@ -63,25 +66,34 @@ class PriceStream:
     # ------------------------------------------------------------ per epoch
     def apply_epoch(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.filter(F.col("year").isNotNull()).withColumn("epoch", F.lit(int(epoch_id)))
-        years = sorted(r.year for r in rows.select("year").distinct().collect())
-        if not years:
+        months = sorted((r.year, r.month) for r in rows.select("year", "month").distinct().collect())
+        if not months:
             return
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "epoch").parquet(self.landing))
-        self.recompute_years(years)
-
-    def landed(self, years: list[int]) -> tuple[DataFrame, DataFrame]:
-        """Landed price ticks and cap rows of ``years`` (partition-pruned reads)."""
-        all_rows = self.spark.read.parquet(self.landing).filter(F.col("year").isin(*years))
+         .partitionBy("year", "month", "epoch").parquet(self.landing))
+        self.recompute_months(months)
+
+    @staticmethod
+    def _in_months(year: F.Column, month: F.Column, months: list[tuple[int, int]]) -> F.Column:
+        return (year * 100 + month).isin(*[y * 100 + m for y, m in months])
+
+    def landed(self, months: list[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
+        """Landed price ticks and cap rows of ``months`` (partition-pruned reads)."""
+        all_rows = self.spark.read.parquet(self.landing).filter(
+            F.col("year").isin(*sorted({y for y, _ in months}))
+            & self._in_months(F.col("year"), F.col("month"), months))
         ticks = all_rows.filter(F.col("kind") == "price").select(*_PRICE_COLS)
         caps = all_rows.filter(F.col("kind") == "cap").select(
             *[F.col(f"cap_{n}").alias(n) for n in _CAP_COLS])
         return ticks, caps
 
-    def recompute_years(self, years: list[int]) -> None:
-        ticks, caps = self.landed(years)
+    def recompute_months(self, months: list[tuple[int, int]]) -> None:
+        ticks, caps = self.landed(months)
         state = px.latest_accepted(px.batch_price_rows(ticks, caps, self.companies))
-        self.warehouse.replace_partitions("price", state)
+        years = sorted({y for y, _ in months})
+        stored = self.warehouse.read_partitions("price", "year", years, with_provenance=True)
+        untouched = stored.filter(~self._in_months(F.year("date"), F.month("date"), months))
+        self.warehouse.replace_partitions("price", untouched.unionByName(state))
 
     # ------------------------------------------------------------ the query
     def start(self, ticks_path: str, caps_path: str, checkpoint: str,

@@ -88,3 +88,21 @@ def test_replaying_an_epoch_does_not_double_rows(spark, tmp_path):
     stream.apply_epoch(batch, 0)
     close = {r.date: r.close for r in wh.read("price").collect()}
     assert close[D(2025, 1, 2)] == 15.0
+
+
+def test_a_key_whose_batch_row_becomes_rejected_disappears(spark, tmp_path):
+    companies = spark.createDataFrame([(1, "AAA.IS", "A", None, None)], schemas.LISTED_COMPANIES)
+    wh = open_warehouse(spark, str(tmp_path / "wh"))
+    stream = PriceStream(spark, wh, companies)
+    from tessera.streaming.prices import _unified
+    no_caps = spark.createDataFrame([], schemas.CAP_FEED)
+    first = [(1, T(2025, 1, 6), D(2025, 1, 2), "Close_AAA.IS", 10.0),
+             (1, T(2025, 1, 6), D(2025, 1, 3), "Close_AAA.IS", 11.0),
+             (1, T(2025, 1, 6), D(2025, 2, 3), "Close_AAA.IS", 12.0)]
+    stream.apply_epoch(_unified(spark.createDataFrame(first, schemas.PRICE_TICKS), no_caps), 0)
+    assert {r.date for r in wh.read("price").collect()} == {D(2025, 1, 2), D(2025, 1, 3), D(2025, 2, 3)}
+    # the rest of batch 1 arrives: a negative low makes its 01-03 row rejected
+    rest = [(1, T(2025, 1, 6), D(2025, 1, 3), "Low_AAA.IS", -5.0)]
+    stream.apply_epoch(_unified(spark.createDataFrame(rest, schemas.PRICE_TICKS), no_caps), 1)
+    got = {r.date: r.close for r in wh.read("price").collect()}
+    assert got == {D(2025, 1, 2): 10.0, D(2025, 2, 3): 12.0}
