@@ -32,7 +32,6 @@ is not).
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -234,7 +233,7 @@ class PriceLoader:
 
     def _stage_rows(self, rows: DataFrame) -> DataFrame:
         """Write the annotated batch rows once; quarantine, audit and upsert all read them."""
-        path = f"{self.warehouse.root}/_staging/price-batch-rows-{uuid.uuid4().hex[:12]}"
+        path = self.warehouse.staging_path("price-batch-rows")
         rows.write.mode("errorifexists").parquet(path)
         return rows.sparkSession.read.parquet(path)
 

@@ -126,7 +126,7 @@ def write_ratios(wh: Warehouse) -> DataFrame:
         "duplicate_key": duplicate_keys(ratios, list(schemas.PERIOD_KEY)),
         "unknown_company": orphans(ratios, wh.read("company"), "company_id"),
     })
-    wh.overwrite("ratio", ratios)
+    wh.overwrite("ratio", ratios, reads_table=False)
     return wh.read("ratio")
 
 
@@ -136,7 +136,7 @@ def write_multiples(wh: Warehouse) -> DataFrame:
         "duplicate_key": duplicate_keys(multiples, ["company_id", "date_of_price"]),
         "unknown_company": orphans(multiples, wh.read("company"), "company_id"),
     })
-    wh.overwrite("multiple", multiples)
+    wh.overwrite("multiple", multiples, reads_table=False)
     return wh.read("multiple")
 
 
@@ -158,6 +158,7 @@ def load_prices(spark: SparkSession, landing: str, warehouse_root: str | None =
     seed_companies(wh, feeds.listed_companies)
     write_prices(wh, feeds)
     validate_prices(wh)
+    wh.discard_staging()
     return wh.read("price")
 
 
@@ -166,7 +167,9 @@ def load_financials(spark: SparkSession, landing: str, warehouse_root: str | Non
     wh = open_warehouse(spark, warehouse_root)
     feeds = LandedFeeds(spark, landing)
     seed_companies(wh, feeds.listed_companies)
-    return FinancialLoader(wh).apply(feeds.statement_feed, legacy=legacy)
+    out = FinancialLoader(wh).apply(feeds.statement_feed, legacy=legacy)
+    wh.discard_staging()
+    return out
 
 
 def load_financials_legacy(spark: SparkSession, landing: str,
@@ -179,7 +182,9 @@ def restate_financials(spark: SparkSession, landing: str,
     wh = open_warehouse(spark, warehouse_root)
     feeds = LandedFeeds(spark, landing)
     seed_companies(wh, feeds.listed_companies)
-    return restate(wh, feeds.statement_feed)
+    out = restate(wh, feeds.statement_feed)
+    wh.discard_staging()
+    return out
 
 
 def compute_ratios(spark: SparkSession, landing: str, warehouse_root: str | None = None) -> DataFrame:
@@ -187,7 +192,9 @@ def compute_ratios(spark: SparkSession, landing: str, warehouse_root: str | None
     feeds = LandedFeeds(spark, landing)
     seed_companies(wh, feeds.listed_companies)
     FinancialLoader(wh).apply(feeds.statement_feed)
-    return write_ratios(wh)
+    out = write_ratios(wh)
+    wh.discard_staging()
+    return out
 
 
 def compute_multiples(spark: SparkSession, landing: str,
@@ -198,13 +205,17 @@ def compute_multiples(spark: SparkSession, landing: str,
     write_prices(wh, feeds)
     validate_prices(wh)
     FinancialLoader(wh).apply(feeds.statement_feed)
-    return write_multiples(wh)
+    out = write_multiples(wh)
+    wh.discard_staging()
+    return out
 
 
 def valuation_refresh(spark: SparkSession, landing: str,
                       warehouse_root: str | None = None) -> DataFrame:
     wh = open_warehouse(spark, warehouse_root)
-    return refresh(wh, LandedFeeds(spark, landing))
+    out = refresh(wh, LandedFeeds(spark, landing))
+    wh.discard_staging()
+    return out
 
 
 def price_load_audit(spark: SparkSession, landing: str) -> DataFrame:
@@ -240,12 +251,14 @@ def cascade_delete(wh: Warehouse, company_ids: DataFrame, lots: DataFrame) -> Da
         "company_id", state.alias("status"),
         F.coalesce("blocking_lots", F.lit(0)).cast("long").alias("blocking_lots"),
         F.when(state == "deleted", removed).otherwise(0).cast("long").alias("removed_rows"))
+    # The status is returned to the caller, so its folder is not a tracked staging folder.
     path = f"{wh.root}/_staging/cascade-status-{uuid.uuid4().hex[:12]}"
     status.write.parquet(path)
     status = spark.read.parquet(path)
     deleted = status.filter(F.col("status") == "deleted").select("company_id")
     for t in CHILD_TABLES + ("company",):
         wh.overwrite(t, wh.read(t, with_provenance=True).join(deleted, "company_id", "left_anti"))
+    wh.discard_staging()
     return status
 
 

@@ -55,6 +55,11 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def _child_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -68,6 +73,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[str] = []
+
+    # ------------------------------------------------------------ staging
+    def staging_path(self, label: str) -> str:
+        """A new staging folder for this run; ``discard_staging`` removes it later."""
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        self._staged.append(path)
+        return path
+
+    def discard_staging(self) -> None:
+        """Remove the staging folders this object made, once their rows are written.
+
+        Only folders created through ``staging_path`` in this run are removed;
+        call it when no returned DataFrame reads from them any more.
+        """
+        while self._staged:
+            _remove(self.spark, self._staged.pop())
 
     # ------------------------------------------------------------ layout
     def path(self, name: str) -> str:
@@ -155,14 +177,15 @@ class Warehouse:
                         .cast(f.dataType).alias(f.name))
         return self._with_partitions(name, df.select(*cols))
 
-    def _write(self, name: str, df: DataFrame, mode: str, path: str | None = None) -> None:
+    def _write(self, name: str, df: DataFrame, mode: str, path: str | None = None,
+               partition_overwrite: str = "dynamic") -> None:
         parts = self.partitions(name)
         order = [c for c in _FILE_ORDER.get(name, ()) if c in df.columns]
         if order:
             # Partition columns lead, which is also the order the writer needs,
             # so this is the only sort of the write.
             df = df.sortWithinPartitions(*parts, *order)
-        writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = df.write.mode(mode).option("partitionOverwriteMode", partition_overwrite)
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path or self.path(name))
@@ -170,13 +193,16 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         self._write(name, self._conform(name, df), mode="append")
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table.  The rows are staged first, so ``df`` may read the table."""
-        staged = self._stage(name, self._conform(name, df))
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.partitions(name):
-            writer = writer.partitionBy(*self.partitions(name))
-        writer.parquet(self.path(name))
+    def overwrite(self, name: str, df: DataFrame, reads_table: bool = True) -> None:
+        """Replace the whole table.
+
+        When ``df`` reads the table itself (``reads_table``), its rows are
+        staged first, since a path cannot be overwritten while it is read.
+        """
+        rows = self._conform(name, df)
+        if reads_table:
+            rows = self._stage(name, rows)
+        self._write(name, rows, mode="overwrite", partition_overwrite="static")
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` (conformed to the table) to a staging folder and read it back.
@@ -187,7 +213,7 @@ class Warehouse:
         return self._stage(name, self._conform(name, df))
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        staging = self.staging_path(name)
         self._write(name, df, mode="errorifexists", path=staging)
         return self.spark.read.schema(self._stored_schema(name)).parquet(staging).select(*df.columns)
 

@@ -94,6 +94,7 @@ class PriceStream:
         stored = self.warehouse.read_partitions("price", "year", years, with_provenance=True)
         untouched = stored.filter(~self._in_months(F.year("date"), F.month("date"), months))
         self.warehouse.replace_partitions("price", untouched.unionByName(state))
+        self.warehouse.discard_staging()
 
     # ------------------------------------------------------------ the query
     def start(self, ticks_path: str, caps_path: str, checkpoint: str,
