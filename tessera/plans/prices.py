@@ -228,7 +228,7 @@ class PriceLoader:
         audit = staged.groupBy("batch_id", "status").agg(F.count(F.lit(1)).alias("n"))
         wh.append("app_logs", audit_log_rows(audit))
         wh.upsert("price", final_rows(staged), keys=["company_id", "date"],
-                  order=[F.col("src_fetched_at"), F.col("src_batch_id")])
+                  order=[F.col("src_fetched_at"), F.col("src_batch_id")], reads_table=False)
         return wh.read("price")
 
     def _stage_rows(self, rows: DataFrame) -> DataFrame:

@@ -222,20 +222,24 @@ class Warehouse:
         self._write(name, self.stage(name, df), mode="overwrite")
 
     def upsert(self, name: str, incoming: DataFrame, keys: list[str],
-               order: list[Column] | None = None) -> int:
+               order: list[Column] | None = None, reads_table: bool = True) -> int:
         """Merge ``incoming`` into the table, rewriting only the partitions it touches.
 
         Per key, the incoming row replaces the stored one.  With ``order``
         (expressions over both sides), the row that sorts last wins instead and
         incoming wins ties, so applying an older batch after a newer one keeps
-        the newer values.  ``incoming`` holds at most one row per key.
+        the newer values.  ``incoming`` holds at most one row per key; pass
+        ``reads_table=False`` when it is not computed from this table, which
+        lets a first load skip staging.
         Returns the number of partitions rewritten (-1 when the table was empty).
         """
         self.create(name)
         parts = list(self.partitions(name))
         if parts and not self.partition_values(name):
-            # Nothing stored yet: the incoming rows are the table.
-            self._write(name, self._conform(name, incoming), mode="overwrite")
+            # Nothing stored yet: the incoming rows are the table.  They are
+            # staged first only when they are computed from the table itself.
+            rows = self.stage(name, incoming) if reads_table else self._conform(name, incoming)
+            self._write(name, rows, mode="overwrite")
             return -1
         staged = self.stage(name, incoming)
         if parts:
