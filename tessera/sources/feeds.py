@@ -58,3 +58,60 @@ class LandedFeeds:
     def reference_quotes_clean(self) -> DataFrame:
         return self.reference_quotes.withColumns(
             {c: nan_to_null(c) for c in ("open", "close", "high", "low", "market_cap")})
+
+
+# ------------------------------------------------------------------ filtered reads
+def _in_range(col: str, start, end) -> Column:
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(col) >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col(col) <= F.lit(end).cast("date"))
+    return cond
+
+
+def read_price_feed(spark: SparkSession, root: str, tickers: DataFrame | None = None,
+                    start=None, end=None) -> DataFrame:
+    """Price ticks for some tickers and an inclusive day range.
+
+    The day range is a plain comparison on ``trade_date``, so it reaches the
+    parquet scan; ``tickers`` (a one-column ``ticker`` DataFrame) restricts
+    rows with a semi join.  Empty or partial feeds are valid results.
+    """
+    ticks = read_feed(spark, root, "price_ticks").filter(_in_range("trade_date", start, end))
+    if tickers is None:
+        return ticks
+    parts = F.split(F.col("series"), "_", 2)
+    keyed = ticks.withColumn("_ticker", F.try_element_at(parts, F.lit(2)))
+    wanted = tickers.select(F.col("ticker").alias("_ticker"))
+    return keyed.join(wanted, "_ticker", "left_semi").drop("_ticker")
+
+
+def read_cap_feed(spark: SparkSession, root: str, tickers: DataFrame | None = None,
+                  start=None, end=None) -> DataFrame:
+    """Cap lines with ticker (symbol + exchange suffix) and parsed day for some tickers and days.
+
+    Lines whose day text does not parse are dropped, as they can never match a price day.
+    """
+    from tessera.functions.dates import strict_date
+    from tessera.functions.text import add_suffix
+    caps = read_feed(spark, root, "cap_feed").select(
+        "batch_id", "line_no", add_suffix("hgdg_hs_kodu").alias("ticker"),
+        strict_date("hgdg_tarih", "dd-MM-yyyy", r"^\d{2}-\d{2}-\d{4}$").alias("date"),
+        nan_to_null("pd").alias("market_cap"))
+    caps = caps.filter(F.col("date").isNotNull() & _in_range("date", start, end))
+    if tickers is not None:
+        caps = caps.join(tickers.select("ticker"), "ticker", "left_semi")
+    return caps
+
+
+def read_statement_feed(spark: SparkSession, root: str, first_year: int | None = None,
+                        last_year: int | None = None) -> DataFrame:
+    """The statement feed keeping only the period columns of the inclusive year range."""
+    from tessera import schemas as s
+    keep = [c for c in s.PERIOD_COLUMNS
+            if (first_year is None or int(c[1:5]) >= first_year)
+            and (last_year is None or int(c[1:5]) <= last_year)]
+    ids = ["fetch_id", "fetched_at", "financial_item_code", "financial_item_name_tr",
+           "financial_item_name_en"]
+    return read_feed(spark, root, "statement_feed").select(*ids, *keep, "symbol")

@@ -90,7 +90,7 @@ def test_pivot_mean_averages_duplicates_and_crosstab_totals(spark):
 def test_read_csv_with_preamble_and_quoted_numbers(spark, tmp_path):
     # made up for the test: two preamble lines, a byte-order mark, quoted numbers
     path = tmp_path / "coffee.csv"
-    path.write_text("﻿source: survey\nunits: pounds\nYear,State,Value\n"
+    path.write_text("﻿source: field census\nunits: pounds\nYear,State,Value\n"
                     '2020,Alpha,"5,400,000"\n2021,Beta," (D)"\n', encoding="utf-8")
     schema = T.StructType([T.StructField("Year", T.IntegerType()), T.StructField("State", T.StringType()),
                            T.StructField("Value", T.StringType())])
@@ -147,3 +147,35 @@ def test_range_scan_is_inclusive_and_prunes_year_partitions(spark, tmp_path, cap
     df.explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_filtered_feed_reads(spark, capsys):
+    from tessera.sources import feeds
+    from tests.conftest import data_folder
+    folder = data_folder("sf0.001")
+    companies = feeds.read_feed(spark, folder, "listed_companies")
+    one = companies.orderBy("company_id").limit(1).select("ticker")
+    ticker = one.first().ticker
+    ticks = feeds.read_price_feed(spark, folder, one, "2024-01-01", "2024-03-31")
+    rows = ticks.collect()
+    assert rows and all(r.series.split("_", 1)[1] == ticker for r in rows)
+    assert all(D(2024, 1, 1) <= r.trade_date <= D(2024, 3, 31) for r in rows)
+    capsys.readouterr()
+    ticks.explain("formatted")
+    assert "GreaterThanOrEqual(trade_date" in capsys.readouterr().out
+    caps = feeds.read_cap_feed(spark, folder, one, "2024-01-01", "2024-03-31").collect()
+    assert caps and all(r.ticker == ticker and r.date.year == 2024 for r in caps)
+    wide = feeds.read_statement_feed(spark, folder, 2023, 2024)
+    periods = [c for c in wide.columns if c.startswith("p")]
+    assert periods == [f"p{y}_{m:02d}" for y in (2023, 2024) for m in (3, 6, 9, 12)]
+
+
+def test_statement_load_over_a_year_restricted_feed(spark):
+    from tessera.plans import financials as fin
+    from tessera.sources import feeds
+    from tests.conftest import data_folder
+    folder = data_folder("sf0.001")
+    wide = feeds.read_statement_feed(spark, folder, 2024, 2025)
+    rows = fin.first_loaded(fin.per_fetch_financials(
+        wide, feeds.read_feed(spark, folder, "listed_companies"))).collect()
+    assert rows and {r.period_year for r in rows} <= {2024, 2025}
