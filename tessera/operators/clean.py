@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import parse_decimal
 from tessera.operators.quantiles import exact_median
+from tessera.session import checkpoint_root
 
 
 def dedup_keep_last(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -90,17 +91,24 @@ def cut_bins(values: DataFrame, col: str, n: int) -> DataFrame:
     """``n`` equal-width, right-closed bins over the observed range, empty bins kept.
 
     Columns: bin (1..n), lower, upper, n_values.  The minimum falls in bin 1;
-    when every value is equal they all fall in bin 1.
+    when every value is equal they all fall in bin 1.  The values are
+    checkpointed once (to the shared checkpoint folder), so the range and the
+    counts read them instead of re-running the plan that produced them.
     """
-    v = values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    lo = v.select(F.min("v")).scalar()
-    hi = v.select(F.max("v")).scalar()
+    spark = values.sparkSession
+    checkpoint_root(spark)
+    v = values.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()) \
+        .checkpoint(eager=True)
+    lo, hi = v.agg(F.min("v"), F.max("v")).first()
+    spine = spark.range(1, n + 1).select(F.col("id").cast("int").alias("bin"))
+    if lo is None:
+        return spine.select("bin", F.lit(None).cast("double").alias("lower"),
+                            F.lit(None).cast("double").alias("upper"), F.lit(0).cast("long").alias("n_values"))
     width = (hi - lo) / n
-    b = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.greatest(F.ceil((F.col("v") - lo) / width), F.lit(1)), F.lit(n))).cast("int")
+    b = (F.lit(1) if hi == lo else
+         F.least(F.greatest(F.ceil((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(1)), F.lit(n))).cast("int")
     counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n_values"))
-    spine = values.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("bin"))
     return spine.join(counts, "bin", "left").select(
-        "bin", (lo + (F.col("bin") - 1) * width).alias("lower"),
-        (lo + F.col("bin") * width).alias("upper"),
+        "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
         F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"))

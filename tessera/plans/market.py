@@ -111,11 +111,16 @@ def median_volume_flag(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def largest_company(spark: SparkSession, landing: str) -> DataFrame:
-    """The largest market cap on the latest day that has any cap (ties to the smaller id)."""
+    """The largest market cap on the latest day that has any cap (ties to the smaller id).
+
+    One aggregate: the maximum of (day, cap, -company_id) over rows with a
+    cap is exactly that row, so no scalar subquery re-reads the prices.
+    """
     capped = _prices(spark, landing).filter(F.col("market_cap").isNotNull())
-    last_day = capped.select(F.max("date")).scalar()
-    top = (capped.filter(F.col("date") == last_day)
-           .orderBy(F.col("market_cap").desc(), F.col("company_id").asc()).limit(1))
+    best = capped.agg(F.max(F.struct("date", "market_cap", (-F.col("company_id")).alias("neg_id")))
+                      .alias("b")).filter(F.col("b").isNotNull())
+    top = best.select((-F.col("b.neg_id")).alias("company_id"), F.col("b.date").alias("date"),
+                      F.col("b.market_cap").alias("market_cap"))
     tickers = LandedFeeds(spark, landing).listed_companies.select("company_id", "ticker")
     return top.join(tickers, "company_id", "left").select("company_id", "ticker", "date", "market_cap")
 
