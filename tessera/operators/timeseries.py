@@ -29,15 +29,16 @@ def previous_row(df: DataFrame, by: list[str], order: str, cols: list[str],
     """Add ``prev_<order>`` and ``prev_<col>``: the values of the group's previous row.
 
     Rows are ordered by ``order`` (unique within a group); the first row of a
-    group gets NULLs.
+    group gets NULLs.  The segment ends come from the same window output as
+    the rows, so the input is shuffled once.
     """
     seg = segment if segment is not None else month_segment(order)
     carried = [order] + [c for c in cols if c != order]
-    base = df.withColumn("_seg", seg)
     w = Window.partitionBy(*by, "_seg").orderBy(order)
-    within = base.withColumns({f"_in_{c}": F.lag(c).over(w) for c in carried})
-    last = base.groupBy(*by, "_seg").agg(
-        F.max_by(F.struct(*carried), F.col(order)).alias("_last"))
+    within = (df.withColumn("_seg", seg)
+              .withColumns({f"_in_{c}": F.lag(c).over(w) for c in carried})
+              .withColumn("_is_last", F.lead(order).over(w).isNull()))
+    last = within.filter("_is_last").select(*by, "_seg", F.struct(*carried).alias("_last"))
     ws = Window.partitionBy(*by).orderBy("_seg")
     carry = last.select(*by, "_seg", F.lag("_last").over(ws).alias("_carry"))
     joined = within.join(carry, [*by, "_seg"], "left")
@@ -45,25 +46,26 @@ def previous_row(df: DataFrame, by: list[str], order: str, cols: list[str],
     out = joined.withColumns({
         f"{prefix}{c}": F.when(first_in_segment, F.col(f"_carry.{c}")).otherwise(F.col(f"_in_{c}"))
         for c in carried})
-    return out.drop("_seg", "_carry", *[f"_in_{c}" for c in carried])
+    return out.drop("_seg", "_carry", "_is_last", *[f"_in_{c}" for c in carried])
 
 
 def last_known(df: DataFrame, by: list[str], order: str, col: str, out: str,
                segment: Column | None = None) -> DataFrame:
     """Add ``out``: ``col`` when non-null, else the latest non-null ``col`` on an earlier row."""
     seg = segment if segment is not None else month_segment(order)
-    base = df.withColumn("_seg", seg)
-    w = Window.partitionBy(*by, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    within = base.withColumn("_in", F.last(col, ignorenulls=True).over(w))
-    seg_last = (base.filter(F.col(col).isNotNull()).groupBy(*by, "_seg")
-                .agg(F.max_by(col, order).alias("_seg_last")))
-    segments = base.select(*by, "_seg").distinct()
+    w = Window.partitionBy(*by, "_seg").orderBy(order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within = (df.withColumn("_seg", seg)
+              .withColumn("_in", F.last(col, ignorenulls=True).over(before))
+              .withColumn("_seg_last", F.last(col, ignorenulls=True).over(whole))
+              .withColumn("_is_last", F.lead(order).over(w).isNull()))
+    segments = within.filter("_is_last").select(*by, "_seg", "_seg_last")
     ws = Window.partitionBy(*by).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (segments.join(seg_last, [*by, "_seg"], "left")
-             .select(*by, "_seg", F.last("_seg_last", ignorenulls=True).over(ws).alias("_carry")))
+    carry = segments.select(*by, "_seg", F.last("_seg_last", ignorenulls=True).over(ws).alias("_carry"))
     joined = within.join(carry, [*by, "_seg"], "left")
     return joined.withColumn(out, F.coalesce(F.col(col), F.col("_in"), F.col("_carry"))) \
-        .drop("_seg", "_in", "_carry")
+        .drop("_seg", "_in", "_seg_last", "_is_last", "_carry")
 
 
 def running_sum(df: DataFrame, by: list[str], order: list[str], sums: dict[str, Column],
@@ -72,15 +74,18 @@ def running_sum(df: DataFrame, by: list[str], order: list[str], sums: dict[str,
 
     ``order`` must be a total order within a group and ``segment`` monotone in it.
     """
-    base = df.withColumn("_seg", segment)
-    summands = {f"_x_{name}": expr for name, expr in sums.items()}
-    base = base.withColumns(summands)
-    w = Window.partitionBy(*by, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = base.withColumns({f"_in_{n}": F.sum(f"_x_{n}").over(w) for n in sums})
-    totals = base.groupBy(*by, "_seg").agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in sums])
+    w = Window.partitionBy(*by, "_seg").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    base = df.withColumn("_seg", segment).withColumns({f"_x_{n}": e for n, e in sums.items()})
+    within = (base.withColumns({f"_in_{n}": F.sum(f"_x_{n}").over(upto) for n in sums})
+              .withColumns({f"_t_{n}": F.sum(f"_x_{n}").over(whole) for n in sums})
+              .withColumn("_is_last", F.row_number().over(w) == F.count(F.lit(1)).over(whole)))
+    totals = within.filter("_is_last").select(*by, "_seg", *[f"_t_{n}" for n in sums])
     ws = Window.partitionBy(*by).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*by, "_seg", *[F.coalesce(F.sum(f"_t_{n}").over(ws), F.lit(0))
                                          .alias(f"_c_{n}") for n in sums])
     joined = within.join(carry, [*by, "_seg"], "left")
     out = joined.withColumns({n: F.col(f"_in_{n}") + F.col(f"_c_{n}") for n in sums})
-    return out.drop("_seg", *summands, *[f"_in_{n}" for n in sums], *[f"_c_{n}" for n in sums])
+    return out.drop("_seg", "_is_last", *[f"_x_{n}" for n in sums], *[f"_in_{n}" for n in sums],
+                    *[f"_t_{n}" for n in sums], *[f"_c_{n}" for n in sums])

@@ -22,6 +22,7 @@ from tessera.operators.quantiles import (
 from tessera.operators.timeseries import last_known, previous_row
 from tessera.plans import prices as px
 from tessera.plans.register import prices_with_sector
+from tessera.session import materialized
 from tessera.sources.feeds import LandedFeeds
 
 div = F.try_divide
@@ -338,7 +339,8 @@ def business_day_gaps(spark: SparkSession, landing: str) -> DataFrame:
 # ------------------------------------------------------------------ ordered per company
 def returns_of(prices: DataFrame) -> DataFrame:
     """Day-over-day change and simple return against the company's previous dated row."""
-    prev = previous_row(prices.select("company_id", "date", "close"), ["company_id"], "date", ["close"])
+    narrow = materialized(prices.select("company_id", "date", "close"))
+    prev = previous_row(narrow, ["company_id"], "date", ["close"])
     return prev.select(
         "company_id", "date", "close", "prev_date", "prev_close",
         (F.col("close") - F.col("prev_close")).alias("change"),
@@ -350,8 +352,8 @@ def daily_returns(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def forward_fill_caps(spark: SparkSession, landing: str) -> DataFrame:
-    filled = last_known(_prices(spark, landing).select("company_id", "date", "market_cap"),
-                        ["company_id"], "date", "market_cap", "market_cap_filled")
+    narrow = materialized(_prices(spark, landing).select("company_id", "date", "market_cap"))
+    filled = last_known(narrow, ["company_id"], "date", "market_cap", "market_cap_filled")
     return filled.select("company_id", "date", "market_cap", "market_cap_filled",
                          (F.col("market_cap").isNull() & F.col("market_cap_filled").isNotNull())
                          .alias("filled"))
@@ -359,9 +361,10 @@ def forward_fill_caps(spark: SparkSession, landing: str) -> DataFrame:
 
 def implied_share_jumps(spark: SparkSession, landing: str, tol: float = 0.01) -> DataFrame:
     """Days where market cap / close moves by more than ``tol`` from the previous such day."""
-    implied = (_prices(spark, landing)
-               .select("company_id", "date", div(F.col("market_cap"), F.col("close")).alias("implied_shares"))
-               .filter(F.col("implied_shares").isNotNull()))
+    implied = materialized(
+        _prices(spark, landing)
+        .select("company_id", "date", div(F.col("market_cap"), F.col("close")).alias("implied_shares"))
+        .filter(F.col("implied_shares").isNotNull()))
     prev = previous_row(implied, ["company_id"], "date", ["implied_shares"])
     rel = div(F.col("implied_shares"), F.col("prev_implied_shares")) - 1
     return (prev.withColumn("rel_change", rel)

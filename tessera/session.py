@@ -68,3 +68,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialized(df):
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    For a derived table that a plan reads more than once: later reads start
+    from the checkpoint files instead of re-running its whole lineage, and a
+    lost executor re-reads files rather than recomputing the inputs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
