@@ -129,10 +129,10 @@ def largest_company(spark: SparkSession, landing: str) -> DataFrame:
 def month_bars(prices: DataFrame) -> DataFrame:
     """Monthly OHLCV bars per company, with empty months between first and last kept."""
     rows = prices.withColumn("month_end", F.last_day("date"))
-    bars = rows.groupBy("company_id", "month_end").agg(
+    bars = materialized(rows.groupBy("company_id", "month_end").agg(
         F.min_by("open", "date").alias("open"), F.max("high").alias("high"),
         F.min("low").alias("low"), F.max_by("close", "date").alias("close"),
-        F.sum("volume").cast("long").alias("volume"), F.count(F.lit(1)).alias("n_days"))
+        F.sum("volume").cast("long").alias("volume"), F.count(F.lit(1)).alias("n_days")))
     span = bars.groupBy("company_id").agg(F.min("month_end").alias("m0"), F.max("month_end").alias("m1"))
     months = span.select("company_id", F.explode(F.sequence(
         F.trunc("m0", "month"), F.trunc("m1", "month"), F.expr("INTERVAL 1 MONTH"))).alias("m"))
@@ -175,7 +175,7 @@ def fill_missing_volume(spark: SparkSession, landing: str) -> DataFrame:
 
 def impute_caps(prices: DataFrame) -> DataFrame:
     """NULL caps from the company's mean cap (truncated) or else the exact overall median."""
-    rows = prices.select("company_id", "date", "market_cap")
+    rows = materialized(prices.select("company_id", "date", "market_cap"))
     return impute(rows, "market_cap", ["company_id"], truncate=True, flag="imputed") \
         .select("company_id", "date", "market_cap", "imputed")
 
@@ -271,13 +271,13 @@ def market_cap_display(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def above_average_volume_days(spark: SparkSession, landing: str) -> DataFrame:
-    prices = _prices(spark, landing)
+    prices = materialized(_prices(spark, landing).select("company_id", "date", "volume"))
     threshold = prices.filter(F.col("company_id") == BENCHMARK_COMPANY).select(F.avg("volume")).scalar()
     return prices.filter(F.col("volume") > threshold).select("company_id", "date", "volume")
 
 
 def companies_with_full_history(spark: SparkSession, landing: str, min_days: int = 2000) -> DataFrame:
-    prices = _prices(spark, landing)
+    prices = materialized(_prices(spark, landing))
     long_enough = (prices.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
                    .filter(F.col("n") >= min_days).select("company_id"))
     return prices.join(long_enough, "company_id", "left_semi")
@@ -309,7 +309,7 @@ def sector_deviation(spark: SparkSession, landing: str) -> DataFrame:
     the sector, instead of a window whose partitions would hold every company
     of a sector.
     """
-    rows = _with_sector(spark, landing)
+    rows = materialized(_with_sector(spark, landing).select("company_id", "date", "sector", "close"))
     means = rows.groupBy("sector", "date").agg(F.avg("close").alias("sector_mean_close")).alias("m")
     r = rows.alias("r")
     joined = r.join(means, F.col("r.sector").eqNullSafe(F.col("m.sector"))
@@ -333,7 +333,7 @@ def trading_day_gaps(prices: DataFrame) -> DataFrame:
 
 
 def business_day_gaps(spark: SparkSession, landing: str) -> DataFrame:
-    return trading_day_gaps(_prices(spark, landing))
+    return trading_day_gaps(materialized(_prices(spark, landing).select("company_id", "date")))
 
 
 # ------------------------------------------------------------------ ordered per company

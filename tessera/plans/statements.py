@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import quarter_index
 from tessera.plans import financials as fin
+from tessera.session import materialized
 from tessera.sources.feeds import LandedFeeds
 
 
@@ -17,7 +18,7 @@ def tidy_statement_items(spark: SparkSession, landing: str) -> DataFrame:
 def quarter_gaps(financial: DataFrame) -> DataFrame:
     """Calendar quarters strictly inside each company's first..last period that have no row."""
     qi = quarter_index("period_year", "period_month")
-    have = financial.select("company_id", qi.alias("qi"))
+    have = materialized(financial.select("company_id", qi.alias("qi")))
     spans = have.groupBy("company_id").agg(F.min("qi").alias("q0"), F.max("qi").alias("q1"))
     inside = spans.filter(F.col("q1") - F.col("q0") > 1).select(
         "company_id", F.explode(F.sequence(F.col("q0") + 1, F.col("q1") - 1)).alias("qi"))
