@@ -19,12 +19,12 @@ def pearson(df: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
     """Correlation of complete (x, y) pairs per group with a two-sided t test.
 
     Columns: by..., n, r, t, df, p.  ``corr`` is avoided because it fails on a
-    constant column; the moments are centred per group for stability.
+    constant column; sample variances and covariance are computed per group
+    with Spark's numerically stable aggregates.
     """
     pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
     m = pairs.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-        F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"),
+        F.count(F.lit(1)).alias("n"), F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"),
         F.covar_samp(x, y).alias("_cxy"))
     r = F.when(F.col("n") >= 3, F.when((F.col("_vx") > 0) & (F.col("_vy") > 0),
                                        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), div(
@@ -37,13 +37,13 @@ def pearson(df: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
 
 
 def pooled_t(na: Column, nb: Column, ma: Column, mb: Column, va: Column, vb: Column
-             ) -> tuple[Column, Column, Column]:
-    """(t, df, p) of the pooled-variance two-sample t test from group moments."""
+             ) -> tuple[Column, Column]:
+    """(t, df) of the pooled-variance two-sample t test from group moments."""
     dof = na + nb - 2
     sp2 = div((na - 1) * va + (nb - 1) * vb, dof.cast("double"))
     ok = (na >= 2) & (nb >= 2) & (sp2 > 0)
     t = F.when(ok, (ma - mb) / F.sqrt(sp2 * (1.0 / na + 1.0 / nb)))
-    return t, dof.cast("long"), t_test_p(t, dof)
+    return t, dof.cast("long")
 
 
 def two_sample_ttest(df: DataFrame, value: str, group: str, a: str, b: str,
@@ -60,8 +60,8 @@ def two_sample_ttest(df: DataFrame, value: str, group: str, a: str, b: str,
         F.count(pick(a)).alias("na"), F.count(pick(b)).alias("nb"),
         F.avg(pick(a)).alias("mean_a"), F.avg(pick(b)).alias("mean_b"),
         F.var_samp(pick(a)).alias("va"), F.var_samp(pick(b)).alias("vb"))
-    t, dof, p = pooled_t(F.col("na"), F.col("nb"), F.col("mean_a"), F.col("mean_b"),
-                         F.col("va"), F.col("vb"))
+    t, dof = pooled_t(F.col("na"), F.col("nb"), F.col("mean_a"), F.col("mean_b"),
+                      F.col("va"), F.col("vb"))
     return m.withColumn("t", t).withColumn("df", dof).withColumn("p", t_test_p(F.col("t"), F.col("df"))) \
         .select(*by, "na", "nb", "mean_a", "mean_b", "t", "df", "p")
 
