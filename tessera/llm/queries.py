@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, near_dup, packing, personal_data, toxicity
+from tessera.llm import (
+    exact_dedup, html_text, near_dup, packing, personal_data, piece_encoding, quality_rules, repeats, toxicity, warc,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -59,3 +61,43 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     scores = toxicity.score_toxicity(docs, fitted_toxicity(spark, folder, docs))
     return scores.withColumn("toxic", F.col("p_toxic") >= toxicity.THRESHOLD)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece ids, and the SHA-256 of the text they decode to."""
+    docs, model = _read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model")
+    decoded = piece_encoding.decode_texts(piece_encoding.encode_texts(docs, model), model)
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _read(spark, folder, "pages")
+    found = html_text.extract_text(pages.select(F.struct("page_id", "url").alias("page"), "html"),
+                                   html_text.fit_weights(pages), id_col="page")
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and whether it reads like trusted text."""
+    docs = _read(spark, folder, "documents")
+    return quality_rules.rate_quality(docs, quality_rules.fit_trusted(docs, _read(spark, folder, "labels")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record in WARC archives, after writing them and reading them back."""
+    found = warc.archive_pages(_read(spark, folder, "pages"))
+
+    def page(column: str):
+        return F.substring_index(column, ":", -1).cast("long")
+
+    return found.select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that several documents have."""
+    return repeats.repeated_passages(_read(spark, folder, "documents"))
