@@ -43,9 +43,13 @@ def name_key(col: str | Column) -> Column:
     return F.upper(fold_dotted_i(collapse_spaces(col)))
 
 
+# Lower-case letters that Unicode's simple case folding maps to another one, and those.
+FOLDED_LOWER = ("µſςϐϑϕϖϰϱϵẛι", "μsσβθφπκρεṡι")
+
+
 def case_fold(col: str | Column) -> Column:
     """Case-insensitive form for literal matching; dotted and dotless i both fold to i."""
-    return F.lower(fold_dotted_i(_c(col)))
+    return F.translate(F.lower(fold_dotted_i(_c(col))), *FOLDED_LOWER)
 
 
 # A plain decimal number as the providers write it: optional sign, digits,

@@ -105,8 +105,11 @@ def cut_bins(values: DataFrame, col: str, n: int) -> DataFrame:
         return spine.select("bin", F.lit(None).cast("double").alias("lower"),
                             F.lit(None).cast("double").alias("upper"), F.lit(0).cast("long").alias("n_values"))
     width = (hi - lo) / n
-    b = (F.lit(1) if hi == lo else
-         F.least(F.greatest(F.ceil((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(1)), F.lit(n))).cast("int")
+    # The quotient can round to the wrong side of an edge, so the returned edges decide.
+    near = F.ceil((F.col("v") - F.lit(lo)) / F.lit(width)) if hi > lo else F.lit(1)
+    near = (near - (F.col("v") <= F.lit(lo) + (near - 1) * F.lit(width)).cast("int")
+            + (F.col("v") > F.lit(lo) + near * F.lit(width)).cast("int"))
+    b = F.least(F.greatest(near, F.lit(1)), F.lit(n)).cast("int")
     counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n_values"))
     return spine.join(counts, "bin", "left").select(
         "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),

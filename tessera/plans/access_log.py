@@ -13,7 +13,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # A whole log line: host - user [dd/Mon/yyyy:HH:MM:SS +hhmm] "METHOD path PROTOCOL" status size
 LOG_LINE = (r"^([^ ]+) - ([^ ]+) \[(\d{2}/(?:" + "|".join(MONTHS) + r")/\d{4}:\d{2}:\d{2}:\d{2}) "
-            r"([+-]\d{4})\] \"([^ ]+) ([^ ]+) ([^ ]+)\" (\d{3}) (\d+|-)$")
+            r"([+-]\d{4})\] \"([^ ]+) ([^ ]+) ([^ ]+)\" (\d{3}) (\d+|-)\z")
 LOG_GROUPS = ("host", "user_name", "ts_text", "utc_offset", "method", "path", "protocol",
               "status", "size")
 
@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         parts["utc_offset"].alias("utc_offset"), parts["method"].alias("method"),
         parts["path"].alias("path"), parts["protocol"].alias("protocol"),
         parts["status"].cast("int").alias("status"),
-        F.when(parts["size"] != "-", parts["size"]).cast("long").alias("size"))
+        F.when(parts["size"] != "-", parts["size"]).try_cast("long").alias("size"))
 
 
 def parse_access_log(spark: SparkSession, landing: str) -> DataFrame:

@@ -93,7 +93,7 @@ def statement_cells(feed: DataFrame, codes: list[str] | None = None) -> DataFram
     if codes is not None:
         feed = feed.filter(F.col("financial_item_code").isin(*codes))
     ids = ["fetch_id", "fetched_at", "symbol", "financial_item_code", "financial_item_name_en"]
-    periods = [c for c in schemas.PERIOD_COLUMNS if c in feed.columns]
+    periods = schemas.period_columns(feed.columns)
     long = feed.unpivot(ids, periods, "period", "text")
     return (long
             .select(*ids,

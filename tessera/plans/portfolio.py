@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import whole_months_between
-from tessera.operators.timeseries import running_sum, year_segment
+from tessera.operators.timeseries import running_sum
 from tessera.plans import prices as px
 from tessera.sources.feeds import LandedFeeds
 
@@ -43,7 +43,7 @@ def cumulative_position(spark: SparkSession, landing: str) -> DataFrame:
     cost = F.coalesce(F.col("shares") * F.col("purchase_price"), F.lit(0.0))
     out = running_sum(lots, ["company_id"], ["date_purchased", "lot_id"],
                       {"cum_shares": F.col("shares"), "cum_cost": cost},
-                      segment=year_segment("date_purchased"))
+                      segment=F.col("date_purchased"))
     return out.select("lot_id", "company_id", "date_purchased", "shares",
                       F.col("cum_shares").cast("long").alias("cum_shares"), "cum_cost")
 

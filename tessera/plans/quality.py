@@ -204,6 +204,9 @@ def _profile_sql() -> str:
             parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
                          f"count(*) FILTER (WHERE {f.name} IS NULL) AS n_null, "
                          f"CAST({nan} AS BIGINT) AS n_nan FROM {table}")
+    parts.append(r"""SELECT 'statement_feed', period, count(*), count(*) FILTER (WHERE value IS NULL), 0
+FROM (FROM statement_feed UNPIVOT INCLUDE NULLS (value FOR period IN (COLUMNS('^p[0-9]{4}_[0-9]{2}$'))))
+GROUP BY period""")
     return "\nUNION ALL\n".join(parts)
 
 

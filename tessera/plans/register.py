@@ -186,10 +186,12 @@ def companies_without_prices(spark: SparkSession, landing: str) -> DataFrame:
 def companies_not_held(spark: SparkSession, landing: str) -> DataFrame:
     """Register rows whose id is NOT IN the lots' company ids (SQL NULL semantics)."""
     feeds = LandedFeeds(spark, landing)
-    # DataFrames passed as SQL arguments: no session-wide view names are registered.
-    return spark.sql("SELECT company_id, ticker FROM {register} "
-                     "WHERE company_id NOT IN (SELECT company_id FROM {lots})",
-                     register=feeds.listed_companies, lots=feeds.portfolio_lots)
+    held = feeds.portfolio_lots.select("company_id").distinct()
+    register = feeds.listed_companies.select("company_id", "ticker")
+    if not held.where("company_id IS NULL").isEmpty():
+        return register.limit(0)  # NOT IN a list with a NULL is never true
+    # An ordinary anti join; NOT IN would broadcast the lots at any size.
+    return register.join(held, "company_id", "left_anti")
 
 
 def company_coverage(spark: SparkSession, landing: str) -> DataFrame:

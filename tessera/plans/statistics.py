@@ -52,7 +52,7 @@ def ratio_ttests(spark: SparkSession, landing: str, sector_a: str = "Banking",
     names = long.sparkSession.createDataFrame([(r,) for r in schemas.RATIO_COLUMNS], "ratio string")
     out = names.join(tested, "ratio", "left")
     return out.select("ratio", F.coalesce("na", F.lit(0)).alias("na"),
-                      F.coalesce("nb", F.lit(0)).alias("nb"), "t", "df", "p",
+                      F.coalesce("nb", F.lit(0)).alias("nb"), "t", F.coalesce("df", F.lit(-2)).alias("df"), "p",
                       F.when(F.col("p").isNotNull(), F.col("p") <= alpha).alias("significant"))
 
 
@@ -70,6 +70,13 @@ def sector_paired_ttests(spark: SparkSession, landing: str) -> DataFrame:
     diffs = a.join(b, "date").filter(F.col("sector_a") != F.col("sector_b")) \
         .select("sector_a", "sector_b", (F.col("ra") - F.col("rb")).alias("d"))
     tested = paired_ttest(diffs, "d", ["sector_a", "sector_b"])
+    # Every ordered pair has a row, also without a common day.
+    names = series.agg(F.array_sort(F.collect_set("sector")).alias("names"))
+    pairs = (names.select(F.explode("names").alias("sector_a"), "names")
+             .select("sector_a", F.explode("names").alias("sector_b")).where("sector_a <> sector_b"))
+    n = F.coalesce("n", F.lit(0))
+    tested = pairs.join(tested, ["sector_a", "sector_b"], "left").select(
+        "sector_a", "sector_b", n.alias("n"), "mean_diff", "t", (n - 1).alias("df"), "p")
     diagonal = series.select("sector").distinct().select(
         F.col("sector").alias("sector_a"), F.col("sector").alias("sector_b"),
         F.lit(None).cast("long").alias("n"), F.lit(None).cast("double").alias("mean_diff"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampNTZType,
@@ -12,10 +14,14 @@ def _struct(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-# Statement periods carried by the wide statement feed: 2015/3 .. 2025/12.
-STATEMENT_YEARS = range(2015, 2026)
-STATEMENT_MONTHS = (3, 6, 9, 12)
-PERIOD_COLUMNS = [f"p{y}_{m:02d}" for y in STATEMENT_YEARS for m in STATEMENT_MONTHS]
+# Name of a statement feed's column for one period, such as p2025_12.
+PERIOD_COLUMN = re.compile(r"p\d{4}_\d{2}")
+
+
+def period_columns(names: list[str]) -> list[str]:
+    """The period columns among ``names``, oldest first."""
+    return sorted(name for name in names if PERIOD_COLUMN.fullmatch(name))
+
 
 # ---------------------------------------------------------------- landed feeds
 LISTED_COMPANIES = _struct(
@@ -30,11 +36,11 @@ CAP_FEED = _struct(
     ("batch_id", LongType()), ("line_no", LongType()), ("hgdg_hs_kodu", StringType()),
     ("hgdg_tarih", StringType()), ("pd", DoubleType()), ("pd_usd", DoubleType()))
 
+# Without its period columns, which differ between files and are read as they come.
 STATEMENT_FEED = _struct(
     ("fetch_id", LongType()), ("fetched_at", TimestampNTZType()),
     ("financial_item_code", StringType()), ("financial_item_name_tr", StringType()),
     ("financial_item_name_en", StringType()),
-    *[(c, StringType()) for c in PERIOD_COLUMNS],
     ("symbol", StringType()))
 
 REFERENCE_QUOTES = _struct(

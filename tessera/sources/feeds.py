@@ -19,7 +19,15 @@ def feed_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed feed with its declared schema."""
+    """Read one landed feed with its declared schema.
+
+    Statement files bring a column for each period they cover; all of them are read.
+    """
+    if name == "statement_feed":
+        feed = spark.read.option("mergeSchema", "true").parquet(feed_path(root, name))
+        *fixed, symbol = schemas.FEEDS[name].fields
+        return feed.select(*(F.col(f.name).cast(f.dataType) for f in fixed),
+                           *(F.col(c).cast("string") for c in schemas.period_columns(feed.columns)), symbol.name)
     return spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(root, name))
 
 
@@ -108,10 +116,10 @@ def read_cap_feed(spark: SparkSession, root: str, tickers: DataFrame | None = No
 def read_statement_feed(spark: SparkSession, root: str, first_year: int | None = None,
                         last_year: int | None = None) -> DataFrame:
     """The statement feed keeping only the period columns of the inclusive year range."""
-    from tessera import schemas as s
-    keep = [c for c in s.PERIOD_COLUMNS
+    feed = read_feed(spark, root, "statement_feed")
+    keep = [c for c in schemas.period_columns(feed.columns)
             if (first_year is None or int(c[1:5]) >= first_year)
             and (last_year is None or int(c[1:5]) <= last_year)]
     ids = ["fetch_id", "fetched_at", "financial_item_code", "financial_item_name_tr",
            "financial_item_name_en"]
-    return read_feed(spark, root, "statement_feed").select(*ids, *keep, "symbol")
+    return feed.select(*ids, *keep, "symbol")

@@ -2,6 +2,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tessera import schemas
 from tessera.plans import financials as fin
 from tests.compare import assert_same_rows
@@ -22,11 +24,13 @@ def test_statement_loads_match_reference_sql(spark, landing, duck, which):
 
 def _feed(spark, rows):
     """rows: (fetch_id, fetched_at, code, label, {period column: text}, symbol)."""
+    periods = sorted({p for row in rows for p in row[4]})
     out = []
     for fetch_id, fetched_at, code, label, cells, symbol in rows:
         out.append((fetch_id, fetched_at, code, code, label,
-                    *[cells.get(p) for p in schemas.PERIOD_COLUMNS], symbol))
-    return spark.createDataFrame(out, schemas.STATEMENT_FEED)
+                    *[cells.get(p) for p in periods], symbol))
+    *fixed, last = schemas.STATEMENT_FEED.fields
+    return spark.createDataFrame(out, StructType([*fixed, *(StructField(p, StringType()) for p in periods), last]))
 
 
 def _companies(spark):
