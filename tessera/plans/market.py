@@ -359,12 +359,14 @@ def forward_fill_caps(spark: SparkSession, landing: str) -> DataFrame:
                          .alias("filled"))
 
 
-def implied_share_jumps(spark: SparkSession, landing: str, tol: float = 0.01) -> DataFrame:
-    """Days where market cap / close moves by more than ``tol`` from the previous such day."""
-    implied = materialized(
-        _prices(spark, landing)
-        .select("company_id", "date", div(F.col("market_cap"), F.col("close")).alias("implied_shares"))
+def implied_shares(prices: DataFrame) -> DataFrame:
+    """Market cap / close of each company day that has both, stored once."""
+    return materialized(
+        prices.select("company_id", "date", div(F.col("market_cap"), F.col("close")).alias("implied_shares"))
         .filter(F.col("implied_shares").isNotNull()))
+
+
+def share_jumps(implied: DataFrame, tol: float = 0.01) -> DataFrame:
     prev = previous_row(implied, ["company_id"], "date", ["implied_shares"])
     rel = div(F.col("implied_shares"), F.col("prev_implied_shares")) - 1
     return (prev.withColumn("rel_change", rel)
@@ -373,6 +375,26 @@ def implied_share_jumps(spark: SparkSession, landing: str, tol: float = 0.01) ->
                     "rel_change"))
 
 
+def implied_share_jumps(spark: SparkSession, landing: str, tol: float = 0.01) -> DataFrame:
+    """Days where market cap / close moves by more than ``tol`` from the previous such day."""
+    return share_jumps(implied_shares(_prices(spark, landing)), tol)
+
+
+def implied_share_stability(spark: SparkSession, landing: str) -> DataFrame:
+    """Spread and jumps of each company's market cap / close over its whole history.
+
+    The share count of a company rarely changes, so a wide spread or many jumps point
+    to bad caps or prices.
+    """
+    implied = implied_shares(_prices(spark, landing))
+    jumps = share_jumps(implied).groupBy("company_id").agg(F.count(F.lit(1)).alias("_jumps"))
+    stats = implied.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.min("implied_shares").alias("min_shares"),
+        F.max("implied_shares").alias("max_shares"), F.avg("implied_shares").alias("mean_shares"))
+    return stats.join(jumps, "company_id", "left").select(
+        *stats.columns, div(F.col("max_shares") - F.col("min_shares"), F.col("mean_shares")).alias("rel_spread"),
+        F.coalesce("_jumps", F.lit(0)).cast("long").alias("n_jumps"))
+
 
 # ------------------------------------------------------------------ reference SQL
 # The reports as SQL over the landed feeds (DuckDB dialect), each on top of the
@@ -598,3 +620,11 @@ prev AS (SELECT *, lag(date) OVER w AS prev_date, lag(implied_shares) OVER w AS
 SELECT company_id, date, prev_date, implied_shares, prev_implied_shares,
        implied_shares / NULLIF(prev_implied_shares, 0) - 1 AS rel_change
 FROM prev WHERE abs(implied_shares / NULLIF(prev_implied_shares, 0) - 1) > 0.01""")
+
+IMPLIED_SHARE_STABILITY_SQL = _on_prices(f"""
+, implied AS (SELECT company_id, market_cap / NULLIF(close, 0) AS s FROM prices
+              WHERE market_cap / NULLIF(close, 0) IS NOT NULL),
+jumps AS (SELECT company_id, count(*) AS n FROM ({IMPLIED_SHARE_JUMPS_SQL}) GROUP BY company_id)
+SELECT company_id, count(*) AS n_days, min(s) AS min_shares, max(s) AS max_shares, avg(s) AS mean_shares,
+       (max(s) - min(s)) / NULLIF(avg(s), 0) AS rel_spread, coalesce(any_value(jumps.n), 0) AS n_jumps
+FROM implied LEFT JOIN jumps USING (company_id) GROUP BY company_id""")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import whole_months_between
-from tessera.operators.timeseries import running_sum
+from tessera.operators.timeseries import last_known, month_segment, running_sum
 from tessera.plans import prices as px
+from tessera.session import materialized
 from tessera.sources.feeds import LandedFeeds
 
 
@@ -68,13 +69,56 @@ def portfolio_rules():
     )
 
 
-def portfolio_violations(spark: SparkSession, landing: str) -> DataFrame:
-    feeds = LandedFeeds(spark, landing)
-    known = feeds.listed_companies.select("company_id", F.lit(True).alias("_known"))
+def checked_lots(spark: SparkSession, landing: str) -> DataFrame:
+    """Lots with the names of the rules they break (``broken``)."""
+    known = LandedFeeds(spark, landing).listed_companies.select(
+        "company_id", F.lit(True).alias("_known")).distinct()
     lots = _lots(spark, landing).join(known, "company_id", "left")
-    failing = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule))
-                                        for rule, cond in portfolio_rules()]))
-    return lots.select("lot_id", F.explode(failing).alias("rule"))
+    broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule))
+                                       for rule, cond in portfolio_rules()]))
+    return lots.withColumn("broken", broken).drop("_known")
+
+
+def portfolio_violations(spark: SparkSession, landing: str) -> DataFrame:
+    return checked_lots(spark, landing).select("lot_id", F.explode("broken").alias("rule"))
+
+
+def value_by_day(lots: DataFrame, prices: DataFrame) -> DataFrame:
+    """Number, cost and market value of the lots held on each trading day.
+
+    A lot counts from its purchase on, once its company has a close; the latest close
+    is its price.  Held companies get one row per calendar day from their first close or
+    purchase, on which closes are carried forward and purchases add up, both in month
+    segments; the trading days are then summed.
+    """
+    prices = materialized(prices.select("company_id", "date", "close"))
+    bought = (lots.filter(F.col("date_purchased").isNotNull())
+              .groupBy("company_id", F.col("date_purchased").alias("date"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.sum("shares").alias("_shares"),
+                   F.sum(F.col("shares") * F.col("purchase_price")).alias("_cost")))
+    closes = (prices.filter(F.col("close").isNotNull())
+              .join(bought.select("company_id"), "company_id", "left_semi"))
+    last_day = prices.agg(F.max("date")).first()[0]
+    span = (closes.select("company_id", "date").unionByName(bought.select("company_id", "date"))
+            .groupBy("company_id").agg(F.min("date").alias("_from")).filter(F.col("_from") <= F.lit(last_day)))
+    days = span.select("company_id", F.explode(F.sequence("_from", F.lit(last_day))).alias("date"))
+    filled = last_known(days.join(closes, ["company_id", "date"], "left")
+                        .join(bought, ["company_id", "date"], "left"),
+                        ["company_id"], "date", "close", "price")
+    held = running_sum(filled, ["company_id"], ["date"],
+                       {"n": F.coalesce("_n", F.lit(0)), "held_shares": F.coalesce("_shares", F.lit(0)),
+                        "paid": F.coalesce("_cost", F.lit(0.0))}, segment=month_segment("date"))
+    return (held.filter(F.col("price").isNotNull() & (F.col("n") > 0))
+            .join(prices.select("date").distinct(), "date", "left_semi")
+            .groupBy("date").agg(F.sum("n").cast("long").alias("n_lots"), F.sum("paid").alias("cost"),
+                                 F.sum(F.col("held_shares") * F.col("price")).alias("market_value"))
+            .withColumn("gain", F.col("market_value") - F.col("cost")))
+
+
+def portfolio_value_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Value, cost and gain of all valid lots on every trading day since the first purchase."""
+    lots = checked_lots(spark, landing).filter(F.size("broken") == 0)
+    return value_by_day(lots, px.prices_from_feeds(spark, landing))
 
 
 # ------------------------------------------------------------------ reference SQL
@@ -125,3 +169,15 @@ UNION ALL SELECT lot_id, 'negative_price' FROM lots WHERE purchase_price < 0
 UNION ALL SELECT lot_id, 'missing_price' FROM lots WHERE purchase_price IS NULL
 UNION ALL SELECT lot_id, 'unknown_company' FROM lots
           WHERE company_id NOT IN (SELECT company_id FROM listed_companies)"""
+
+PORTFOLIO_VALUE_HISTORY_SQL = px.with_daily_prices(_LOTS_CTE + """
+, valid AS (SELECT * FROM lots WHERE coalesce(shares > 0, true) AND purchase_price >= 0
+            AND company_id IN (SELECT company_id FROM listed_companies)),
+days AS (SELECT DISTINCT date FROM prices),
+held AS (SELECT d.date, v.* FROM days d JOIN valid v ON v.date_purchased <= d.date),
+priced AS (SELECT h.*, p.close FROM held h
+           ASOF JOIN (SELECT company_id, date AS day, close FROM prices WHERE close IS NOT NULL) p
+           ON h.company_id = p.company_id AND h.date >= p.day)
+SELECT date, count(*) AS n_lots, sum(shares * purchase_price) AS cost,
+       sum(shares * close) AS market_value, sum(shares * close) - sum(shares * purchase_price) AS gain
+FROM priced GROUP BY date""")

@@ -32,14 +32,16 @@ is not).
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import strict_date
 from tessera.functions.text import add_suffix
+from tessera.operators.quality import (
+    duplicate_keys, failing_rules, null_required, orphans, price_rules, require_none,
+)
 from tessera.sources.feeds import LandedFeeds, nan_to_null
-from tessera.sources.warehouse import Warehouse
+from tessera.sources.warehouse import Warehouse, path_exists
 
 # Provider field names in the series column, and the price-table column each fills.
 PRICE_FIELDS = {"Open": "open", "High": "high", "Low": "low", "Close": "close",
@@ -75,11 +77,14 @@ def batch_cap_rows(caps: DataFrame) -> DataFrame:
             .agg(F.max_by("pd", "line_no").alias("market_cap")))
 
 
-def batch_price_rows(ticks: DataFrame, caps: DataFrame, companies: DataFrame) -> DataFrame:
+def batch_price_rows(ticks: DataFrame, caps: DataFrame, companies: DataFrame,
+                     last_ticker_only: bool = False) -> DataFrame:
     """Per (batch, company, day) the batch's six values and whether the row is rejected.
 
     Columns: batch_id, fetched_at, company_id, date, open, close, high, low,
-    volume (double, unrounded mean), market_cap, rejected.
+    volume (double, unrounded mean), market_cap, rejected.  With
+    ``last_ticker_only``, of several tickers of one company on a batch's day only the
+    last in code-point order counts.
     """
     values = (split_series(ticks)
               .withColumn("value", nan_to_null("value"))
@@ -95,6 +100,10 @@ def batch_price_rows(ticks: DataFrame, caps: DataFrame, companies: DataFrame) ->
     negative = F.lit(False)
     for c in ("open", "close", "high", "low", "volume"):
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
+    if last_ticker_only:
+        key = ["batch_id", "company_id", "date"]
+        values = F.struct("fetched_at", *VALUE_COLUMNS)
+        rows = rows.groupBy(*key).agg(F.max_by(values, "ticker").alias("row")).select(*key, "row.*")
     return rows.select("batch_id", "fetched_at", "company_id", "date",
                        *VALUE_COLUMNS, negative.alias("rejected"))
 
@@ -137,45 +146,47 @@ def prices_from_feeds(spark: SparkSession, landing: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ audit
-AUDIT_STATUSES = ("insert", "update", "unchanged", "rejected")
-
-
-def _same_state(prev: str, cur: str = "") -> F.Column:
-    """Six values equal, NULL equal to NULL; prices and cap at 6 decimals, volume rounded."""
-    same = F.lit(True)
-    for c in VALUE_COLUMNS:
-        if c == "volume":
-            a, b = F.round(F.col(f"{prev}{c}"), 0), F.round(F.col(f"{cur}{c}"), 0)
-        else:
-            a, b = F.round(F.col(f"{prev}{c}"), 6), F.round(F.col(f"{cur}{c}"), 6)
-        same = same & a.eqNullSafe(b)
-    return same
-
-
-def annotate_batches(batch_rows: DataFrame) -> DataFrame:
-    """Every batch row with its load status and whether it ends as the stored row.
+def annotate_batches(batch_rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Every batch row with its load status and whether it has to be written.
 
     One window, keyed by (company_id, date) -- a few rows per key -- and
     ordered by landing order, gives each row the state left by earlier
     batches (the latest earlier *accepted* row) and whether a later accepted
     row replaces it.  ``status`` is insert, update, unchanged or rejected;
-    ``final`` marks the accepted row that the price table keeps.
+    ``final`` marks the accepted row that the price table takes over.
+
+    ``stored`` holds price rows with their provenance.  A batch older than the
+    one a key is stored from leaves it unchanged, and the stored values are
+    what newer batches are compared with.
     """
     accepted = ~F.col("rejected")
     w = Window.partitionBy("company_id", "date").orderBy(*load_order())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     after = w.rowsBetween(1, Window.unboundedFollowing)
-    prev = F.last(F.when(accepted, F.struct(*VALUE_COLUMNS)), ignorenulls=True).over(before)
+    outdated = resent = F.lit(False)
+    rows = batch_rows
+    if stored is not None:
+        source = F.struct(F.col("src_fetched_at").alias("fetched_at"), F.col("src_batch_id").alias("batch_id"))
+        rows = rows.join(stored.select("company_id", "date", F.struct(*VALUE_COLUMNS).alias("_stored"),
+                                       source.alias("_source")), ["company_id", "date"], "left")
+        landed = F.struct("fetched_at", "batch_id")
+        outdated = F.coalesce(landed < F.col("_source"), F.lit(False))
+        resent = F.coalesce(landed == F.col("_source"), F.lit(False))
+    prev = F.last(F.when(accepted & ~outdated, F.struct(*VALUE_COLUMNS)), ignorenulls=True).over(before)
+    if stored is not None:
+        known = F.struct(*[F.col(f"_stored.{c}").cast("double").alias(c) for c in VALUE_COLUMNS])
+        prev = F.coalesce(prev, F.when(F.col("_source").isNotNull(), known))
     later = F.first(F.when(accepted, F.lit(1)), ignorenulls=True).over(after)
-    rows = batch_rows.withColumn("_prev", prev).withColumn("_later", later)
+    rows = rows.withColumn("_prev", prev).withColumn("_later", later)
     same = F.lit(True)
     for c in VALUE_COLUMNS:
         digits = 0 if c == "volume" else 6
         same = same & F.round(F.col(c), digits).eqNullSafe(F.round(F.col(f"_prev.{c}"), digits))
-    status = (F.when(F.col("rejected"), "rejected").when(F.col("_prev").isNull(), "insert")
+    status = (F.when(F.col("rejected"), "rejected").when(outdated, "unchanged")
+              .when(F.col("_prev").isNull(), "insert")
               .when(same, "unchanged").otherwise("update"))
-    return rows.select(*batch_rows.columns, status.alias("status"),
-                       (accepted & F.col("_later").isNull()).alias("final"))
+    final = accepted & F.col("_later").isNull() & ~outdated & ~(resent & same)
+    return rows.select(*batch_rows.columns, status.alias("status"), final.alias("final"))
 
 
 def audit_statuses(batch_rows: DataFrame) -> DataFrame:
@@ -210,9 +221,11 @@ class PriceLoader:
     """Applies landed batches to the warehouse price table.
 
     Each ``apply`` call takes any set of batches (one run, a day's runs, or the
-    whole history): it computes their batch rows, quarantines rejected rows,
-    upserts accepted rows by landing order (rewriting only the year partitions
-    the batches touch), and appends the per-batch audit to ``app_logs``.
+    whole history): it computes their batch rows against the stored state, checks
+    what it is about to write, quarantines rejected rows, upserts accepted rows by
+    landing order (rewriting only the year partitions the batches touch), and
+    appends the per-batch audit to ``app_logs``.  Applying the same batches again
+    changes no price and quarantines nothing twice.
     """
 
     def __init__(self, warehouse: Warehouse, companies: DataFrame):
@@ -221,16 +234,36 @@ class PriceLoader:
 
     def apply(self, ticks: DataFrame, caps: DataFrame) -> DataFrame:
         wh = self.warehouse
-        rows = annotate_batches(batch_price_rows(ticks, caps, self.companies))
-        staged = self._stage_rows(rows)
-        quarantine = staged.filter(F.col("rejected")).drop("rejected", "status", "final")
-        quarantine.write.mode("append").parquet(f"{wh.root}/price_quarantine")
+        stored = wh.read("price", with_provenance=True) if wh.partition_values("price") else None
+        staged = self._stage_rows(annotate_batches(
+            batch_price_rows(ticks, caps, self.companies), stored))
+        new = final_rows(staged)
+        self.check(new)
+        self.quarantine(staged.drop("status", "final"))
         audit = staged.groupBy("batch_id", "status").agg(F.count(F.lit(1)).alias("n"))
         wh.append("app_logs", audit_log_rows(audit))
-        wh.upsert("price", final_rows(staged), keys=["company_id", "date"],
+        wh.upsert("price", new, keys=["company_id", "date"],
                   order=[F.col("src_fetched_at"), F.col("src_batch_id")], reads_table=False)
         return wh.read("price")
 
+    def check(self, rows: DataFrame) -> None:
+        """Refuse rows that break a rule of the price table before anything is written."""
+        require_none("price", {
+            "duplicate_key": duplicate_keys(rows, ["company_id", "date"]),
+            "missing_required": null_required(rows, ["company_id", "date"]),
+            "range": failing_rules(rows, price_rules()),
+            "unknown_company": orphans(rows, self.companies, "company_id"),
+        })
+
+    def quarantine(self, batch_rows: DataFrame) -> None:
+        """Keep rejected batch rows aside, each (batch, company, day) once."""
+        path = f"{self.warehouse.root}/price_quarantine"
+        rejected = batch_rows.filter(F.col("rejected")).drop("rejected")
+        if path_exists(rejected.sparkSession, path):
+            known = rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+            rejected = rejected.join(known, ["batch_id", "company_id", "date"], "left_anti")
+        rejected.write.mode("append").parquet(path)
+
     def _stage_rows(self, rows: DataFrame) -> DataFrame:
         """Write the annotated batch rows once; quarantine, audit and upsert all read them."""
         path = self.warehouse.staging_path("price-batch-rows")

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.operators.quality import (
-    duplicate_keys, failing_rules, null_required, orphans, price_rules, require_none,
+    duplicate_keys, null_required, orphans, require_none,
 )
 from tessera.plans import financials as fin
 from tessera.plans import prices as px
 from tessera.plans import valuation as val
-from tessera.session import scratch_folder
+from tessera.plans.register import normalize_companies
+from tessera.session import materialized, scratch_folder
 from tessera.sources.feeds import LandedFeeds
 from tessera.sources.warehouse import Warehouse
 
@@ -60,19 +61,7 @@ def init_tables(spark: SparkSession, landing: str, warehouse_root: str | None =
 
 # ------------------------------------------------------------------ stages
 def write_prices(wh: Warehouse, feeds: LandedFeeds) -> DataFrame:
-    companies = wh.read("company")
-    rows = px.PriceLoader(wh, companies).apply(feeds.price_ticks, feeds.cap_feed)
-    return rows
-
-
-def validate_prices(wh: Warehouse) -> None:
-    price = wh.read("price")
-    require_none("price", {
-        "duplicate_key": duplicate_keys(price, ["company_id", "date"]),
-        "missing_required": null_required(price, ["company_id", "date"]),
-        "range": failing_rules(price, price_rules()),
-        "unknown_company": orphans(price, wh.read("company"), "company_id"),
-    })
+    return px.PriceLoader(wh, wh.read("company")).apply(feeds.price_ticks, feeds.cap_feed)
 
 
 class FinancialLoader:
@@ -81,13 +70,18 @@ class FinancialLoader:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def apply(self, feed: DataFrame, legacy: bool = False) -> DataFrame:
+    def apply(self, feed: DataFrame, legacy: bool = False, tickers: DataFrame | None = None,
+              years: tuple[int, int] | None = None) -> DataFrame:
+        """Load ``feed``; ``tickers`` (ticker, company_id) and the first and last of
+        ``years`` restrict which companies and periods are loaded, never their values."""
         wh = self.warehouse
         keys = list(schemas.PERIOD_KEY)
+        wanted = F.lit(True) if years is None else F.col("period_year").between(*years)
+        companies = wh.read("company") if tickers is None else tickers
         # Staged once: the stored-period report, the checks and the append all read it.
         rows = wh.stage("financial", fin.first_loaded(
-            fin.per_fetch_financials(feed, wh.read("company"), legacy=legacy)))
-        stored = wh.read("financial").select(*keys)
+            fin.per_fetch_financials(feed, companies, legacy=legacy).filter(wanted)))
+        stored = wh.read("financial").filter(wanted).select(*keys)
         known = rows.join(stored, keys, "left_semi")
         new = rows.join(stored, keys, "left_anti")
         require_none("financial", {
@@ -99,7 +93,7 @@ class FinancialLoader:
             F.lit("INFO").alias("level"),
             F.format_string("company %d: %d periods already stored", "company_id", "n").alias("message")))
         wh.append("financial", new)
-        return wh.read("financial")
+        return wh.read("financial").filter(wanted)
 
 
 def restate(wh: Warehouse, feed: DataFrame) -> DataFrame:
@@ -144,7 +138,6 @@ def refresh(wh: Warehouse, feeds: LandedFeeds) -> DataFrame:
     """Prices, statements, ratios and multiples, each written and validated in turn."""
     seed_companies(wh, feeds.listed_companies)
     write_prices(wh, feeds)
-    validate_prices(wh)
     FinancialLoader(wh).apply(feeds.statement_feed)
     write_ratios(wh)
     return write_multiples(wh)
@@ -157,7 +150,6 @@ def load_prices(spark: SparkSession, landing: str, warehouse_root: str | None =
     feeds = LandedFeeds(spark, landing)
     seed_companies(wh, feeds.listed_companies)
     write_prices(wh, feeds)
-    validate_prices(wh)
     wh.discard_staging()
     return wh.read("price")
 
@@ -203,7 +195,6 @@ def compute_multiples(spark: SparkSession, landing: str,
     feeds = LandedFeeds(spark, landing)
     seed_companies(wh, feeds.listed_companies)
     write_prices(wh, feeds)
-    validate_prices(wh)
     FinancialLoader(wh).apply(feeds.statement_feed)
     out = write_multiples(wh)
     wh.discard_staging()
@@ -218,10 +209,27 @@ def valuation_refresh(spark: SparkSession, landing: str,
     return out
 
 
-def price_load_audit(spark: SparkSession, landing: str) -> DataFrame:
+def price_load_audit(spark: SparkSession, landing: str,
+                     warehouse_root: str | None = None) -> DataFrame:
+    """Key counts per fetch run and status, also written to ``app_logs``."""
     feeds = LandedFeeds(spark, landing)
     rows = px.batch_price_rows(feeds.price_ticks, feeds.cap_feed, feeds.listed_companies)
-    return px.price_load_audit(rows)
+    audit = materialized(px.price_load_audit(rows))
+    open_warehouse(spark, warehouse_root).append(
+        "app_logs", px.audit_log_rows(audit, "price_load_audit"))
+    return audit
+
+
+def normalize_company_records(spark: SparkSession, landing: str,
+                              warehouse_root: str | None = None) -> DataFrame:
+    """Clean the stored company table in place, after adding the register's new companies."""
+    wh = open_warehouse(spark, warehouse_root)
+    companies = seed_companies(wh, LandedFeeds(spark, landing).listed_companies)
+    cleaned = wh.stage("company", normalize_companies(companies))
+    require_none("company", {"duplicate_ticker": duplicate_keys(cleaned, ["ticker"])})
+    wh.overwrite("company", cleaned, reads_table=False)
+    wh.discard_staging()
+    return wh.read("company")
 
 
 # ------------------------------------------------------------------ deletes

@@ -49,10 +49,6 @@ def prices_with_sector(prices: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ queries
-def normalize_company_records(spark: SparkSession, landing: str) -> DataFrame:
-    return normalize_companies(LandedFeeds(spark, landing).listed_companies)
-
-
 def distinct_sectors(spark: SparkSession, landing: str) -> DataFrame:
     """Cleaned sector labels with the number of register rows carrying each."""
     return (normalize_companies(LandedFeeds(spark, landing).listed_companies)
@@ -126,6 +122,28 @@ def resolve_company_names(spark: SparkSession, landing: str) -> DataFrame:
     return resolve_names(feeds.reference_quotes, feeds.listed_companies)
 
 
+# Parts of company names and the sector each one tells, the most telling first.
+NAME_SECTORS = (
+    ("Bankası", "Banking"), ("Holding", "Holding"), ("Enerji", "Energy"), ("Gıda", "Food"),
+    ("Tekstil", "Textiles"), ("Havacılık", "Airlines"), ("Teknoloji", "Technology"),
+    ("İnşaat", "Construction"), ("Cam Sanayi", "Glass"),
+)
+
+
+def sectors_from_names(companies: DataFrame) -> DataFrame:
+    """Each company's cleaned sector, and the one its name tells where that is missing."""
+    key = name_key("company_name")
+    named = F.coalesce(*[F.when(key.contains(name_key(F.lit(part))), F.lit(sector))
+                         for part, sector in NAME_SECTORS])
+    return companies.select(
+        "company_id", clean_sector("sector").alias("sector"), named.alias("name_sector")) \
+        .withColumn("sector_filled", F.coalesce("sector", "name_sector"))
+
+
+def infer_company_sectors(spark: SparkSession, landing: str) -> DataFrame:
+    return sectors_from_names(LandedFeeds(spark, landing).listed_companies)
+
+
 def labels(companies: DataFrame) -> DataFrame:
     """Display label ``SYMBOL - Name (Sector)`` (NULL if any part is) and a short upper name."""
     clean = normalize_companies(companies)
@@ -231,6 +249,17 @@ SELECT c.company_id, {_COLLAPSE.format('c.ticker')} AS ticker,
 FROM listed_companies c JOIN sectors s USING (company_id)
 """
 
+INFER_COMPANY_SECTORS_SQL = f"""WITH {SECTORS_CTE[2:]},
+named AS (
+    SELECT company_id, CASE {" ".join(
+        f"WHEN strpos({_NAME_KEY.format('company_name')}, {_NAME_KEY.format(repr(part))}) > 0 THEN '{sector}'"
+        for part, sector in NAME_SECTORS)} END AS name_sector
+    FROM listed_companies
+)
+SELECT company_id, sector, name_sector, coalesce(sector, name_sector) AS sector_filled
+FROM sectors JOIN named USING (company_id)
+"""
+
 COMPANY_NAME_SEARCH_SQL = r"""
 SELECT company_id, company_name FROM listed_companies
 WHERE strpos(lower(replace(replace(regexp_replace(company_name, '^\s+|\s+$', '', 'g'),

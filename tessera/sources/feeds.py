@@ -69,7 +69,7 @@ class LandedFeeds:
 
 
 # ------------------------------------------------------------------ filtered reads
-def _in_range(col: str, start, end) -> Column:
+def in_range(col: str, start, end) -> Column:
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(col) >= F.lit(start).cast("date"))
@@ -86,7 +86,7 @@ def read_price_feed(spark: SparkSession, root: str, tickers: DataFrame | None =
     parquet scan; ``tickers`` (a one-column ``ticker`` DataFrame) restricts
     rows with a semi join.  Empty or partial feeds are valid results.
     """
-    ticks = read_feed(spark, root, "price_ticks").filter(_in_range("trade_date", start, end))
+    ticks = read_feed(spark, root, "price_ticks").filter(in_range("trade_date", start, end))
     if tickers is None:
         return ticks
     parts = F.split(F.col("series"), "_", 2)
@@ -107,7 +107,7 @@ def read_cap_feed(spark: SparkSession, root: str, tickers: DataFrame | None = No
         "batch_id", "line_no", add_suffix("hgdg_hs_kodu").alias("ticker"),
         strict_date("hgdg_tarih", "dd-MM-yyyy", r"^\d{2}-\d{2}-\d{4}$").alias("date"),
         nan_to_null("pd").alias("market_cap"))
-    caps = caps.filter(F.col("date").isNotNull() & _in_range("date", start, end))
+    caps = caps.filter(F.col("date").isNotNull() & in_range("date", start, end))
     if tickers is not None:
         caps = caps.join(tickers.select("ticker"), "ticker", "left_semi")
     return caps

@@ -38,8 +38,8 @@ def read_ticker_map(spark: SparkSession, path: str) -> DataFrame:
 
     A missing file gives an empty map rather than an error.
     """
-    from tessera.sources.warehouse import _exists
-    if not _exists(spark, path):
+    from tessera.sources.warehouse import path_exists
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "ticker string, company_id long")
     raw = spark.read.text(path, wholetext=True)
     mapping = F.from_json("value", "map<string,bigint>")

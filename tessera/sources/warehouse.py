@@ -45,16 +45,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.mkdirs(hpath)
-
-
 def _remove(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.delete(hpath, True)
@@ -105,20 +100,22 @@ class Warehouse:
         return schemas.WAREHOUSE[name][1]
 
     def exists(self, name: str) -> bool:
-        return _exists(self.spark, self.path(name))
+        return path_exists(self.spark, self.path(name))
 
     # ------------------------------------------------------------ create
     def create(self, name: str) -> bool:
         """Create an empty table if absent; True when created.
 
-        The schema is fixed in code and every read applies it, so an empty
-        table is just its folder; no write job is needed.
+        An empty table is one file without rows, so any reader finds its columns.
         """
         if self.exists(name):
             return False
-        _mkdirs(self.spark, self.path(name))
+        self._no_rows(self._stored_schema(name)).write.parquet(self.path(name))
         return True
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
+
     def partition_values(self, name: str) -> set[str]:
         """Names of the table's top-level partition folders, e.g. ``{'year=2024'}``."""
         return {n for n in _child_names(self.spark, self.path(name)) if "=" in n}
@@ -217,9 +214,16 @@ class Warehouse:
         self._write(name, df, mode="errorifexists", path=staging)
         return self.spark.read.schema(self._stored_schema(name)).parquet(staging).select(*df.columns)
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df`` with its rows."""
-        self._write(name, self.stage(name, df), mode="overwrite")
+    def replace_years(self, name: str, df: DataFrame, years: list[int]) -> None:
+        """Replace the partitions of ``years`` with the rows of ``df``, which lie in these years."""
+        rows = self.stage(name, df)
+        self._write(name, rows, mode="overwrite")
+        # The overwrite leaves a partition alone that gets no row: empty it here.
+        filled = {r.year for r in rows.select("year").distinct().collect()}
+        columns = StructType([f for f in self._stored_schema(name).fields if f.name != "year"])
+        for year in set(years) - filled:
+            if f"year={year}" in self.partition_values(name):
+                self._no_rows(columns).write.mode("overwrite").parquet(f"{self.path(name)}/year={year}")
 
     def upsert(self, name: str, incoming: DataFrame, keys: list[str],
                order: list[Column] | None = None, reads_table: bool = True) -> int:

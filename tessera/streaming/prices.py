@@ -93,7 +93,7 @@ class PriceStream:
         years = sorted({y for y, _ in months})
         stored = self.warehouse.read_partitions("price", "year", years, with_provenance=True)
         untouched = stored.filter(~self._in_months(F.year("date"), F.month("date"), months))
-        self.warehouse.replace_partitions("price", untouched.unionByName(state))
+        self.warehouse.replace_years("price", untouched.unionByName(state), years)
         self.warehouse.discard_staging()
 
     # ------------------------------------------------------------ the query

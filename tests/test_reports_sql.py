@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import access_log, market, portfolio, quality, register, statements
+from tessera.plans import access_log, market, peers, portfolio, quality, refresh, register, statements
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -37,7 +37,7 @@ CASES = {
     "forward_fill_caps": (market.forward_fill_caps, market.FORWARD_FILL_CAPS_SQL),
     "implied_share_jumps": (market.implied_share_jumps, market.IMPLIED_SHARE_JUMPS_SQL),
     "distinct_sectors": (register.distinct_sectors, register.DISTINCT_SECTORS_SQL),
-    "normalize_company_records": (register.normalize_company_records,
+    "normalize_company_records": (refresh.normalize_company_records,
                                   register.NORMALIZE_COMPANY_RECORDS_SQL),
     "company_name_search": (register.company_name_search, register.COMPANY_NAME_SEARCH_SQL),
     "duplicate_company_names": (register.duplicate_company_names,
@@ -73,6 +73,11 @@ CASES = {
     "parse_cap_dates": (quality.parse_cap_dates, quality.PARSE_CAP_DATES_SQL),
     "price_reference_coverage": (quality.price_reference_coverage,
                                  quality.PRICE_REFERENCE_COVERAGE_SQL),
+    "implied_share_stability": (market.implied_share_stability, market.IMPLIED_SHARE_STABILITY_SQL),
+    "infer_company_sectors": (register.infer_company_sectors, register.INFER_COMPANY_SECTORS_SQL),
+    "portfolio_value_history": (portfolio.portfolio_value_history, portfolio.PORTFOLIO_VALUE_HISTORY_SQL),
+    "sector_ratio_ranks": (peers.sector_ratio_ranks, peers.SECTOR_RATIO_RANKS_SQL),
+    "value_backtest": (peers.value_backtest, peers.VALUE_BACKTEST_SQL),
     "tagged_quotes_union": (quality.tagged_quotes_union, quality.TAGGED_QUOTES_UNION_SQL),
 }
 

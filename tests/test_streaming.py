@@ -106,3 +106,15 @@ def test_a_key_whose_batch_row_becomes_rejected_disappears(spark, tmp_path):
     stream.apply_epoch(_unified(spark.createDataFrame(rest, schemas.PRICE_TICKS), no_caps), 1)
     got = {r.date: r.close for r in wh.read("price").collect()}
     assert got == {D(2025, 1, 2): 10.0, D(2025, 2, 3): 12.0}
+
+
+def test_a_year_whose_only_row_becomes_rejected_is_emptied(spark, tmp_path):
+    from tessera.streaming.prices import _unified
+    companies = spark.createDataFrame([(1, "AAA.IS", "A", None, None)], schemas.LISTED_COMPANIES)
+    wh = open_warehouse(spark, str(tmp_path / "wh"))
+    stream = PriceStream(spark, wh, companies)
+    no_caps = spark.createDataFrame([], schemas.CAP_FEED)
+    for epoch, (series, value) in enumerate([("Close_AAA.IS", 10.0), ("Low_AAA.IS", -5.0)]):
+        rows = [(1, T(2025, 1, 6), D(2024, 12, 31), series, value)]
+        stream.apply_epoch(_unified(spark.createDataFrame(rows, schemas.PRICE_TICKS), no_caps), epoch)
+        assert wh.read("price").count() == (1, 0)[epoch]
