@@ -43,8 +43,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     found = personal_data.find_personal_data(_read(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
     base = F.filter("spans", lambda s: s["kind"] != personal_data.IN_CONTEXT)
     return found.select("doc_id", *counts, F.sha2(personal_data.span_names(base), 256).alias("base_sha256"),
                         personal_data.span_names(F.col("spans")).alias("spans"))
