@@ -1,17 +1,17 @@
-"""Encode texts to the pieces of a SentencePiece vocabulary, and decode them.
+"""Encode texts to the pieces of a SentencePiece BPE vocabulary, and decode them.
 
-An Aho-Corasick automaton over all pieces reads a text once.  At each position it
-reports every piece that ends there, and a Viterbi step keeps the best sum of scores up
-to that position.  Characters without a piece are written as the pieces of their bytes,
-so that decoding gives back every text exactly.
+A text starts as its characters.  Of all neighbours that together are a piece, those
+whose piece has the best score are joined first, the leftmost of equal ones, until none
+are left: a score is the piece's rank in the order of merges.  Characters without a piece
+are written as the pieces of their bytes, so that decoding gives back every text exactly.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from array import array
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +22,28 @@ from pyspark.sql import functions as F
 KNOWN_WORDS = 700_000
 
 _SPACE = "▁"
-_WORDS = re.compile(" *[^ ]+| +")
+# Ways to cut a text, finest first; one is exact if no piece goes across its cuts.
+_MARKS = r"\x00-\x1f!-@\[-`{-\xbf\u2000-\u206f"
+_CUTS = (re.compile(f" *[^ {_MARKS}]+| *[{_MARKS}]+| +"), re.compile(" *[^ ]+| +"), re.compile(".+", re.S))
+#: Characters from which a word's merges are kept in a heap, which is slower for short ones.
+_LONG = 200
+_NONE = float("inf")
 
 
 class PieceEncoder:
-    """Best-scoring segmentation of texts into the pieces of a vocabulary."""
+    """Segmentation of texts into the pieces of a vocabulary, by merges in order of score."""
 
     def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int]):
         """``pieces`` has text and score by id (an empty text for ids that are never matched)."""
-        import ahocorasick
-
         self._texts = [text.replace(_SPACE, " ").encode() for text, _ in pieces]
         for value, i in enumerate(byte_ids):
             self._texts[i] = bytes([value])
         self._byte_ids = byte_ids
-        self._automaton = ahocorasick.Automaton()
         usable = [(text.replace(_SPACE, " "), i, score) for i, (text, score) in enumerate(pieces) if text]
-        for text, i, score in usable:
-            self._automaton.add_word(text, (len(text), i, score))
-        self._automaton.make_automaton()
-        # Worse than any piece, so that bytes only stand in where there is none.
-        self._byte_score = min((score for _, _, score in usable), default=0.0) - 10.0
-        # Words are encoded alone if no piece goes on after a space.
-        self._by_word = not any(" " in text.lstrip(" ") for text, _, _ in usable)
+        self._ids = {text: i for text, i, _ in usable}
+        self._ranks = {text: -score for text, _, score in usable}
+        self._cut = next(cut for cut in _CUTS if all(cut.fullmatch(text) and len(cut.findall(text)) == 1
+                                                     for text in self._ids))
         self._known: dict[str, bytes] = {}
 
     @classmethod
@@ -59,42 +58,64 @@ class PieceEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, to which a leading space is added."""
-        words = _WORDS.findall(" " + text) if self._by_word else [" " + text]
+        words = self._cut.findall(" " + text)
         known = self._known
         if len(known) > KNOWN_WORDS:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = array("i", self._best_path(word)).tobytes()
+            known[word] = array("i", self._word_ids(word)).tobytes()
         return np.frombuffer(b"".join([known[word] for word in words]), np.int32)
 
     def decode(self, ids) -> str:
         """The text that ``encode`` got."""
         return b"".join([self._texts[i] for i in ids]).decode("utf-8", "replace")[1:]
 
-    def _best_path(self, text: str) -> list[int]:
-        best = [0.0] + [float("-inf")] * len(text)
-        came = [(1, -1)] * (len(text) + 1)  # length of the last piece, and its id or -1 for bytes
-        done = 0
-        ends = chain(self._automaton.iter(text), [(len(text), None)])
-        for last, found in ends:
-            while done < last:  # all pieces that end at this position have been seen
-                done += 1
-                if best[done - 1] + self._byte_score > best[done]:
-                    best[done] = best[done - 1] + self._byte_score
-                    came[done] = 1, -1
-            if found is None:
-                break
-            length, piece, score = found
-            total = best[last + 1 - length] + score
-            if total > best[last + 1]:
-                best[last + 1] = total
-                came[last + 1] = length, piece
-        path, at = [], len(text)
-        while at:
-            length, piece = came[at]
-            path += [piece] if piece >= 0 else [self._byte_ids[b] for b in reversed(text[at - 1].encode())]
-            at -= length
-        return path[::-1]
+    def _word_ids(self, word: str) -> list[int]:
+        ids: list[int] = []
+        for part in self._merge(word) if len(word) < _LONG else self._merge_long(word):
+            piece = self._ids.get(part)
+            ids += [self._byte_ids[b] for b in part.encode()] if piece is None else [piece]
+        return ids
+
+    def _merge(self, word: str) -> list[str]:
+        rank = self._ranks.get
+        parts = list(word)
+        ranks = [rank(a + b, _NONE) for a, b in zip(parts, parts[1:])]  # of each part with the next
+        while ranks and (least := min(ranks)) < _NONE:
+            i = ranks.index(least)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], _NONE)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], _NONE)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The same merges in a time that hardly grows faster than the word."""
+        parts, n = list(word), len(word)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        heap: list[tuple[float, int, int]] = []  # rank, first part and length of the merged one
+
+        def offer(i: int, j: int) -> None:
+            if i >= 0 and j < n and (rank := self._ranks.get(parts[i] + parts[j])) is not None:
+                heapq.heappush(heap, (rank, i, len(parts[i]) + len(parts[j])))
+
+        for i in range(n - 1):
+            offer(i, i + 1)
+        while heap:
+            _, i, length = heapq.heappop(heap)
+            j = after[i]
+            if not parts[i] or j >= n or len(parts[i]) + len(parts[j]) != length:
+                continue  # one of the two has been merged with another part
+            parts[i] += parts[j]
+            parts[j] = ""
+            after[i] = after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            offer(before[i], i)
+            offer(i, after[i])
+        return [part for part in parts if part]
 
 
 @cache

@@ -1,36 +1,54 @@
-"""Piece encoding against all segmentations, and its exact round trip."""
+"""Piece encoding against plain merging and SentencePiece, and its exact round trip."""
 
 import os
 import random
 
+import pyarrow.parquet as pq
+import sentencepiece
+
 from tessera.llm.piece_encoding import PieceEncoder, decode_texts, encode_texts
 
+from tests.conftest import data_folder
+
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def best_score(text, scores, byte_score):
-    best = [0.0]
-    for end in range(1, len(text) + 1):
-        best.append(max([best[end - 1] + byte_score]
-                        + [best[start] + scores[text[start:end]] for start in range(end) if text[start:end] in scores]))
-    return best[-1]
+def merged(text, scores):
+    """Join the best-scoring neighbours, leftmost first, looking at all of them each time."""
+    parts = list(text)
+    while pairs := [(-scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
+        i = min(pairs)[1]
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return parts
 
 
-def test_path_has_the_best_score():
+def test_merges_follow_the_scores():
     rng = random.Random(6)
-    for across in (False, True):
-        pieces = {"".join(rng.choices("ab▁", k=rng.randint(1, 4))): -rng.random() * 9 for _ in range(25)}
-        if not across:
-            pieces = {p: s for p, s in pieces.items() if "▁" not in p.lstrip("▁")}
-        encoder = PieceEncoder([(f"<{i}>", -99.0) for i in range(256)] + list(pieces.items()), list(range(256)))
+    for kind in range(12):
+        letters = ("ab", "ab.", "ab.▁")[kind % 3]
+        pieces = {"".join(rng.choices(letters, k=rng.randint(1, 4))): -rng.randint(1, 20) for _ in range(40)}
+        pieces |= {"▁" + p: -rng.randint(1, 20) for p in list(pieces)[::2]}
+        encoder = PieceEncoder([("", 0.0)] * 256 + list(pieces.items()), list(range(256)))
         scores = {p.replace("▁", " "): s for p, s in pieces.items()}
-        for _ in range(300):
-            text = "".join(rng.choices("abc  ▁é", k=rng.randint(0, 9)))
-            ids = encoder.encode(text)
-            assert encoder.decode(ids) == text
-            got = sum(pieces[list(pieces)[i - 256]] for i in ids if i > 255)
-            bytes_used = len(bytes(int(i) for i in ids if i < 256).decode())
-            assert abs(got + bytes_used * -109.0 - best_score(" " + text, scores, -109.0)) < 1e-6
+        ids = {p: i for i, p in enumerate(scores, 256)}
+        for n in [*range(10)] * 20 + [199, 200, 450]:
+            text = "".join(rng.choices("aabb. cé▁", k=n)) if n < 99 else "".join(rng.choices("ab", k=n))
+            wanted = [i for p in merged(" " + text, scores) for i in ([ids[p]] if p in ids else p.encode())]
+            assert encoder.encode(text).tolist() == wanted
+            assert encoder.decode(wanted) == text
+
+
+def test_ids_equal_sentencepiece():
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    encoder = PieceEncoder.from_file(MODEL)
+    texts = ["information", "", "  two   spaces ", "日本 😀 \x01\n\t", "a" * 5000, " " * 300, "“Quoted.” «Ça», 3²."]
+    for scale in ("sf0.001", "odd"):
+        texts += pq.read_table(f"{data_folder(scale)}/documents.parquet")["text"].to_pylist()
+    # SentencePiece reads this sign as a space and gives an empty text no ids; here both decode to what they were.
+    texts = [t for t in texts if t and "▁" not in t]
+    assert len(texts) > 200
+    for text in texts:
+        assert encoder.encode(text).tolist() == model.encode(text), text[:80]
 
 
 def test_round_trip_of_odd_texts(spark):
