@@ -1,10 +1,11 @@
-"""Passages that several documents share, found with a sparse suffix array.
+"""Passages that several documents share, found with sparse suffixes.
 
 A suffix is the text from some word on.  Of all suffixes only those are kept that begin
 at a minimiser: the word whose hash, with the next few, is the least of its window.
-Copies of a passage have the same minimisers, so every passage of ``LEAST_WORDS`` words
-holds a kept suffix in each copy.  Suffixes are sorted by their first words; neighbours
-that agree are a match, which is then extended left and right in the texts.
+Copies of a passage have the same minimisers, so every stretch of ``LEAST_WORDS`` words
+belongs to one kept suffix, the same in each copy.  Where several documents have a
+suffix's first words, its whole stretches are compared by hash, each one on its own, and
+those that several documents have are joined to passages.
 """
 
 from __future__ import annotations
@@ -29,74 +30,85 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     Words count as equal regardless of the case of ``A-Z``.  Returns one row per passage:
     the id, ``start`` and ``end`` (code points, end exclusive), ``n_words`` and
-    ``other_id``, a row that shares the most of it; overlapping passages are merged.
-    Repeats inside one row alone are not reported.  Null, empty and short texts have no
-    passages.  Ids must be unique and not null.  Other columns are ignored.
+    ``other_id``, a row that shares the part of it that the fewest have; overlapping
+    passages are merged.  Every place of a passage is reported, but repeats inside one row
+    alone are not.  Null, empty and short texts have no passages.  Ids must be unique and
+    not null.  Other columns are ignored.
     """
     if least_words < _SEED + _WINDOW + 5:
         raise ValueError(f"least_words must be {_SEED + _WINDOW + 5} or more")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    same = least_words - _WINDOW + 1
-    suffixes = texts.mapInArrow(_suffixes(same), "start_words long, doc_id long, word long")
-    ordered = "OVER (PARTITION BY start_words ORDER BY doc_id, word)"
-    # Matches of two neighbours with the same distance between them are parts of one.
-    matches = (suffixes.selectExpr("doc_id", "word", f"lag(doc_id) {ordered} AS other_id", f"lag(word) {ordered} AS at")
-               .where("other_id <> doc_id").selectExpr("doc_id", "other_id", "word - at AS shift").distinct())
-    pairs = materialized(matches.groupBy("doc_id", "other_id").agg(F.collect_list("shift").alias("shifts")))
-
-    other = texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
-    found = (pairs.join(texts, "doc_id").join(other, "other_id")
-             .mapInArrow(_extend(least_words), "doc_id long, other_id long, start long, end long, n_words long, first long"))
-    return _merged(found).withColumnRenamed("doc_id", id_col)
-
-
-def _merged(found: DataFrame) -> DataFrame:
-    """Join passages of one row that overlap; ``n_words`` counts words from ``first`` on."""
-    before = "OVER (PARTITION BY doc_id ORDER BY start, end, other_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    found = found.groupBy("doc_id", "other_id", "start", "end").agg(F.first("n_words").alias("n_words"),
-                                                                    F.first("first").alias("first"))
-    opens = found.selectExpr("*", f"coalesce(start >= max(end) {before}, true) AS opens")
-    numbered = opens.selectExpr("*", "count_if(opens) OVER (PARTITION BY doc_id ORDER BY start, end, other_id) AS passage")
-    return numbered.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"),
-        (F.max(F.col("first") + F.col("n_words")) - F.min("first")).alias("n_words"),
-        F.max_by("other_id", F.struct("n_words", "other_id")).alias("other_id")).drop("passage")
+    suffixes = materialized(texts.mapInArrow(
+        _suffixes(least_words), "doc_id long, start_words array<long>, first array<int>, n array<int>"))
+    suffixes = suffixes.selectExpr("doc_id", "inline(arrays_zip(start_words, first, n))")
+    ranges = (suffixes.join(_in_several(suffixes, "start_words"), "start_words")
+              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("ranges")))
+
+    stretches = materialized(texts.join(ranges, "doc_id").mapInArrow(
+        _stretches(least_words), "doc_id long, words array<long>, at array<int>, start array<int>, end array<int>"))
+    stretches = stretches.selectExpr("doc_id", "inline(arrays_zip(words, at, start, end))")
+    shared = stretches.join(_in_several(stretches, "words"), "words").selectExpr(
+        "doc_id", "at", "start", "end", "if(doc_id = low, high, low) AS other_id", "places")
+    return _passages(shared, least_words).withColumnRenamed("doc_id", id_col)
+
+
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """Keys that several documents have, with the first and last of these and the number of places."""
+    return materialized(rows.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                              F.count("*").alias("places")).where("low < high"))
+
+
+def _passages(shared: DataFrame, least: int) -> DataFrame:
+    """Join stretches of ``least`` words of one row that overlap."""
+    ordered = "OVER (PARTITION BY doc_id ORDER BY at)"
+    opens = shared.selectExpr("*", f"coalesce(at - lag(at) {ordered} >= {least}, true) AS opens")
+    by_other = opens.selectExpr("*", f"count_if(opens) {ordered} AS passage").groupBy("doc_id", "passage", "other_id").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.min("places").alias("places"), F.count("*").alias("n"))
+    return by_other.groupBy("doc_id", "passage").agg(
+        F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
+        (F.max("last") - F.min("first") + least).cast("long").alias("n_words"),
+        F.max_by("other_id", F.struct(-F.col("places"), "n", "other_id")).alias("other_id")).drop("passage")
 
 
 def minimisers(words: np.ndarray) -> np.ndarray:
-    """Positions of the least seed hash of every window (the first of equal ones)."""
+    """For every window, the position of its least seed hash (the first of equal ones)."""
     seeds = window_hashes(words, _SEED)
     if len(seeds) < _WINDOW:
         return np.zeros(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(seeds, _WINDOW)
-    return np.unique(np.arange(len(windows)) + windows.argmin(1))
+    return np.arange(len(windows)) + windows.argmin(1)
 
 
-def _suffixes(same: int):
+def _lists(lengths: list[int], parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), pa.array(np.concatenate(parts), kind))
+
+
+def _suffixes(least: int):
+    """Kept suffixes of each text: their first words' hash, and the stretches that belong to them."""
+    same = least - _WINDOW + 1
+
     def run(batches):
         for batch in batches:
             ids = batch["doc_id"].cast(pa.int64())
-            for first, data, bounds in text_groups(batch["text"]):
+            for group, data, bounds in text_groups(batch["text"]):
                 hashes, at, _ = word_hashes(data, bounds)
                 starts = window_hashes(hashes, same)
-                docs, words, keys = [], [], []
+                docs, keys, firsts, counts = [], [], [], []
                 for i in range(len(bounds) - 1):
-                    if at[i + 1] - at[i] < same:
+                    if at[i + 1] - at[i] < least:
                         continue
-                    chosen = minimisers(hashes[at[i]:at[i + 1]])
-                    chosen = chosen[chosen <= at[i + 1] - at[i] - same]
-                    key = starts[at[i] + chosen]
-                    # The first and the last of equal suffixes have the neighbours in other rows.
-                    _, front = np.unique(key, return_index=True)
-                    _, back = np.unique(key[::-1], return_index=True)
-                    keep = np.union1d(front, len(key) - 1 - back)
-                    docs.append(np.full(len(keep), ids[first + i].as_py(), np.int64))
-                    words.append(chosen[keep])
-                    keys.append(key[keep])
-                if keys:
+                    chosen = minimisers(hashes[at[i]:at[i + 1]])[:at[i + 1] - at[i] - least + 1]
+                    chosen, first, n = np.unique(chosen, return_index=True, return_counts=True)
+                    docs.append(ids[group + i].as_py())
+                    keys.append(starts[at[i] + chosen].view(np.int64))
+                    firsts.append(first)
+                    counts.append(n)
+                if docs:
+                    sizes = [len(k) for k in keys]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(docs)),
-                         pa.array(np.concatenate(words))], ["start_words", "doc_id", "word"])
+                        [pa.array(docs, pa.int64()), _lists(sizes, keys, pa.int64()), _lists(sizes, firsts, pa.int32()),
+                         _lists(sizes, counts, pa.int32())], ["doc_id", "start_words", "first", "n"])
     return run
 
 
@@ -110,29 +122,18 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, points[starts], points[ends]
 
 
-def equal_stretches(one: np.ndarray, other: np.ndarray, shift: int, least: int) -> list[tuple[int, int]]:
-    """Stretches of ``one`` of at least ``least`` words that ``other`` has ``shift`` words earlier."""
-    low, high = max(0, shift), min(len(one), len(other) + shift)
-    equal = np.concatenate(([False], one[low:high] == other[low - shift:high - shift], [False]))
-    edges = np.flatnonzero(equal[1:] != equal[:-1]) + low
-    return [(a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) if b - a >= least]
-
-
-def _extend(least: int):
-    names = ["doc_id", "other_id", "start", "end", "n_words", "first"]
-
+def _stretches(least: int):
+    """Hash, first word and code points of every stretch of ``least`` words in the given ranges."""
     def run(batches):
         for batch in batches:
-            rows: list[tuple[int, ...]] = []
             for i in range(len(batch)):
-                doc, other = batch["doc_id"][i].as_py(), batch["other_id"][i].as_py()
-                one, begin, end = _words(batch["text"][i].as_py())
-                two, begin2, end2 = _words(batch["other_text"][i].as_py())
-                for shift in batch["shifts"][i].as_py():
-                    for a, b in equal_stretches(one, two, shift, least):
-                        c, d = a - shift, b - shift
-                        rows.append((doc, other, begin[a], end[b - 1], b - a, a))
-                        rows.append((other, doc, begin2[c], end2[d - 1], b - a, c))
-            columns = np.array(rows, np.int64).reshape(-1, 6).T
-            yield pa.RecordBatch.from_arrays([pa.array(c.copy()) for c in columns], names)
+                hashes, begin, end = _words(batch["text"][i].as_py())
+                ranges = batch["ranges"][i].values
+                first, n = (ranges.field(name).to_numpy() for name in ("first", "n"))
+                at = np.sort(np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
+                words = window_hashes(hashes, least)[at].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"][i:i + 1].cast(pa.int64()), _lists([len(at)], [words], pa.int64()),
+                     *(_lists([len(at)], [c], pa.int32()) for c in (at, begin[at], end[at + least - 1]))],
+                    ["doc_id", "words", "at", "start", "end"])
     return run

@@ -22,6 +22,17 @@ def brute_force(rows, least):
     return {i: c for i, c in covered.items()}
 
 
+def covered_words(docs, texts):
+    """Words of each row in the passages found."""
+    found = defaultdict(set)
+    for r in repeated_passages(docs).collect():
+        first = texts[r["doc_id"]][:r["start"]].count(" ")
+        assert len(texts[r["doc_id"]][r["start"]:r["end"]].split()) == r["n_words"] >= 50
+        assert r["other_id"] != r["doc_id"]
+        found[r["doc_id"]].update(range(first, first + r["n_words"]))
+    return found
+
+
 def test_passages_equal_brute_force(spark):
     rng = random.Random(8)
     # Invented texts into which passages of 30 to 90 words are planted.
@@ -34,12 +45,22 @@ def test_passages_equal_brute_force(spark):
             words += passage + prose(rng.randint(1, 40))
         rows.append((i, " ".join(words).replace("w1", "W1" if i % 2 else "w1")))
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS word")
-    texts, found = dict(rows), defaultdict(set)
-    for r in repeated_passages(docs).collect():
-        first = texts[r["doc_id"]][:r["start"]].count(" ")
-        assert len(texts[r["doc_id"]][r["start"]:r["end"]].split()) == r["n_words"] >= 50
-        found[r["doc_id"]].update(range(first, first + r["n_words"]))
-    assert found == brute_force(rows, 50)
+    assert covered_words(docs, dict(rows)) == brute_force(rows, 50)
+
+
+def test_every_place_of_a_passage_is_found(spark):
+    rng = random.Random(4)
+    # Invented texts: one holds a passage three times, others hold runs of one or two words.
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passage = prose(55)
+    rows = [(1, prose(9) + passage), (2, passage + prose(30) + passage + prose(5) + passage + prose(9)),
+            (3, prose(20) + ["ha"] * 70 + prose(3)), (4, ["ha"] * 52), (5, prose(4) + ["ha"] * 300),
+            (6, ["tick", "tock"] * 40), (7, prose(8) + ["tock", "tick"] * 33), (8, passage[:49] + prose(2) + passage[:49])]
+    rows = [(i, " ".join(words)) for i, words in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    wanted = brute_force(rows, 50)
+    assert set(wanted) == set(range(1, 8))
+    assert covered_words(docs, dict(rows)) == wanted
 
 
 def test_limits(spark):
