@@ -63,6 +63,20 @@ def test_every_place_of_a_passage_is_found(spark):
     assert covered_words(docs, dict(rows)) == wanted
 
 
+def test_a_variant_between_two_copies_hides_nothing(spark):
+    rng = random.Random(5)
+    # Invented texts: of three rows, the second has the passage with its last word changed.
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 60, 3):
+        passage = prose(50)
+        rows += [(i, prose(9) + passage + prose(9)), (i + 1, prose(5) + passage[:49] + prose(9)), (i + 2, passage)]
+    rows = [(i, " ".join(words)) for i, words in rows]
+    found = covered_words(spark.createDataFrame(rows, "doc_id long, text string"), dict(rows))
+    assert found == brute_force(rows, 50)
+    assert set(found) == {i for i, _ in rows if i % 3 != 1}
+
+
 def test_limits(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(docs).count() == 0
