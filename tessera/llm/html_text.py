@@ -3,7 +3,8 @@
 A page is read as a sequence of words and tags.  Words score above zero and tags
 below, by how often pages with a marked article have them inside and outside of it.
 One scan finds the stretch with the highest sum: much text, little markup.  Elements
-that never belong to an article, such as menus and forms, are left out anywhere.
+that rarely belong to an article, such as menus and forms, are left out, unless they
+turn out to wrap the page's article or most of its words.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ _AROUND = re.compile(
     r"replies|respond|disqus|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|footer|share|sharing|social|"
     r"related|recommended|newsletter|subscribe|subscription|signup|login|popup|modal|overlay|widget|pagination|"
     r"pager|toolbar|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# Readers' comments can be most of a page; a wrapper may only say that it has some.
+_REPLIES = re.compile(r"(?<!\bhas)(?<!\bwith)(?<!\bno)(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
            "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -43,16 +46,29 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code
 _ARTICLE = {"article", "main"}
 
 
-def page_tokens(page: str):
-    """Read a page as (tag name or None, text, inside an article, left out)."""
-    open_tags: list[tuple[str, bool, bool]] = []
-    article, left_out, at = False, False, 0
+def page_tokens(page: str, kept: frozenset[int] = frozenset(), parts: list[tuple[str, int, int]] | None = None):
+    """Read a page as (tag name or None, text, inside an article, left out).
+
+    Elements that start at a position in ``kept`` are not left out, whatever they are in.
+    ``parts`` gets the elements that could be kept: ``article``, ``main`` or ``wrapper``,
+    the number of words and the start, which is -1 for articles that are not left out.
+    """
+    open_tags: list[tuple[str, bool, bool, str, int, int]] = []
+    article, left_out, at, words = False, False, 0, 0
+
+    def close(depth: int) -> None:
+        if parts is not None:
+            parts.extend((part, words - before, start) for *_, part, before, start in open_tags[depth:] if part)
+        del open_tags[depth:]
+
     while match := _TOKEN.match(page, at):
         at = match.end()
         name = match[2]
         if name is None:
             if not match[0].startswith(("<!", "<?")):
-                yield None, html.unescape(match[0]), article, left_out
+                text = html.unescape(match[0])
+                words += len(text.split()) if parts is not None else 0
+                yield None, text, article, left_out
             continue
         name = name.lower()
         outer = article, left_out
@@ -60,8 +76,8 @@ def page_tokens(page: str):
             yield name, "", article, left_out
             for depth in range(len(open_tags) - 1, -1, -1):
                 if open_tags[depth][0] == name:
-                    _, article, left_out = open_tags[depth]
-                    del open_tags[depth:]
+                    _, article, left_out, *_ = open_tags[depth]
+                    close(depth)
                     break
         elif name in _RAW:
             yield name, "", article, left_out
@@ -71,11 +87,30 @@ def page_tokens(page: str):
             yield name, "", article, left_out
         else:
             marks = " ".join("".join(m) for m in _MARKS.findall(match[3]))
-            left_out = left_out or name in _LEFT_OUT or name == "header" and not article or bool(
-                name not in _ARTICLE and name != "body" and (_AROUND.search(marks) or _HIDDEN.search(match[3])))
+            marked = name not in _ARTICLE and name != "body" and bool(_AROUND.search(marks) or _HIDDEN.search(match[3]))
+            part, start = "", match.start()
+            if name in _ARTICLE and not _REPLIES.search(marks):
+                part, start = name, start if left_out else -1
+            elif name == "form" or marked and name not in _LEFT_OUT and not _REPLIES.search(marks):
+                part = "wrapper"
+            left_out = match.start() not in kept and (
+                left_out or name in _LEFT_OUT or name == "header" and not article or marked)
             article = article or name in _ARTICLE
-            open_tags.append((name, *outer))
+            open_tags.append((name, *outer, part, words, start))
             yield name, "", article, left_out
+    close(0)
+    if parts is not None:
+        parts.append(("page", words, -1))
+
+
+def _wrongly_left_out(parts: list[tuple[str, int, int]]) -> frozenset[int]:
+    """Where the longest article and the wrappers with most of the page's words start."""
+    page = parts[-1][1]
+    kept = {start for part, words, start in parts if part == "wrapper" and 2 * words > page}
+    for name in _ARTICLE:
+        _, start = max(((words, start) for part, words, start in parts if part == name), default=(0, -1))
+        kept.add(start)
+    return frozenset(kept - {-1})
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
@@ -85,7 +120,11 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     """
     blocks: list[list[str]] = [[]]
     scores, cost = [0.0], 0.0
-    for name, text, _, left_out in page_tokens(page or ""):
+    parts: list[tuple[str, int, int]] = []
+    tokens = list(page_tokens(page or "", parts=parts))
+    if kept := _wrongly_left_out(parts):
+        tokens = page_tokens(page, kept)
+    for name, text, _, left_out in tokens:
         if name is not None:
             cost += 0 if left_out else weights.get(name, weights["?"])
             if name not in _INLINE and blocks[-1]:

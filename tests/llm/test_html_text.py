@@ -25,6 +25,22 @@ def test_article_is_found_with_and_without_marks(spark):
     assert found == {1: TEXT, 2: TEXT, 3: "", 4: "", 5: "plain < text", 6: "One", 7: "open tags", 8: "", 9: ""}
 
 
+def test_wrappers_do_not_hide_the_text(spark):
+    wrappers = ["<form action='/' id=aspnetForm>{}</form>", "<div class='has-sidebar'>{}</div>",
+                "<div id='search-page'>{}</div>", "<form><div class='with-sidebar has-comments'>{}</div></form>"]
+    pages = [wrapper.format(page(body).split("<body>")[1].split("</body>")[0])
+             for wrapper in wrappers for body in (f"<article>{BODY}</article>", f"<div class='post'>{BODY}</div>")]
+    # Here the wrapper has few of the words, or comments have most of them.
+    replies = "<section class='post-comments'>" + "<article class='comment'><p>So do I, as I said</p></article>" * 30 + "</section>"
+    pages += [f"<div class='has-sidebar'><article>{BODY}</article></div>{replies}", f"<div>{BODY}</div>{replies}"]
+    teaser = "<aside class='related'><article><p>Another title</p></article></aside>"
+    pages += [f"<main><div class='has-sidebar'><article>{BODY}</article></div></main>{teaser}"]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    weights = fit_weights(spark.createDataFrame([(1, page(f"<article>{BODY}</article>"))], "page_id long, html string"))
+    found = {r["page_id"]: r["text"] for r in extract_text(rows, weights).collect()}
+    assert found == dict.fromkeys(range(len(pages)), TEXT)
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, html string")
     assert extract_text(pages, fit_weights(pages)).count() == 0
