@@ -1,7 +1,8 @@
 """Personal data in texts: fixed patterns, then identifiers found by their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers have patterns of
-their own.  These finds are seeds.  The word before an identifier is its context; a
+their own.  These finds are seeds.  The word before an identifier is its context, or
+that of the identifiers before it if it follows them directly; a
 context that mostly introduces known personal data is trusted, and what it introduces
 elsewhere is personal data too.  Trust passes between contexts and identifiers for
 a few rounds over the whole corpus.
@@ -28,8 +29,8 @@ _PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
-#: A word with a digit in it.
-_IDENTIFIER = r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9]*+[0-9][^ \t\n\x0B\f\r]*+"
+#: A word with a digit, ``@`` or ``_`` in it, so that every find of the patterns begins or lies in one.
+_IDENTIFIER = r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9@_]*+[0-9@_][^ \t\n\x0B\f\r]*+"
 
 #: Rounds in which trust passes between contexts and identifiers.
 ROUNDS = 3
@@ -107,11 +108,15 @@ def _as_kind(kind: str):
 
 
 def _matches(pattern: str, wanted: Column, context: bool = False) -> Column:
-    """Matches of a pattern as (start, end, value), with the word before each if asked."""
+    """Matches of a pattern as (start, end, value).
+
+    If asked, with ``context``, the word before, which a match that ``follows`` another
+    directly takes from that one.
+    """
     text = F.col("text")
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    kind = "array<struct<start:int,end:int,value:string" + (",context:string>>" if context else ">>")
+    kind = "array<struct<start:int,end:int,value:string" + (",context:string,follows:boolean>>" if context else ">>")
     empty = F.array().cast(kind)
 
     def step(done: Column, pair: Column) -> Column:
@@ -120,12 +125,15 @@ def _matches(pattern: str, wanted: Column, context: bool = False) -> Column:
         fields = [start.alias("start"), end.alias("end"), pair["value"].alias("value")]
         if context:
             words = F.rtrim(F.translate(F.substring(pair["gap"], -64, 64), "\t\n\v\f\r", "     "))
-            fields.append(F.lower(F.substring_index(words, " ", -1)).alias("context"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(*fields))).alias("out"))
+            follows = (words == "") & (F.length(pair["gap"]) <= 64)
+            word = F.when(follows, done["context"]).otherwise(F.lower(F.substring_index(words, " ", -1)))
+            fields += [word.alias("context"), follows.alias("follows")]
+        last = [word.alias("context")] if context else []
+        return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(*fields))).alias("out"), *last)
 
     pairs = F.zip_with(gaps, values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), empty.alias("out"))
+    start = F.struct(F.lit(0).alias("at"), empty.alias("out"), *([F.lit("").alias("context")] if context else []))
     return F.when(wanted & F.regexp_like(text, F.lit(pattern)),
                   F.aggregate(pairs, start, step, lambda done: done["out"])).otherwise(empty)
 
@@ -152,8 +160,11 @@ def _base_spans(kind: str) -> Column:
 def _by_context(rows: DataFrame, trusted: float, support: int) -> DataFrame:
     """Spans that trusted contexts add: ``doc_id``, ``text_hash`` and ``added``."""
     seed = F.exists("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
+    # The further words of a number with spaces are not identifiers of their own.
+    inside = F.exists("base", lambda b: (b["start"] < F.col("m.start")) & (b["end"] > F.col("m.start")))
     mentions = materialized(rows.where("size(mentions) > 0")
                             .select("doc_id", "text_hash", "base", F.explode("mentions").alias("m"))
+                            .where(~(F.col("m.follows") & inside))
                             .select("doc_id", "text_hash", "m.*", seed.alias("seed")).where("context <> ''"))
     edges = materialized(mentions.groupBy("context", "value").agg(
         F.count("*").alias("n"), F.max(F.col("seed").cast("double")).alias("seed")))

@@ -59,6 +59,20 @@ def test_a_trusted_context_finds_unseen_identifiers(spark):
     assert found[101] == []
 
 
+def test_identifiers_without_digits_and_in_a_row(spark):
+    # Made-up members and addresses, none with a digit.
+    names = [a + b for a in "abcdef" for b in "uvwxyz"]
+    rows = [(i, f"contact {name}@mail.example.com about it") for i, name in enumerate(names)]
+    rows += [(100, "please contact anna_b today"), (101, "contact zz@mail.example.com agent-77x\n@anna now"),
+             (102, "contact +44 20 7946 0958 now"), (103, "snake_case and page 12")]
+    found = {r["doc_id"]: [tuple(s) for s in r["spans"]]
+             for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[100] == [("context", 15, 21)]
+    assert found[101] == [("email", 8, 27), ("context", 28, 37), ("context", 38, 43)]
+    assert found[102] == [("phone", 8, 24)]
+    assert found[103] == []
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "mail a@b.example or +1 (415) 555-0100.", "x"), (2, None, None), (2, "plain", "y"),
             (None, "ip 10.1.2.3", "z"), (3, "+1 415 555 0100 end", "w")]
