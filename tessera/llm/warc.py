@@ -3,11 +3,12 @@
     use_warc(spark)
     spark.read.format("warc").load(folder).where("record_type = 'response'")
 
-A read plans one partition for each file.  It parses a record's headers first;
-records that the pushed filters on header columns rule out, and payloads that are
-not asked for (option ``payload`` = ``false``), are never decompressed.  Each record
-is a gzip member whose extra field holds its size, so that the next one is found
-without inflating it; archives by other writers are read as well, only slower.
+A read plans one partition for each file.  It parses a record's headers first.  The
+payloads of records that the pushed filters on header columns rule out, and all payloads
+if none are asked for (option ``payload`` = ``false``), are not decompressed beyond what
+is read with the headers.  Each record is a gzip member whose extra field holds its size,
+so that the next one is found without inflating it, and a header holds its payload's;
+archives by other writers are read as well, only slower.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ _COLUMNS = [c.split()[0] for c in SCHEMA.split(", ")]
 LEAST_SHARED_BYTES = 100
 
 _SIZE_FIELD = b"SZ"  # gzip extra field: size of the whole member
+_PAYLOAD_SIZE = "WARC-Payload-Bytes"  # header of our own, which other readers ignore
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
 
@@ -102,8 +104,8 @@ class WarcReader(DataSourceReader):
                 row = _header_columns(headers)
                 if any(row[c] not in values for c, values in self.wanted.items()):
                     continue
-                block = body(self.payload or row["payload_bytes"] is None)
-                row |= _http_columns(block, row["record_type"], self.payload)
+                if self.payload or row["payload_bytes"] is None:
+                    row |= _http_columns(body(True), row["record_type"], self.payload)
                 rows.append(row)
                 held += len(row["payload"] or b"")
                 if held > _BATCH_BYTES or len(rows) == 10_000:
@@ -205,7 +207,7 @@ def format_record(row: dict) -> bytes:
     headers = [
         "WARC/1.1", f"WARC-Type: {row['record_type']}", f"WARC-Record-ID: <{row['record_id']}>",
         f"WARC-Date: {datetime.datetime.now(datetime.UTC):%Y-%m-%dT%H:%M:%SZ}",
-        f"WARC-Payload-Digest: sha256:{row['payload_digest']}"]
+        f"WARC-Payload-Digest: sha256:{row['payload_digest']}", f"{_PAYLOAD_SIZE}: {row['payload_bytes']}"]
     if row["target_uri"]:
         headers.append("WARC-Target-URI: " + " ".join(row["target_uri"].split()))
     if row["refers_to"]:
@@ -215,10 +217,12 @@ def format_record(row: dict) -> bytes:
 
 
 def _header_columns(headers: dict[str, str]) -> dict:
+    size = headers.get(_PAYLOAD_SIZE, "")
     return {"record_id": headers.get("WARC-Record-ID", "").strip("<>"), "record_type": headers.get("WARC-Type"),
             "target_uri": headers.get("WARC-Target-URI"),
             "payload_digest": headers.get("WARC-Payload-Digest", "").removeprefix("sha256:") or None,
-            "refers_to": headers.get("WARC-Refers-To", "").strip("<>") or None, "payload_bytes": None}
+            "refers_to": headers.get("WARC-Refers-To", "").strip("<>") or None,
+            "payload_bytes": int(size) if size.isdecimal() else None, "payload": None}
 
 
 def _http_columns(block: bytes, record_type: str | None, payload: bool) -> dict:

@@ -5,6 +5,7 @@ import io
 
 import pyarrow as pa
 
+from tessera.llm import warc
 from tessera.llm.warc import archive_pages, format_record, gzip_member, payload_digest, read_records
 
 
@@ -37,6 +38,26 @@ def test_archives_of_other_writers_are_read():
     assert len(blocks) == 3 and blocks[0] == blocks[2] and blocks[0].endswith(row["payload"])
 
 
+def test_payloads_not_asked_for_are_not_inflated(tmp_path, monkeypatch):
+    rows = [{"record_id": str(i), "record_type": kind, "target_uri": "u", "payload_digest": "d", "refers_to": None,
+             "payload": b"text" * 9000, "payload_bytes": 36000} for i, kind in enumerate(("response", "revisit"))]
+    file = tmp_path / "a.warc.gz"
+    file.write_bytes(b"".join(gzip_member(format_record(row)) for row in rows))
+    inflated = []
+
+    def watched(file):
+        for headers, body in read_records(file):
+            yield headers, lambda whole, body=body: inflated.append(whole) or body(whole)
+
+    monkeypatch.setattr(warc, "read_records", watched)
+    for payload, bodies in ((False, []), (True, [True, True])):
+        reader = warc.WarcReader(str(tmp_path), payload, ["record_id", "payload_bytes", "payload"])
+        found = [r for part in reader.partitions() for batch in reader.read(part) for r in batch.to_pylist()]
+        assert [(r["record_id"], r["payload_bytes"]) for r in found] == [("0", 36000), ("1", 36000)]
+        assert [r["payload"] for r in found] == [rows[0]["payload"] if payload else None, None]
+        assert inflated == bodies
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert archive_pages(pages, str(tmp_path)).count() == 0
