@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    exact_dedup, html_text, near_dup, packing, personal_data, piece_encoding, quality_rules, repeats, toxicity, warc,
+    byte_bpe, exact_dedup, html_text, near_dup, packing, personal_data, phrases, piece_encoding, quality_rules, repeats,
+    source_audit, toxicity, warc,
 )
 
 
@@ -104,3 +105,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that several documents have."""
     return repeats.repeated_passages(_read(spark, folder, "documents"))
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(_read(spark, folder, "documents"), ranks), ranks)
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of two to four words in each language."""
+    return phrases.mine_phrases(_read(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from other sources', and its most telling terms."""
+    return source_audit.audit_sources(_read(spark, folder, "documents"))

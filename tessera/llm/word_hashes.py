@@ -52,8 +52,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def text_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a string column into groups of about ``GROUP_BYTES``.
+def text_groups(column: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a string column into groups of at most ``size`` bytes or one text.
 
     Yields the position of the group's first text, the group's bytes and each
     text's start among them (with the end as last element).  Nulls are empty.
@@ -67,7 +67,7 @@ def text_groups(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = max(first + 1, int(np.searchsorted(at, at[first] + GROUP_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         yield first, data[at[first]:at[last]], at[first:last + 1] - at[first]
         first = last
 

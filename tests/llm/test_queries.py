@@ -14,3 +14,11 @@ def test_personal_data_counts_and_digest(spark, tmp_path):
     assert one.spans == spans and one.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
     assert (one.n_email, one.n_ip, one.n_card, one.n_phone) == (2, 1, 0, 1)
     assert (two.n_email, two.spans, two.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
+
+
+def test_byte_encoding_digests(spark, tmp_path):
+    text = "It's 12 o'clock,  çok geç\n"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    one, two = queries.byte_encoded_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert one.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest() and one.n_tokens > 5
+    assert (two.n_tokens, two.ids_sha256, two.decoded_sha256) == (0, *[hashlib.sha256(b"").hexdigest()] * 2)
