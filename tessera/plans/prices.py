@@ -41,7 +41,8 @@ from tessera.operators.quality import (
     duplicate_keys, failing_rules, null_required, orphans, price_rules, require_none,
 )
 from tessera.sources.feeds import LandedFeeds, nan_to_null
-from tessera.sources.warehouse import Warehouse, path_exists
+from tessera.sources.replacement import path_exists
+from tessera.sources.warehouse import Warehouse, month_of
 
 # Provider field names in the series column, and the price-table column each fills.
 PRICE_FIELDS = {"Open": "open", "High": "high", "Low": "low", "Close": "close",
@@ -223,7 +224,7 @@ class PriceLoader:
     Each ``apply`` call takes any set of batches (one run, a day's runs, or the
     whole history): it computes their batch rows against the stored state, checks
     what it is about to write, quarantines rejected rows, upserts accepted rows by
-    landing order (rewriting only the year partitions the batches touch), and
+    landing order (reading and rewriting only the months the batches touch), and
     appends the per-batch audit to ``app_logs``.  Applying the same batches again
     changes no price and quarantines nothing twice.
     """
@@ -234,18 +235,28 @@ class PriceLoader:
 
     def apply(self, ticks: DataFrame, caps: DataFrame) -> DataFrame:
         wh = self.warehouse
-        stored = wh.read("price", with_provenance=True) if wh.partition_values("price") else None
         staged = self._stage_rows(annotate_batches(
-            batch_price_rows(ticks, caps, self.companies), stored))
+            batch_price_rows(ticks, caps, self.companies), self.stored_days(ticks)))
         new = final_rows(staged)
         self.check(new)
         self.quarantine(staged.drop("status", "final"))
         audit = staged.groupBy("batch_id", "status").agg(F.count(F.lit(1)).alias("n"))
         wh.append("app_logs", audit_log_rows(audit))
         wh.upsert("price", new, keys=["company_id", "date"],
-                  order=[F.col("src_fetched_at"), F.col("src_batch_id")], reads_table=False)
+                  order=[F.col("src_fetched_at"), F.col("src_batch_id")])
         return wh.read("price")
 
+    def stored_days(self, ticks: DataFrame) -> DataFrame | None:
+        """Stored rows between the first and last day of ``ticks``, from the months that these touch."""
+        if not self.warehouse.partition_values("price"):
+            return None
+        spans = ticks.groupBy(month_of("trade_date").alias("month")).agg(
+            F.min("trade_date").alias("first"), F.max("trade_date").alias("last")).collect()
+        if not spans:
+            return None
+        stored = self.warehouse.read_partitions("price", [s["month"] for s in spans], with_provenance=True)
+        return stored.filter(F.col("date").between(min(s["first"] for s in spans), max(s["last"] for s in spans)))
+
     def check(self, rows: DataFrame) -> None:
         """Refuse rows that break a rule of the price table before anything is written."""
         require_none("price", {

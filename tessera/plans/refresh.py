@@ -29,8 +29,12 @@ from tessera.sources.warehouse import Warehouse
 
 
 def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
-    """The warehouse at ``root``, or a new one under the session's checkpoint folder."""
+    """The warehouse at ``root``, or a new one under the session's checkpoint folder.
+
+    A write that an earlier run left half done is finished first.
+    """
     wh = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+    wh.resume()
     wh.create_all()
     return wh
 
@@ -120,7 +124,7 @@ def write_ratios(wh: Warehouse) -> DataFrame:
         "duplicate_key": duplicate_keys(ratios, list(schemas.PERIOD_KEY)),
         "unknown_company": orphans(ratios, wh.read("company"), "company_id"),
     })
-    wh.overwrite("ratio", ratios, reads_table=False)
+    wh.overwrite("ratio", ratios, derived=True)
     return wh.read("ratio")
 
 
@@ -130,7 +134,7 @@ def write_multiples(wh: Warehouse) -> DataFrame:
         "duplicate_key": duplicate_keys(multiples, ["company_id", "date_of_price"]),
         "unknown_company": orphans(multiples, wh.read("company"), "company_id"),
     })
-    wh.overwrite("multiple", multiples, reads_table=False)
+    wh.overwrite("multiple", multiples, derived=True)
     return wh.read("multiple")
 
 
@@ -222,12 +226,17 @@ def price_load_audit(spark: SparkSession, landing: str,
 
 def normalize_company_records(spark: SparkSession, landing: str,
                               warehouse_root: str | None = None) -> DataFrame:
-    """Clean the stored company table in place, after adding the register's new companies."""
+    """Clean the stored company table in place, after adding the register's new companies.
+
+    Companies whose tickers turn out equal once cleaned all stay, and are named in ``app_logs``.
+    """
     wh = open_warehouse(spark, warehouse_root)
     companies = seed_companies(wh, LandedFeeds(spark, landing).listed_companies)
     cleaned = wh.stage("company", normalize_companies(companies))
-    require_none("company", {"duplicate_ticker": duplicate_keys(cleaned, ["ticker"])})
-    wh.overwrite("company", cleaned, reads_table=False)
+    wh.append("app_logs", duplicate_keys(cleaned, ["ticker"]).select(
+        F.localtimestamp().alias("ts"), F.lit("normalize_company_records").alias("action"),
+        F.lit("WARNING").alias("level"), F.concat(F.lit("several companies have the ticker "), "ticker").alias("message")))
+    wh.overwrite("company", cleaned)
     wh.discard_staging()
     return wh.read("company")
 
@@ -240,7 +249,8 @@ def cascade_delete(wh: Warehouse, company_ids: DataFrame, lots: DataFrame) -> Da
     """Delete companies and their rows in the four child tables unless lots reference them.
 
     ``company_ids`` has one column, ``company_id``.  Returns one status row
-    per requested id, computed and stored before anything is removed.
+    per requested id, computed and stored before anything is removed.  Partitions
+    without a row of a deleted company are not rewritten.
     """
     spark = wh.spark
     requested = company_ids.select("company_id").distinct()
@@ -248,7 +258,7 @@ def cascade_delete(wh: Warehouse, company_ids: DataFrame, lots: DataFrame) -> Da
     blocking = lots.groupBy("company_id").agg(F.count(F.lit(1)).alias("blocking_lots"))
     child_counts = None
     for t in CHILD_TABLES:
-        c = wh.read(t).groupBy("company_id").agg(F.count(F.lit(1)).alias(f"_n_{t}"))
+        c = wh.read(t).join(requested, "company_id", "left_semi").groupBy("company_id").agg(F.count(F.lit(1)).alias(f"_n_{t}"))
         child_counts = c if child_counts is None else child_counts.join(c, "company_id", "full")
     status = (requested.join(known, "company_id", "left").join(blocking, "company_id", "left")
               .join(child_counts, "company_id", "left"))
@@ -265,7 +275,7 @@ def cascade_delete(wh: Warehouse, company_ids: DataFrame, lots: DataFrame) -> Da
     status = spark.read.parquet(path)
     deleted = status.filter(F.col("status") == "deleted").select("company_id")
     for t in CHILD_TABLES + ("company",):
-        wh.overwrite(t, wh.read(t, with_provenance=True).join(deleted, "company_id", "left_anti"))
+        wh.delete(t, deleted)
     wh.discard_staging()
     return status
 

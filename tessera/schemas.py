@@ -122,14 +122,14 @@ APP_LOGS = _struct(
     ("message", StringType()))
 
 # Table name -> (schema, partition columns).  A partition column missing from
-# the schema is derived on write (the calendar year of the table's date) and
+# the schema is derived on write (the calendar month of the table's date) and
 # dropped on read.
 WAREHOUSE: dict[str, tuple[StructType, tuple[str, ...]]] = {
     "company": (COMPANY, ()),
-    "price": (PRICE, ("year",)),
+    "price": (PRICE, ("month",)),
     "financial": (FINANCIAL, ("period_year",)),
     "ratio": (RATIO, ()),
-    "multiple": (MULTIPLE, ("year",)),
+    "multiple": (MULTIPLE, ("month",)),
     "portfolio": (PORTFOLIO, ()),
     "app_logs": (APP_LOGS, ()),
 }

@@ -1,17 +1,18 @@
 """The parquet warehouse: seven fixed-schema tables under one root folder.
 
-Tables are plain parquet datasets, partitioned by year where they are large
-(``price``, ``multiple``) or period year (``financial``).  Parquet cannot
-enforce keys or run ``UPDATE``/``MERGE``, so:
+Tables are plain parquet datasets, partitioned by month where they are daily
+(``price``, ``multiple``) or by period year (``financial``), with files that
+each hold a range of companies and days.  Parquet cannot enforce keys or run
+``UPDATE``/``MERGE``, so:
 
 - keys and foreign keys are checked as queries before a write
   (``tessera.operators.quality``);
-- an upsert computes the next state of only the partitions the incoming rows
-  touch, writes it to a staging folder, then replaces exactly those partitions
-  with a dynamic partition overwrite.  That is single-writer and atomic per
-  partition, not across partitions; re-running a stopped upsert converges to
-  the same state because the next state is a pure function of the stored rows
-  and the incoming rows.
+- an upsert or a delete computes the next state of only the partitions it
+  touches, stores it aside and then replaces exactly those partitions
+  (``tessera.sources.replacement``).  There is one writer at a time.  After a
+  stop, ``resume`` finishes the replacement that was under way, so no stored row
+  is lost; re-running the stopped job then ends in the same state as an
+  undisturbed run.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tessera import schemas
+from tessera.sources.replacement import (
+    Replacements, child_names, file_system, path_exists, write_ranged,
+)
 
-# Date column from which each table's derived ``year`` partition is taken.
-_YEAR_SOURCE = {"price": "date", "multiple": "date_of_price"}
+# Date column from which each table's derived ``month`` partition (yyyymm) is taken.
+_MONTH_SOURCE = {"price": "date", "multiple": "date_of_price"}
 
-# Order of rows inside each written file (after the partition columns): files
-# of a year hold each company's days together, so row-group statistics let
-# per-company or date-range reads skip most of a file.
+# Range of rows in each written file, within the partition.
 _FILE_ORDER = {"price": ("company_id", "date"), "multiple": ("company_id", "date_of_price"),
                "financial": ("company_id", "period_month"), "ratio": ("company_id", "period_year")}
 
@@ -39,27 +41,14 @@ PRICE_PROVENANCE = (StructField("src_fetched_at", schemas.TimestampNTZType()),
                     StructField("src_batch_id", schemas.LongType()))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
+def month_of(day: str | Column) -> Column:
+    """The calendar month of a date as one number, such as 202501."""
+    return F.year(day) * 100 + F.month(day)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
-def _child_names(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+    fs, hadoop_path = file_system(spark, path)
+    fs.delete(hadoop_path, True)
 
 
 class Warehouse:
@@ -69,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._staged: list[str] = []
+        self.replacements = Replacements(spark, self.root)
 
     # ------------------------------------------------------------ staging
     def staging_path(self, label: str) -> str:
@@ -80,9 +70,10 @@ class Warehouse:
     def discard_staging(self) -> None:
         """Remove the staging folders this object made, once their rows are written.
 
-        Only folders created through ``staging_path`` in this run are removed;
-        call it when no returned DataFrame reads from them any more.
+        Only folders created by this object in this run are removed; call it when
+        no returned DataFrame reads from them any more.
         """
+        self._staged += self.replacements.made()
         while self._staged:
             _remove(self.spark, self._staged.pop())
 
@@ -117,8 +108,12 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def partition_values(self, name: str) -> set[str]:
-        """Names of the table's top-level partition folders, e.g. ``{'year=2024'}``."""
-        return {n for n in _child_names(self.spark, self.path(name)) if "=" in n}
+        """Names of the table's top-level partition folders, e.g. ``{'month=202401'}``."""
+        return {n for n in child_names(self.spark, self.path(name)) if "=" in n}
+
+    def resume(self) -> list[str]:
+        """Finish a write that a stopped run left half done; for writers, before they read."""
+        return self.replacements.resume()
 
     def create_all(self) -> list[str]:
         return [name for name in schemas.WAREHOUSE if self.create(name)]
@@ -133,27 +128,24 @@ class Warehouse:
             cols = [f.name for f in schemas.PRICE.fields]
         return df.select(*cols)
 
-    def read_partitions(self, name: str, column: str, values: list,
-                        with_provenance: bool = False) -> DataFrame:
-        """Rows of the partitions whose ``column`` is in ``values`` (only those folders are read)."""
+    def read_partitions(self, name: str, values: list, with_provenance: bool = False) -> DataFrame:
+        """Rows of the partitions in ``values`` (only those folders are read)."""
         df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
         cols = [f.name for f in self.schema(name).fields]
         if name == "price" and not with_provenance:
             cols = [f.name for f in schemas.PRICE.fields]
-        return df.filter(F.col(column).isin(*values)).select(*cols)
+        return df.filter(F.col(self.partitions(name)[0]).isin(*values)).select(*cols)
 
     def read_range(self, name: str, col: str, lo, hi) -> DataFrame:
         """Rows with ``lo <= col <= hi`` (both inclusive).
 
-        For a date column that feeds the year partition, the matching year
-        range is filtered too, so only those partition folders are listed
-        and read.
+        For a date column that feeds the month partition, the matching months
+        are filtered too, so only those partition folders are listed and read.
         """
         df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
         cond = F.col(col).between(F.lit(lo), F.lit(hi))
-        if "year" in self.partitions(name) and _YEAR_SOURCE.get(name) == col:
-            cond = cond & F.col("year").between(F.year(F.lit(lo).cast("date")),
-                                                F.year(F.lit(hi).cast("date")))
+        if _MONTH_SOURCE.get(name) == col:
+            cond = cond & F.col("month").between(*(month_of(F.lit(day).cast("date")) for day in (lo, hi)))
         cols = [f.name for f in self.schema(name).fields]
         if name == "price":
             cols = [f.name for f in schemas.PRICE.fields]
@@ -163,7 +155,7 @@ class Warehouse:
     def _with_partitions(self, name: str, df: DataFrame) -> DataFrame:
         for p in self.partitions(name):
             if p not in df.columns:
-                df = df.withColumn(p, F.year(_YEAR_SOURCE[name]))
+                df = df.withColumn(p, month_of(_MONTH_SOURCE[name]))
         return df
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
@@ -174,32 +166,24 @@ class Warehouse:
                         .cast(f.dataType).alias(f.name))
         return self._with_partitions(name, df.select(*cols))
 
-    def _write(self, name: str, df: DataFrame, mode: str, path: str | None = None,
-               partition_overwrite: str = "dynamic") -> None:
-        parts = self.partitions(name)
-        order = [c for c in _FILE_ORDER.get(name, ()) if c in df.columns]
-        if order:
-            # Partition columns lead, which is also the order the writer needs,
-            # so this is the only sort of the write.
-            df = df.sortWithinPartitions(*parts, *order)
-        writer = df.write.mode(mode).option("partitionOverwriteMode", partition_overwrite)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path or self.path(name))
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        write_ranged(rows, self.path(name), list(self.partitions(name)), list(_FILE_ORDER.get(name, ())), mode)
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._write(name, self._conform(name, df), mode="append")
+        self._write(name, self._conform(name, df), "append")
 
-    def overwrite(self, name: str, df: DataFrame, reads_table: bool = True) -> None:
-        """Replace the whole table.
+    def overwrite(self, name: str, df: DataFrame, derived: bool = False) -> None:
+        """Replace the whole table; ``df`` may be computed from it.
 
-        When ``df`` reads the table itself (``reads_table``), its rows are
-        staged first, since a path cannot be overwritten while it is read.
+        Rows ``derived`` from other stored tables alone are written without a copy
+        aside, as running the job again brings them back.
         """
-        rows = self._conform(name, df)
-        if reads_table:
-            rows = self._stage(name, rows)
-        self._write(name, rows, mode="overwrite", partition_overwrite="static")
+        rows, parts, order = self._conform(name, df), list(self.partitions(name)), list(_FILE_ORDER.get(name, ()))
+        if derived:
+            write_ranged(rows, self.path(name), parts, order, "overwrite", "static")
+            return
+        stored = [(int(v.split("=")[1]),) for v in self.partition_values(name)] if parts else []
+        self.replacements.replace(name, rows, parts, stored, order)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` (conformed to the table) to a staging folder and read it back.
@@ -207,72 +191,63 @@ class Warehouse:
         Validation then runs on stored rows, and the final write does not
         recompute the plan.
         """
-        return self._stage(name, self._conform(name, df))
-
-    def _stage(self, name: str, df: DataFrame) -> DataFrame:
         staging = self.staging_path(name)
-        self._write(name, df, mode="errorifexists", path=staging)
-        return self.spark.read.schema(self._stored_schema(name)).parquet(staging).select(*df.columns)
-
-    def replace_years(self, name: str, df: DataFrame, years: list[int]) -> None:
-        """Replace the partitions of ``years`` with the rows of ``df``, which lie in these years."""
-        rows = self.stage(name, df)
-        self._write(name, rows, mode="overwrite")
-        # The overwrite leaves a partition alone that gets no row: empty it here.
-        filled = {r.year for r in rows.select("year").distinct().collect()}
-        columns = StructType([f for f in self._stored_schema(name).fields if f.name != "year"])
-        for year in set(years) - filled:
-            if f"year={year}" in self.partition_values(name):
-                self._no_rows(columns).write.mode("overwrite").parquet(f"{self.path(name)}/year={year}")
-
-    def upsert(self, name: str, incoming: DataFrame, keys: list[str],
-               order: list[Column] | None = None, reads_table: bool = True) -> int:
-        """Merge ``incoming`` into the table, rewriting only the partitions it touches.
+        self._conform(name, df).write.parquet(staging)
+        return self.spark.read.schema(self._stored_schema(name)).parquet(staging)
+
+    def replace_partitions(self, name: str, df: DataFrame, values: list) -> None:
+        """Replace the partitions in ``values`` with the rows of ``df``, which lie in these.
+
+        A partition without rows ends up empty.
+        """
+        self.replacements.replace(name, self._conform(name, df), self.partitions(name),
+                                  [(v,) for v in values], _FILE_ORDER.get(name, ()))
+
+    def upsert(self, name: str, incoming: DataFrame, keys: list[str], order: list[Column] | None = None) -> int:
+        """Merge ``incoming`` into a partitioned table, rewriting only the partitions it touches.
 
         Per key, the incoming row replaces the stored one.  With ``order``
         (expressions over both sides), the row that sorts last wins instead and
         incoming wins ties, so applying an older batch after a newer one keeps
-        the newer values.  ``incoming`` holds at most one row per key; pass
-        ``reads_table=False`` when it is not computed from this table, which
-        lets a first load skip staging.
-        Returns the number of partitions rewritten (-1 when the table was empty).
+        the newer values.  ``incoming`` holds at most one row per key.
+        Returns the number of partitions written.
         """
         self.create(name)
-        parts = list(self.partitions(name))
-        if parts and not self.partition_values(name):
-            # Nothing stored yet: the incoming rows are the table.  They are
-            # staged first only when they are computed from the table itself.
-            rows = self.stage(name, incoming) if reads_table else self._conform(name, incoming)
-            self._write(name, rows, mode="overwrite")
-            return -1
+        part, = self.partitions(name)
         staged = self.stage(name, incoming)
-        if parts:
-            touched = [tuple(r) for r in staged.select(*parts).distinct().collect()]
-            if not touched:
-                return 0
-            present = self.partition_values(name)
-            overlapping = [t for t in touched if f"{parts[0]}={t[0]}" in present]
-            if not overlapping:
-                self._write(name, staged, mode="overwrite")
-                return len(touched)
-            stored = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-            cond = F.lit(False)
-            for values in overlapping:
-                match = F.lit(True)
-                for p, v in zip(parts, values):
-                    match = match & (F.col(p) == F.lit(v))
-                cond = cond | match
-            stored = stored.filter(cond).select(*staged.columns)
-        else:
-            touched = [()]
-            stored = self.read(name, with_provenance=True).select(*staged.columns)
+        touched = [r[0] for r in staged.select(part).distinct().collect()]
+        present = self.partition_values(name)
+        overlapping = [v for v in touched if f"{part}={v}" in present]
+        if not overlapping:
+            # Nothing stored can be lost, so the rows go in without a copy aside.
+            self._write(name, staged, "append")
+            return len(touched)
+        stored = self.read_partitions(name, overlapping, with_provenance=True)
         both = stored.withColumn("_incoming", F.lit(0)).unionByName(
-            staged.withColumn("_incoming", F.lit(1)))
+            staged.select(*stored.columns).withColumn("_incoming", F.lit(1)))
         rank_order = [o.desc() for o in (order or [])] + [F.col("_incoming").desc()]
         w = Window.partitionBy(*keys).orderBy(*rank_order)
-        merged = (both.withColumn("_rank", F.row_number().over(w))
-                  .filter("_rank = 1").drop("_rank", "_incoming"))
-        self._write(name, self._stage(name, merged), mode="overwrite")
+        merged = both.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
+        self.replace_partitions(name, merged, touched)
+        return len(touched)
+
+    def delete(self, name: str, keys: DataFrame) -> int:
+        """Delete the rows whose values in the columns of ``keys`` are there.
+
+        Only partitions that hold such a row are read in full and rewritten.
+        Returns the number of these (or 1 for a changed table without partitions).
+        """
+        stored = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        hit, parts = stored.join(keys, keys.columns, "left_semi"), self.partitions(name)
+        if not parts:
+            if hit.isEmpty():
+                return 0
+            self.overwrite(name, self.read(name).join(keys, keys.columns, "left_anti"))
+            return 1
+        touched = [r[0] for r in hit.select(*parts).distinct().collect()]
+        if touched:
+            kept = self.read_partitions(name, touched, with_provenance=True)
+            self.replace_partitions(name, kept.join(keys, keys.columns, "left_anti"), touched)
         return len(touched)
 
     def _stored_schema(self, name: str) -> StructType:

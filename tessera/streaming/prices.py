@@ -4,15 +4,16 @@ Price-tick and cap files are read as file streams with explicit schemas and
 unioned into one stream, so one checkpoint tracks the progress of both.  Each
 micro-batch (``apply_epoch``):
 
-1. lands its raw rows in a landing table partitioned by (year, month, epoch)
-   of the row's day, with a dynamic partition overwrite -- replaying an epoch
-   after a failure rewrites the same partitions instead of adding rows twice;
+1. lands its raw rows in a landing table partitioned by the month of the row's day
+   and by ``slot``, the epoch's number modulo ``SLOTS``.  The slot's partition is
+   rewritten with its earlier epochs' rows and the new ones, so a month never has
+   more than ``SLOTS`` of them however long the stream runs, a batch rewrites only a
+   part of a month, and replaying an epoch after a failure adds nothing twice;
 2. finds the calendar months its rows touch (trade day of price rows, parsed
    day of cap rows; cap rows with junk day text never match and touch none);
 3. recomputes the price state of those months from *all* landed rows of those
    months with the batch load's rules (``latest accepted batch row per key``),
-   and rewrites each touched year partition of the price table as its stored
-   rows outside the touched months plus the recomputed months.
+   and replaces those months of the price table.
 
 A key's state depends only on landed rows of its own day, so step 3 is exact:
 the final table does not depend on the order files arrive in, on whether a
@@ -32,20 +33,25 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera import schemas
 from tessera.functions.dates import strict_date
 from tessera.plans import prices as px
-from tessera.sources.warehouse import Warehouse
+from tessera.sources.replacement import path_exists
+from tessera.sources.warehouse import Warehouse, month_of
+
+#: Partitions of one month's landed rows.
+SLOTS = 8
 
 # One stream carries both feeds: a kind tag plus the columns of either feed.
 _PRICE_COLS = [f.name for f in schemas.PRICE_TICKS.fields]
 _CAP_COLS = [f.name for f in schemas.CAP_FEED.fields]
+_LANDING = "_landed_feeds"
 
 
 def _unified(ticks: DataFrame, caps: DataFrame) -> DataFrame:
     layout, shape = px.CAP_DAY_LAYOUT
     t = ticks.select(F.lit("price").alias("kind"), *_PRICE_COLS,
-                     F.year("trade_date").alias("year"), F.month("trade_date").alias("month"))
+                     month_of("trade_date").alias("month"))
     day = strict_date("hgdg_tarih", layout, shape)
     c = caps.select(F.lit("cap").alias("kind"), *[F.col(n).alias(f"cap_{n}") for n in _CAP_COLS],
-                    F.year(day).alias("year"), F.month(day).alias("month"))
+                    month_of(day).alias("month"))
     return t.unionByName(c, allowMissingColumns=True)
 
 
@@ -61,39 +67,35 @@ class PriceStream:
         self.spark = spark
         self.warehouse = warehouse
         self.companies = companies
-        self.landing = f"{warehouse.root}/_landed_feeds"
+        self.landing = f"{warehouse.root}/{_LANDING}"
 
     # ------------------------------------------------------------ per epoch
     def apply_epoch(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.filter(F.col("year").isNotNull()).withColumn("epoch", F.lit(int(epoch_id)))
-        months = sorted((r.year, r.month) for r in rows.select("year", "month").distinct().collect())
+        slot = epoch_id % SLOTS
+        rows = batch.filter(F.col("month").isNotNull()).withColumns(
+            {"epoch": F.lit(int(epoch_id)), "slot": F.lit(slot)})
+        months = sorted(r.month for r in rows.select("month").distinct().collect())
         if not months:
             return
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month", "epoch").parquet(self.landing))
+        if path_exists(self.spark, self.landing):
+            rows = rows.unionByName(self._landed(months).filter((F.col("slot") == slot) & (F.col("epoch") != epoch_id)))
+        self.warehouse.replacements.replace(_LANDING, rows, ["month", "slot"], [(m, slot) for m in months])
         self.recompute_months(months)
 
-    @staticmethod
-    def _in_months(year: F.Column, month: F.Column, months: list[tuple[int, int]]) -> F.Column:
-        return (year * 100 + month).isin(*[y * 100 + m for y, m in months])
+    def _landed(self, months: list[int]) -> DataFrame:
+        return self.spark.read.parquet(self.landing).filter(F.col("month").isin(*months))
 
-    def landed(self, months: list[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
+    def landed(self, months: list[int]) -> tuple[DataFrame, DataFrame]:
         """Landed price ticks and cap rows of ``months`` (partition-pruned reads)."""
-        all_rows = self.spark.read.parquet(self.landing).filter(
-            F.col("year").isin(*sorted({y for y, _ in months}))
-            & self._in_months(F.col("year"), F.col("month"), months))
-        ticks = all_rows.filter(F.col("kind") == "price").select(*_PRICE_COLS)
-        caps = all_rows.filter(F.col("kind") == "cap").select(
-            *[F.col(f"cap_{n}").alias(n) for n in _CAP_COLS])
+        rows = self._landed(months)
+        ticks = rows.filter(F.col("kind") == "price").select(*_PRICE_COLS)
+        caps = rows.filter(F.col("kind") == "cap").select(*[F.col(f"cap_{n}").alias(n) for n in _CAP_COLS])
         return ticks, caps
 
-    def recompute_months(self, months: list[tuple[int, int]]) -> None:
+    def recompute_months(self, months: list[int]) -> None:
         ticks, caps = self.landed(months)
         state = px.latest_accepted(px.batch_price_rows(ticks, caps, self.companies))
-        years = sorted({y for y, _ in months})
-        stored = self.warehouse.read_partitions("price", "year", years, with_provenance=True)
-        untouched = stored.filter(~self._in_months(F.year("date"), F.month("date"), months))
-        self.warehouse.replace_years("price", untouched.unionByName(state), years)
+        self.warehouse.replace_partitions("price", state, months)
         self.warehouse.discard_staging()
 
     # ------------------------------------------------------------ the query

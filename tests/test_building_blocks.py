@@ -136,7 +136,7 @@ def test_format_thousands_rounds_half_up(spark):
         ["1,234,567", "-1,234,568", "1,000"]
 
 
-def test_range_scan_is_inclusive_and_prunes_year_partitions(spark, tmp_path, capsys):
+def test_range_scan_is_inclusive_and_prunes_month_partitions(spark, tmp_path, capsys):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.upsert("price", _price_rows(spark, [
         (1, D(2023, 12, 31), 1.0, 1.0, 1.0, 1.0, 1, None), (1, D(2024, 1, 2), 2.0, 2.0, 2.0, 2.0, 2, None),
@@ -146,7 +146,7 @@ def test_range_scan_is_inclusive_and_prunes_year_partitions(spark, tmp_path, cap
     capsys.readouterr()
     df.explain("formatted")
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(year" in plan
+    assert "PartitionFilters: [isnotnull(month" in plan
 
 
 def test_filtered_feed_reads(spark, capsys):

@@ -81,7 +81,7 @@ def test_audit_counts_statuses_against_earlier_state(spark):
                    (3, "rejected"): 1, (4, "update"): 1}
 
 
-def test_loader_writes_year_partitions_and_is_idempotent(spark, tmp_path):
+def test_loader_writes_month_partitions_and_is_idempotent(spark, tmp_path):
     from tessera.sources.warehouse import Warehouse
     ticks = [
         (1, T(2025, 1, 1), D(2024, 12, 31), "Close_AAA.IS", 10.0),
@@ -100,7 +100,7 @@ def test_loader_writes_year_partitions_and_is_idempotent(spark, tmp_path):
     again = sorted(loader.apply(t, c).collect())
     assert first == second == again
     assert len(first) == 2
-    years = sorted(p.name for p in (tmp_path / "wh" / "price").iterdir() if p.name.startswith("year="))
-    assert years == ["year=2024", "year=2025"]
+    months = sorted(p.name for p in (tmp_path / "wh" / "price").iterdir() if p.name.startswith("month="))
+    assert months == ["month=202412", "month=202501"]
     quarantined = spark.read.parquet(str(tmp_path / "wh" / "price_quarantine"))
     assert quarantined.filter(F.col("batch_id") == 1).count() >= 1

@@ -108,7 +108,7 @@ def test_a_key_whose_batch_row_becomes_rejected_disappears(spark, tmp_path):
     assert got == {D(2025, 1, 2): 10.0, D(2025, 2, 3): 12.0}
 
 
-def test_a_year_whose_only_row_becomes_rejected_is_emptied(spark, tmp_path):
+def test_a_month_whose_only_row_becomes_rejected_is_emptied(spark, tmp_path):
     from tessera.streaming.prices import _unified
     companies = spark.createDataFrame([(1, "AAA.IS", "A", None, None)], schemas.LISTED_COMPANIES)
     wh = open_warehouse(spark, str(tmp_path / "wh"))
@@ -118,3 +118,22 @@ def test_a_year_whose_only_row_becomes_rejected_is_emptied(spark, tmp_path):
         rows = [(1, T(2025, 1, 6), D(2024, 12, 31), series, value)]
         stream.apply_epoch(_unified(spark.createDataFrame(rows, schemas.PRICE_TICKS), no_caps), epoch)
         assert wh.read("price").count() == (1, 0)[epoch]
+
+
+def test_landed_rows_stay_in_few_partitions_over_many_batches(spark, tmp_path, monkeypatch):
+    from tessera.streaming import prices as stream_prices
+    monkeypatch.setattr(stream_prices, "SLOTS", 3)
+    companies = spark.createDataFrame([(1, "AAA.IS", "A", None, None)], schemas.LISTED_COMPANIES)
+    wh = open_warehouse(spark, str(tmp_path / "wh"))
+    stream = PriceStream(spark, wh, companies)
+    no_caps = spark.createDataFrame([], schemas.CAP_FEED)
+    batches = [[(b, T(2025, 2, 1 + b), D(2025, 1, 1 + day), "Close_AAA.IS", float(10 * b + day)) for day in (b, b + 1)]
+               for b in range(9)]
+    for epoch, rows in enumerate(batches):
+        batch = stream_prices._unified(spark.createDataFrame(rows, schemas.PRICE_TICKS), no_caps)
+        for _ in range(1 + (epoch == 4)):  # one epoch is replayed
+            stream.apply_epoch(batch, epoch)
+    assert len(glob.glob(f"{stream.landing}/month=202501/slot=*")) == 3
+    assert len(glob.glob(f"{stream.landing}/month=*/slot=*/*.parquet")) <= 6
+    ticks = spark.createDataFrame([r for rows in batches for r in rows], schemas.PRICE_TICKS)
+    assert sorted(wh.read("price").collect()) == sorted(px.daily_prices(ticks, no_caps, companies).collect())
