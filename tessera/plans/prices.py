@@ -243,7 +243,7 @@ class PriceLoader:
         audit = staged.groupBy("batch_id", "status").agg(F.count(F.lit(1)).alias("n"))
         wh.append("app_logs", audit_log_rows(audit))
         wh.upsert("price", new, keys=["company_id", "date"],
-                  order=[F.col("src_fetched_at"), F.col("src_batch_id")])
+                  order=[F.col("src_fetched_at"), F.col("src_batch_id")], staged=True)
         return wh.read("price")
 
     def stored_days(self, ticks: DataFrame) -> DataFrame | None:

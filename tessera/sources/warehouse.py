@@ -203,28 +203,30 @@ class Warehouse:
         self.replacements.replace(name, self._conform(name, df), self.partitions(name),
                                   [(v,) for v in values], _FILE_ORDER.get(name, ()))
 
-    def upsert(self, name: str, incoming: DataFrame, keys: list[str], order: list[Column] | None = None) -> int:
+    def upsert(self, name: str, incoming: DataFrame, keys: list[str], order: list[Column] | None = None,
+               staged: bool = False) -> int:
         """Merge ``incoming`` into a partitioned table, rewriting only the partitions it touches.
 
         Per key, the incoming row replaces the stored one.  With ``order``
         (expressions over both sides), the row that sorts last wins instead and
         incoming wins ties, so applying an older batch after a newer one keeps
-        the newer values.  ``incoming`` holds at most one row per key.
+        the newer values.  ``incoming`` holds at most one row per key; say that it is
+        ``staged`` if it only selects from stored rows, so that they are not written again.
         Returns the number of partitions written.
         """
         self.create(name)
         part, = self.partitions(name)
-        staged = self.stage(name, incoming)
-        touched = [r[0] for r in staged.select(part).distinct().collect()]
+        new = self._conform(name, incoming) if staged else self.stage(name, incoming)
+        touched = [r[0] for r in new.select(part).distinct().collect()]
         present = self.partition_values(name)
         overlapping = [v for v in touched if f"{part}={v}" in present]
         if not overlapping:
             # Nothing stored can be lost, so the rows go in without a copy aside.
-            self._write(name, staged, "append")
+            self._write(name, new, "append")
             return len(touched)
         stored = self.read_partitions(name, overlapping, with_provenance=True)
         both = stored.withColumn("_incoming", F.lit(0)).unionByName(
-            staged.select(*stored.columns).withColumn("_incoming", F.lit(1)))
+            new.select(*stored.columns).withColumn("_incoming", F.lit(1)))
         rank_order = [o.desc() for o in (order or [])] + [F.col("_incoming").desc()]
         w = Window.partitionBy(*keys).orderBy(*rank_order)
         merged = both.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
