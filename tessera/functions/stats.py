@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 
-def _betacf(a: float, b: float, x: float, max_iter: int = 300, eps: float = 1e-15) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz method)."""
+def _betacf(a: float, b: float, x: float, eps: float = 1e-15) -> float:
+    """Continued fraction of the incomplete beta function (modified Lentz method).
+
+    The number of terms that it needs grows with the root of the larger parameter.
+    """
     tiny = 1e-300
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > tiny else tiny)
     h = d
-    for m in range(1, max_iter + 1):
+    for m in range(1, 300 + int(10 * math.sqrt(max(a, b)))):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d

@@ -2,18 +2,17 @@
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
 buffer, which for a whole-table median means one task holding the whole
-column.  Here the k-th smallest value is found by distributed refinement:
-
-1. one aggregate gives each group's count, minimum and maximum;
-2. each pass buckets the values still in play into ``bins`` equal-width bins,
-   counting them (and recording each bin's exact min and max) with an ordinary
-   partial aggregation; the bin holding rank k becomes the next interval;
-3. once an interval holds few values (``gather``) they are fetched and the
-   rank is read off directly; an interval whose min equals its max is done.
-
-Each pass moves only ``targets x bins`` counts to the driver, so memory is
-bounded whatever the column size, and a pass shrinks the candidate set by
-about ``bins`` for spread-out data.  Approximate quantiles for very large
+column.  Here the k-th smallest value is selected by its rank:
+
+1. the values are dealt out in ranges, sorted within each, and stored once
+   with their positions; equal values are spread by a second sort column, so a
+   very common one does not fill a range alone;
+2. one aggregate gives each range's number of values, and the running total
+   says in which range, and at which position there, each wanted rank lies;
+3. the values at just these positions are read.
+
+Only the counts per range and the selected values reach the driver, whatever
+the column's size and distribution.  Approximate quantiles for very large
 inputs stay available through ``percentile_approx``.
 """
 
@@ -24,9 +23,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.session import checkpoint_root
+from tessera.session import materialized
 
 
 def _ranks_for_median(n: int) -> list[int]:
@@ -50,87 +48,35 @@ def interpolation_ranks(p: float) -> Callable[[int], list[int]]:
 
 
 def order_statistics(values: DataFrame, value: str, group: str | None,
-                     ranks: Callable[[int], list[int]] | dict[str, Callable[[int], list[int]]],
-                     bins: int = 16384, gather: int = 50000, max_passes: int = 16,
-                     bin_budget: int = 1 << 18, gather_budget: int = 1 << 17
-                     ) -> tuple[dict, dict]:
+                     ranks: Callable[[int], list[int]]) -> tuple[dict, dict]:
     """The values at the requested 1-based ranks, per group.
 
-    ``ranks`` maps a group's non-null count to the ranks wanted (or is a dict
-    of such functions by group).  Returns ``(counts, stats)`` with
-    ``counts[g] = n`` and ``stats[g][rank] = value``.  NULL values are ignored.
-
-    Per pass at most ``bin_budget`` histogram rows and ``gather_budget``
-    values reach the driver: the per-target ``bins`` and ``gather`` limits
-    shrink when many targets are refined together.
+    ``ranks`` maps a group's non-null count to the ranks wanted.  Returns
+    ``(counts, stats)`` with ``counts[g] = n`` and ``stats[g][rank] = value``.
+    NULL and NaN values are ignored.
     """
-    spark = values.sparkSession
     g = F.col(group).cast("string") if group else F.lit("")
-    # The refinement scans the values once per pass, so they are checkpointed
-    # first (to the shared checkpoint folder): later passes read two columns
-    # instead of re-running the plan that produced them.
-    vals = values.select(g.alias("g"), F.col(value).cast("double").alias("v")) \
-        .filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    checkpoint_root(spark)
-    vals = vals.checkpoint(eager=True)
-    summary = vals.groupBy("g").agg(F.count("v").alias("n"), F.min("v").alias("lo"),
-                                    F.max("v").alias("hi")).collect()
-    counts = {r.g: r.n for r in summary}
-    stats: dict = {r.g: {} for r in summary}
-    active = []  # (tid, g, lo, hi, rank within the interval, original rank)
-    for r in summary:
-        want = ranks[r.g] if isinstance(ranks, dict) else ranks
-        for k in want(r.n):
-            active.append([len(active), r.g, r.lo, r.hi, k, k])
-    schema = T.StructType([T.StructField("tid", T.LongType()), T.StructField("g", T.StringType()),
-                           T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())])
-    for _ in range(max_passes):
-        pending = []
-        for t in active:
-            if t[2] == t[3]:
-                stats[t[1]][t[5]] = t[2]
-            else:
-                pending.append(t)
-        if not pending:
-            break
-        n_bins = max(2, min(bins, bin_budget // len(pending)))
-        n_gather = max(1, min(gather, gather_budget // len(pending)))
-        targets = spark.createDataFrame([(t[0], t[1], t[2], t[3]) for t in pending], schema)
-        inside = vals.join(F.broadcast(targets), "g").filter(
-            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        scale = F.lit(float(n_bins)) / (F.col("hi") - F.col("lo"))
-        binned = inside.withColumn(
-            "b", F.least(F.floor((F.col("v") - F.col("lo")) * scale), F.lit(n_bins - 1)).cast("int"))
-        hist = binned.groupBy("tid", "b").agg(F.count("v").alias("n"), F.min("v").alias("bmin"),
-                                               F.max("v").alias("bmax")).collect()
-        by_target: dict[int, list] = {}
-        for h in hist:
-            by_target.setdefault(h.tid, []).append(h)
-        small = []
-        for t in pending:
-            seen = 0
-            for h in sorted(by_target.get(t[0], []), key=lambda h: h.b):
-                if seen + h.n >= t[4]:
-                    t[2], t[3], t[4] = h.bmin, h.bmax, t[4] - seen
-                    if h.bmin != h.bmax and h.n <= n_gather:
-                        small.append(t)
-                    break
-                seen += h.n
-        if small:
-            targets = spark.createDataFrame([(t[0], t[1], t[2], t[3]) for t in small], schema)
-            rows = (vals.join(F.broadcast(targets), "g")
-                    .filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                    .select("tid", "v").collect())
-            by_tid: dict[int, list[float]] = {}
-            for r in rows:
-                by_tid.setdefault(r.tid, []).append(r.v)
-            for t in small:
-                got = sorted(by_tid[t[0]])
-                stats[t[1]][t[5]] = got[t[4] - 1]
-                t[2] = t[3] = got[t[4] - 1]
-        active = pending
-    else:
-        raise RuntimeError("order statistics did not converge")
+    # Dealing out in ranges samples its input first: stored, the plan behind it runs once.
+    vals = materialized(values.select(g.alias("g"), F.col(value).cast("double").alias("v"))
+                        .filter(F.col("v").isNotNull() & ~F.isnan("v")))
+    ordered = materialized(vals.withColumn("tie", F.monotonically_increasing_id())
+                           .repartitionByRange("g", "v", "tie").sortWithinPartitions("g", "v")
+                           .select("g", "v", F.monotonically_increasing_id().alias("at")))
+    # Positions count on within a range and start anew, and higher, in the next.
+    ranges = ordered.groupBy("g", F.shiftright("at", 33).alias("part")).agg(
+        F.count("v").alias("n"), F.min("at").alias("first")).orderBy("first").collect()
+    counts: dict = {}
+    for r in ranges:
+        counts[r.g] = counts.get(r.g, 0) + r.n
+    wanted = {name: ranks(n) for name, n in counts.items()}
+    places, seen = {}, dict.fromkeys(counts, 0)
+    for r in ranges:
+        places.update({r.first + k - seen[r.g] - 1: (r.g, k) for k in wanted[r.g] if seen[r.g] < k <= seen[r.g] + r.n})
+        seen[r.g] += r.n
+    stats: dict = {name: {} for name in counts}
+    for r in ordered.filter(F.col("at").isin(*places)).collect() if places else []:
+        name, rank = places[r["at"]]
+        stats[name][rank] = r.v
     return counts, stats
 
 

@@ -31,9 +31,16 @@ def local_time(text):
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Fitting lines split into fields; other lines dropped."""
-    fits = lines.filter(F.col("line").rlike(LOG_LINE))
-    parts = {name: F.regexp_extract("line", LOG_LINE, i + 1) for i, name in enumerate(LOG_GROUPS)}
+    """Fitting lines split into fields; other lines dropped.
+
+    One match a line: no field holds a space, so the match is rewritten as its fields
+    with spaces between them, and a line that comes back unchanged did not fit.
+    """
+    fields = " ".join(f"${i + 1}" for i in range(len(LOG_GROUPS)))
+    rewritten = F.regexp_replace("line", LOG_LINE, fields)
+    found = F.transform(F.array(rewritten), lambda r: F.when(r != F.col("line"), F.split(r, " ", -1)))
+    fits = lines.select("line_no", F.explode(F.array_compact(found)).alias("f"))
+    parts = {name: F.col("f")[i] for i, name in enumerate(LOG_GROUPS)}
     return fits.select(
         "line_no", parts["host"].alias("host"),
         F.when(parts["user_name"] != "-", parts["user_name"]).alias("user_name"),
@@ -67,22 +74,18 @@ def url_query_params(spark: SparkSession, landing: str) -> DataFrame:
     return query_params(parse_access_log(spark, landing))
 
 
-def requested_tickers(parsed: DataFrame) -> DataFrame:
-    """(line, ticker) for requests naming a ticker by API parameter or company page."""
-    api = parsed.filter(F.substring_index("path", "?", 1) == "/api/prices")
-    first_param = (query_params(api).filter(F.col("param") == "ticker")
-                   .groupBy("line_no").agg(F.min_by("value", "position").alias("ticker"))
-                   .filter(F.col("ticker").isNotNull()))
-    page_symbol = F.regexp_extract("path", r"^/company/([^/?]+)", 1)
-    pages = parsed.filter(F.col("path").rlike(r"^/company/[^/?]+")) \
-        .select("line_no", add_suffix(page_symbol).alias("ticker"))
-    return first_param.unionByName(pages)
+def requested_ticker() -> F.Column:
+    """The ticker that a request's ``path`` names by API parameter or company page, else NULL."""
+    pieces = F.split(F.expr("substring(path, instr(path, '?') + 1)"), "&", -1)
+    first = F.try_element_at(F.filter(pieces, lambda p: F.substring_index(p, "=", 1) == "ticker"), F.lit(1))
+    symbol = F.regexp_extract("path", r"^/company/([^/?]+)", 1)
+    return (F.when(F.col("path").startswith("/api/prices?"), F.when(first != "ticker", F.substring(first, len("ticker=") + 1, 1 << 30)))
+            .when(symbol != "", add_suffix(symbol)))
 
 
 def ticker_request_counts(spark: SparkSession, landing: str) -> DataFrame:
-    parsed = parse_access_log(spark, landing)
-    named = requested_tickers(parsed).join(parsed.select("line_no", "status", "ts"), "line_no")
-    return named.groupBy("ticker").agg(
+    named = parse_access_log(spark, landing).select(requested_ticker().alias("ticker"), "status", "ts")
+    return named.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status") >= 400).alias("n_errors"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 

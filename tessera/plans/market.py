@@ -103,7 +103,8 @@ def up_day_share(spark: SparkSession, landing: str) -> DataFrame:
 
 def median_volume_flag(spark: SparkSession, landing: str) -> DataFrame:
     """1 where volume is at or above the exact median volume of all rows."""
-    prices = _prices(spark, landing)
+    # Stored, as the median and the flags both read it.
+    prices = materialized(_prices(spark, landing).select("company_id", "date", "volume"))
     median = exact_median(prices, "volume")
     threshold = F.lit(median).cast("double")
     flag = F.when(F.col("volume").isNotNull(),
@@ -223,7 +224,7 @@ DESCRIBE_STATISTICS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max"
 
 def describe(prices: DataFrame, fields=DESCRIBED_FIELDS) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max per field."""
-    spark = prices.sparkSession
+    spark, prices = prices.sparkSession, materialized(prices.select(*fields))
     moments = prices.agg(*[e for f in fields for e in (
         F.count(f).alias(f"{f}__count"), F.avg(f).alias(f"{f}__mean"),
         F.stddev_samp(f).alias(f"{f}__std"), F.min(f).cast("double").alias(f"{f}__min"),

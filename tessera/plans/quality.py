@@ -124,16 +124,17 @@ def parse_cap_dates(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def price_reference_coverage(spark: SparkSession, landing: str) -> DataFrame:
-    loaded = prices_with_ticker(spark, landing).select("ticker", "date", F.lit(True).alias("_l"))
+    """Days held by the loaded prices, the vendor or both, for each ticker the vendor covers."""
     vendor = LandedFeeds(spark, landing).reference_quotes.select(
         "ticker", F.col("quote_date").alias("date"), F.lit(True).alias("_v")).distinct()
+    # Only prices of the vendor's tickers take part in the full join.
+    loaded = prices_with_ticker(spark, landing).select("ticker", "date", F.lit(True).alias("_l")).join(
+        vendor.select("ticker").distinct(), "ticker", "left_semi")
     both = loaded.join(vendor, ["ticker", "date"], "full")
-    counts = both.groupBy("ticker").agg(
+    return both.groupBy("ticker").agg(
         F.count_if(F.col("_l").isNotNull() & F.col("_v").isNotNull()).alias("n_both"),
         F.count_if(F.col("_l").isNotNull() & F.col("_v").isNull()).alias("n_loaded_only"),
         F.count_if(F.col("_l").isNull() & F.col("_v").isNotNull()).alias("n_vendor_only"))
-    covered = vendor.select("ticker").distinct()
-    return counts.join(covered, "ticker", "left_semi")
 
 
 def tagged_quotes_union(spark: SparkSession, landing: str) -> DataFrame:

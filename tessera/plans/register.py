@@ -8,7 +8,7 @@ broadcast and fall back to shuffle joins beyond the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
@@ -84,37 +84,36 @@ def duplicate_company_names(spark: SparkSession, landing: str) -> DataFrame:
     return duplicate_names(LandedFeeds(spark, landing).listed_companies)
 
 
+MATCH_LEVELS = ("full", "two_words", "one_word")
+
+
 def _first_words(key: Column, n: int) -> Column:
     words = F.split(key, " ")
     return F.when(F.size(words) >= n, F.array_join(F.slice(words, 1, n), " "))
 
 
+def _keys_by_level(names: DataFrame, name: str) -> DataFrame:
+    """``names`` with a row for each level's key; the key is NULL where the name is too short."""
+    key = name_key(name)
+    return names.select("*", F.posexplode(F.array(key, _first_words(key, 2), _first_words(key, 1))).alias("_level", "_key"))
+
+
 def resolve_names(vendor_names: DataFrame, companies: DataFrame) -> DataFrame:
     """Vendor name -> registered companies at the best matching level.
 
     Levels, best first: the whole name key, its first two words (names of at
-    least two words), its first word.  Each level is an equi join on a derived
-    key; the best level per vendor name is chosen with a grouped minimum, so
-    no pair outside a matching key is ever formed.
+    least two words), its first word.  One index holds every company's keys with
+    their level, so all levels take one equi join, and both inputs are read once.
     """
-    names = vendor_names.select("vendor_name").distinct() \
-        .withColumn("_key", name_key("vendor_name"))
-    reg = companies.select("company_id", name_key("company_name").alias("_key"))
-    levels = [("full", 1, F.col("_key")), ("two_words", 2, _first_words(F.col("_key"), 2)),
-              ("one_word", 3, _first_words(F.col("_key"), 1))]
-    matches = None
-    for level, rank, key in levels:
-        left = names.select("vendor_name", key.alias("_k")).filter(F.col("_k").isNotNull())
-        right = reg.select("company_id", key.alias("_k")).filter(F.col("_k").isNotNull())
-        m = left.join(right, "_k").select("vendor_name", "company_id",
-                                          F.lit(level).alias("match_level"), F.lit(rank).alias("_rank"))
-        matches = m if matches is None else matches.unionByName(m)
-    best = matches.groupBy("vendor_name").agg(F.min("_rank").alias("_rank"))
-    chosen = matches.join(best, ["vendor_name", "_rank"]).drop("_rank").distinct()
-    unmatched = names.join(best, "vendor_name", "left_anti").select(
-        "vendor_name", F.lit(None).cast("long").alias("company_id"),
-        F.lit("none").alias("match_level"))
-    return chosen.unionByName(unmatched)
+    names = _keys_by_level(vendor_names.select("vendor_name").distinct(), "vendor_name")
+    index = _keys_by_level(companies.select("company_id", "company_name"), "company_name").select(
+        "company_id", "_level", "_key").distinct()
+    found = names.join(index, ["_level", "_key"], "left")
+    best = F.min(F.when(F.col("company_id").isNotNull(), F.col("_level"))).over(Window.partitionBy("vendor_name"))
+    # A name without a match keeps the row of its first level.
+    chosen = found.withColumn("_best", best).filter(F.col("_level") == F.coalesce("_best", F.lit(0)))
+    level = F.element_at(F.array(*map(F.lit, MATCH_LEVELS)), F.col("_best") + 1)
+    return chosen.select("vendor_name", "company_id", F.coalesce(level, F.lit("none")).alias("match_level"))
 
 
 def resolve_company_names(spark: SparkSession, landing: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tessera.operators.stats import paired_ttest, pearson, two_sample_ttest
 from tessera.plans import market
 from tessera.plans.register import company_sectors
 from tessera.plans.valuation import ratios_from_feeds
+from tessera.session import materialized
 from tessera.sources.feeds import LandedFeeds
 
 
@@ -57,29 +58,32 @@ def ratio_ttests(spark: SparkSession, landing: str, sector_a: str = "Banking",
 
 
 def sector_paired_ttests(spark: SparkSession, landing: str) -> DataFrame:
+    return paired_by_day(_returns_with_sector(spark, landing))
+
+
+def paired_by_day(returns: DataFrame) -> DataFrame:
     """Paired t tests of every two sectors' mean daily returns over their common days.
 
-    The pairing is a join on the day, so each day yields one row per ordered
-    pair of sectors: bounded by the number of sectors squared per day.
+    Each day is one row with all sectors' means.  A day's differences between its
+    sectors come from that row alone and are added up where they arise, so the only
+    rows that move are one for each two sectors and task.
     """
-    rets = _returns_with_sector(spark, landing).filter(
-        F.col("sector").isNotNull() & F.col("ret").isNotNull())
-    series = rets.groupBy("sector", "date").agg(F.avg("ret").alias("mean_ret"))
-    a = series.select(F.col("sector").alias("sector_a"), "date", F.col("mean_ret").alias("ra"))
-    b = series.select(F.col("sector").alias("sector_b"), "date", F.col("mean_ret").alias("rb"))
-    diffs = a.join(b, "date").filter(F.col("sector_a") != F.col("sector_b")) \
-        .select("sector_a", "sector_b", (F.col("ra") - F.col("rb")).alias("d"))
-    tested = paired_ttest(diffs, "d", ["sector_a", "sector_b"])
-    # Every ordered pair has a row, also without a common day.
-    names = series.agg(F.array_sort(F.collect_set("sector")).alias("names"))
+    rets = returns.filter(F.col("sector").isNotNull() & F.col("ret").isNotNull())
+    days = materialized(rets.groupBy("sector", "date").agg(F.avg("ret").alias("mean_ret")).groupBy("date").agg(
+        F.array_sort(F.collect_list(F.struct("sector", "mean_ret"))).alias("means")))
+    differences = days.select(F.explode("means").alias("a"), "means").select("a", F.explode("means").alias("b")).where(
+        "a.sector < b.sector").selectExpr("a.sector AS sector_a", "b.sector AS sector_b", "a.mean_ret - b.mean_ret AS d")
+    tested = paired_ttest(differences, "d", ["sector_a", "sector_b"])
+    # The other order of two sectors only turns the sign.
+    both = tested.select(F.explode(F.array(
+        F.struct("sector_a", "sector_b", "n", "mean_diff", "t", "p"),
+        F.struct(F.col("sector_b").alias("sector_a"), F.col("sector_a").alias("sector_b"), "n",
+                 (-F.col("mean_diff")).alias("mean_diff"), (-F.col("t")).alias("t"), "p"))).alias("x")).select("x.*")
+    # Every ordered pair has a row, also without a common day, and a sector with itself an empty one.
+    names = days.select(F.explode("means.sector").alias("sector")).distinct().agg(
+        F.array_sort(F.collect_list("sector")).alias("names"))
     pairs = (names.select(F.explode("names").alias("sector_a"), "names")
-             .select("sector_a", F.explode("names").alias("sector_b")).where("sector_a <> sector_b"))
-    n = F.coalesce("n", F.lit(0))
-    tested = pairs.join(tested, ["sector_a", "sector_b"], "left").select(
+             .select("sector_a", F.explode("names").alias("sector_b")))
+    n = F.when(F.col("sector_a") != F.col("sector_b"), F.coalesce("n", F.lit(0)))
+    return pairs.join(both, ["sector_a", "sector_b"], "left").select(
         "sector_a", "sector_b", n.alias("n"), "mean_diff", "t", (n - 1).alias("df"), "p")
-    diagonal = series.select("sector").distinct().select(
-        F.col("sector").alias("sector_a"), F.col("sector").alias("sector_b"),
-        F.lit(None).cast("long").alias("n"), F.lit(None).cast("double").alias("mean_diff"),
-        F.lit(None).cast("double").alias("t"), F.lit(None).cast("long").alias("df"),
-        F.lit(None).cast("double").alias("p"))
-    return tested.unionByName(diagonal)

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.functions.text import case_fold
 from tessera.operators.clean import cut_bins
-from tessera.plans.access_log import parse_lines
+from tessera.plans.access_log import parse_lines, requested_ticker
 from tessera.plans.financials import statement_cells
 from tessera.sources.feeds import read_feed
 
@@ -41,3 +41,12 @@ def test_log_lines_fit_as_a_whole(spark, end, size):
 def test_final_sigma_folds(spark):
     row = spark.createDataFrame([("ΟΔΟΣ", "οδοσ", "οδος")], "a string, b string, c string")
     assert len(set(row.select(*(case_fold(c) for c in "abc")).first())) == 1
+
+
+def test_tickers_named_by_requests(spark):
+    # made-up request paths
+    paths = {"/api/prices?ticker=AAA.IS&ticker=B": "AAA.IS", "/api/prices?a=1&&ticker=x=y": "x=y", "/api/prices?ticker": None,
+             "/api/prices?ticker&ticker=A": None, "/api/prices": None, "/api/prices?ticker=": "", "/api/pricesx?ticker=A": None,
+             "/company/AAA/news?ticker=B": "AAA.IS", "/company/": None, "/company?x": None, "/company/A?b": "A.IS"}
+    rows = spark.createDataFrame([(p,) for p in paths], "path string").select("path", requested_ticker().alias("ticker"))
+    assert {r.path: r.ticker for r in rows.collect()} == paths

@@ -24,19 +24,22 @@ def test_t_tail_probability_known_values():
     assert t_two_sided_p(None, 3) is None
 
 
-@pytest.mark.parametrize("bins,gather", [(16384, 50000), (4, 3)])
-def test_order_statistics_equal_sorting(spark, bins, gather):
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_order_statistics_equal_sorting(spark, coalesced):
     rng = random.Random(3)
     rows = [(g, float(rng.choice([rng.randint(0, 50), rng.random() * 1e6])))
             for g in ("a", "b", "c") for _ in range(rng.randint(1, 300))]
-    rows += [("d", 5.0)] * 7 + [("a", None), ("b", float("nan"))]
+    rows += [("d", 5.0)] * 700 + [("a", None), ("b", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     wanted = {}
     for g in "abcd":
         vals = sorted(v for gg, v in rows if gg == g and v is not None and not math.isnan(v))
         wanted[g] = vals
-    counts, stats = order_statistics(df, "v", "g", lambda n: sorted({1, (n + 1) // 2, n}),
-                                     bins=bins, gather=gather)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+    try:
+        counts, stats = order_statistics(df, "v", "g", lambda n: sorted({1, (n + 1) // 2, n}))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     for g, vals in wanted.items():
         n = len(vals)
         assert counts[g] == n

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tessera.plans import financials, market, prices, valuation
+from tessera.plans import access_log, financials, market, prices, register, statistics, valuation
 from tests.conftest import data_folder
 
 BAD = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython")
@@ -50,3 +50,19 @@ def test_cap_feed_scan_prunes_the_unused_dollar_column(spark, capsys):
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     cap = [s for s in schemas if "hgdg_tarih" in s]
     assert cap and all("pd_usd" not in s for s in cap)
+
+
+@pytest.mark.parametrize("job, scans", [
+    (register.resolve_company_names, {"reference_quotes": 1, "listed_companies": 1}),
+    (access_log.ticker_request_counts, {"access_lines": 1}),
+    (market.median_volume_flag, {"price_ticks": 0}),  # reads what it stored once
+    (statistics.sector_paired_ttests, {"price_ticks": 0})])
+def test_inputs_are_read_once(spark, capsys, job, scans):
+    plan = _plan(job(spark, data_folder("sf0.001")), capsys)
+    for table, n in scans.items():
+        assert len(re.findall(rf"Location: .*/{table}\.parquet", plan)) == n
+
+
+def test_a_log_line_is_matched_once(spark, capsys):
+    plan = _plan(access_log.parse_access_log(spark, data_folder("sf0.001")), capsys)
+    assert len(re.findall(r"(?:RLIKE|rlike|regexp_extract|regexp_replace)\(", plan)) == plan.count("regexp_replace(line") == 1

@@ -81,3 +81,18 @@ def test_approx_quantiles_within_one_percent_of_rank(spark):
             target = math.ceil(q * n)
             ranks = np.nonzero(vols == value)[0] + 1
             assert len(ranks) and min(abs(ranks - target)) <= 0.01 * n
+
+
+def test_paired_sector_test_by_hand(spark):
+    returns = [("A", 1, 1.0), ("A", 1, 3.0), ("A", 2, 2.0), ("A", 3, 3.0), ("B", 1, 1.0), ("B", 2, 2.0), ("B", 3, 1.0),
+               ("B", 4, 9.0), ("C", 4, 1.0), ("C", 5, None), (None, 1, 5.0)]
+    rows = {(r.sector_a, r.sector_b): r for r in statistics.paired_by_day(
+        spark.createDataFrame(returns, "sector string, date int, ret double")).collect()}
+    assert len(rows) == 9
+    # Day means 2, 2, 3 and 1, 2, 1: differences 1, 0, 2 with mean 1 and deviation 1.
+    one = rows["A", "B"]
+    assert (one.n, one.mean_diff, one.df) == (3, 1.0, 2)
+    assert one.t == pytest.approx(math.sqrt(3)) and one.p == pytest.approx(0.2254033, rel=1e-6)
+    assert rows["B", "A"].t == pytest.approx(-one.t)
+    assert (rows["A", "C"].n, rows["A", "C"].df, rows["B", "C"].n, rows["B", "C"].t) == (0, -1, 1, None)
+    assert tuple(rows["A", "A"])[2:] == (None,) * 5
