@@ -54,7 +54,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        split = [(t or "").encode().lower().split() for t in texts]
+        split = [_lowered((t or "").encode()).split() for t in texts]
         if len(self._ids) > self._most:
             self._ids = {}
         self._learn(set(chain.from_iterable(split)).difference(self._ids))
@@ -89,6 +89,15 @@ class WordTokenizer:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _lowered(text: bytes) -> bytes:
+    """``text`` in lower case, but as it is if it has combining accents (U+0300 to U+036F).
+
+    Some capitals, such as J with a caron, are one character with their accent only in lower
+    case, and the tokenizer joins characters before it lowers them.
+    """
+    return text if b"\xcc" in text or b"\xcd" in text else text.lower()
+
+
 @cache
 def shared_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for all tasks of a Python worker, with the words it has learnt."""

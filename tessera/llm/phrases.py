@@ -56,10 +56,9 @@ def mine_phrases(docs: DataFrame, *, least: int = 30, longest: int = 4, covered:
 
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text"))
-    blocks = stored(texts.mapInArrow(_blocks, "block long, places binary, langs array<string>, words array<string>, "
-                                              "counts array<long>"), "blocks")
-    words = blocks.selectExpr("block", "posexplode(arrays_zip(langs, words, counts)) AS (at, word)").selectExpr(
-        "block", "at", "word.langs AS lang", "word.words AS phrase", "word.counts AS a")
+    found = stored(texts.mapInArrow(
+        _blocks, "block long, item long, lang string, phrase string, a long, places binary"), "blocks")
+    blocks, words = found.where("places IS NOT NULL"), found.where("item IS NOT NULL")
     frequent = stored(words.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
                       .withColumn("place", F.monotonically_increasing_id()), "words")
     # Ids below 2**32 from the table's partitions, without counting the rows before each.
@@ -67,21 +66,22 @@ def mine_phrases(docs: DataFrame, *, least: int = 30, longest: int = 4, covered:
     frequent = frequent.selectExpr(
         "lang", "phrase", "a", f"(place & {2**33 - 1}) * {parts} + shiftright(place, 33) + 1 AS id",
         "phrase AS last", "CAST(array() AS array<bigint>) AS heads", "CAST(array() AS array<bigint>) AS tails")
-    known = words.join(frequent, ["lang", "phrase"]).selectExpr("block AS owner", "CAST(at + 1 AS bigint) AS item", "id")
+    known = words.select("block", "item", "lang", "phrase").join(
+        frequent.select("lang", "phrase", "id"), ["lang", "phrase"]).selectExpr("block AS owner", "item", "id")
 
     lengths, width = [frequent], 0
     for size in range(2, longest + 1):
         blocks = stored(blocks.select("block", "places").groupBy("block").cogroup(known.groupBy("owner")).applyInArrow(
-            _renumber(width), "block long, places binary"), f"places-{size}")
+            _number_pairs(width) if width else _number_words, "block long, places binary"), f"places-{size}")
         width, slices = _id_bits(lengths[-1]), _places(blocks) // SLICE_PLACES + 1
         filters = blocks.mapInArrow(_count_pairs(width, slices), "slice int, block long, bits int, quotients binary, "
                                                                  "remainders binary, counts binary")
         counted = stored(filters.groupBy("slice").applyInArrow(
-            _merge_slice(width, slices, least, size < longest), "block long, item long, id long, a long"), f"counts-{size}")
-        known = counted.where("block IS NOT NULL").selectExpr("block AS owner", "item", "id")
-        lengths.append(stored(_described(counted.where("block IS NULL"), lengths[-1], width), f"phrases-{size}"))
+            _merge_slice(width, slices, least), "item long, id long, a long, owner long, slice int, ids binary"), f"counts-{size}")
+        known = counted.where("owner IS NOT NULL").select("owner", "slice", "ids")
+        lengths.append(stored(_described(counted.where("item IS NOT NULL"), lengths[-1], width), f"phrases-{size}"))
 
-    found = None
+    candidates = None
     for shorter, longer in zip(lengths[1:], [*lengths[2:], None]):
         if longer is not None:
             around = longer.selectExpr("explode(array(left, right)) AS id", "a AS around").groupBy("id").agg(
@@ -89,8 +89,8 @@ def mine_phrases(docs: DataFrame, *, least: int = 30, longest: int = 4, covered:
             shorter = shorter.join(around, "id", "left").where(
                 f"around IS NULL OR 100 * CAST(around AS decimal(38, 0)) < {covered} * CAST(a AS decimal(38, 0))")
         shorter = shorter.select("lang", "phrase", "a", "heads", "tails")
-        found = shorter if found is None else found.unionAll(shorter)
-    scored = found.selectExpr("lang", "phrase", "a", """array_min(transform(heads, (l, k) -> struct(
+        candidates = shorter if candidates is None else candidates.unionAll(shorter)
+    scored = candidates.selectExpr("lang", "phrase", "a", """array_min(transform(heads, (l, k) -> struct(
         (2000000 * CAST(a AS decimal(31, 0))) DIV (l + tails[k]) AS score, k, l, tails[k] AS r))) AS cut""")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     # The best of each part of a language first, as one language may have most phrases.
@@ -124,9 +124,9 @@ def _described(counted: DataFrame, shorter: DataFrame, width: int) -> DataFrame:
 
 
 def _blocks(batches):
-    """Each block's distinct words with their counts, and its texts as places in that list.
+    """Each block's distinct words with their counts, then a row with its texts as numbers of these.
 
-    Places count from 1; 0 stands where no phrase goes on.
+    Numbers count from 1; 0 stands where no phrase goes on.
     """
     task, number = TaskContext.get().partitionId(), count()
     for batch in batches:
@@ -140,17 +140,18 @@ def _blocks(batches):
             lang = langs.indices.to_numpy()[first + text].astype(np.int64)
             items, place, counts = np.unique(lang * len(words.dictionary) + words.indices.to_numpy(),
                                              return_inverse=True, return_counts=True)
-            piece = np.cumsum(_BREAKS[data])[starts] + text
+            piece = np.cumsum(_BREAKS[data], dtype=np.int32)[starts] + text
             new = np.diff(piece, prepend=-1) > 0
             places = np.zeros(len(starts) + np.count_nonzero(new), "<u4")
             places[np.arange(len(starts)) + np.cumsum(new)] = place + 1
             lang, word = np.divmod(items, len(words.dictionary))
+            columns = (pa.array(np.arange(1, len(items) + 1)), langs.dictionary.take(pa.array(lang)),
+                       words.dictionary.take(pa.array(word)).cast(pa.string()), pa.array(counts))
+            block = task << 32 | next(number)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([task << 32 | next(number)]), pa.array([places.tobytes()]),
-                 *(pa.ListArray.from_arrays(pa.array([0, len(items)], pa.int32()), column) for column in (
-                     langs.dictionary.take(pa.array(lang)).cast(pa.string()),
-                     words.dictionary.take(pa.array(word)).cast(pa.string()), pa.array(counts)))],
-                ["block", "places", "langs", "words", "counts"])
+                [pa.array(np.full(len(items) + 1, block)), *(pa.concat_arrays([c, pa.nulls(1, c.type)]) for c in columns),
+                 pa.concat_arrays([pa.nulls(len(items), pa.binary()), pa.array([places.tobytes()])])],
+                ["block", "item", "lang", "phrase", "a", "places"])
 
 
 def _pairs(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,27 +160,35 @@ def _pairs(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return at, places[at].astype(np.uint64) << np.uint64(width) | places[at + 1]
 
 
-def _renumber(width: int):
-    """Give a block's places the ids of its frequent items; all others become 0.
+def _number_words(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Give a block's places the ids of their words; words that are not frequent become 0."""
+    places = np.frombuffer(block["places"][0].as_py(), "<u4")
+    ids = np.zeros(int(places.max()) + 1, "<u4")
+    ids[known["item"].to_numpy()] = known["id"].to_numpy()
+    return _block(block, ids[places])
 
-    Items are pairs of neighbours' ids of ``width`` bits, or with no width the places' own numbers.
-    """
+
+def _number_pairs(width: int):
+    """Give each place the id of the pair that begins there; pairs that are not frequent become 0."""
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
         places = np.frombuffer(block["places"][0].as_py(), "<u4")
-        items, ids = (known[c].to_numpy().view(np.uint64) for c in ("item", "id"))
-        order = np.argsort(items)
-        items, ids = items[order], ids[order]
-        at, wanted = _pairs(places, width) if width else (np.arange(len(places)), places)
+        at, pairs = _pairs(places, width)
         new = np.zeros(len(places), "<u4")
-        if len(items):
-            found = np.minimum(np.searchsorted(items, wanted), len(items) - 1)
-            new[at] = np.where(items[found] == wanted, ids[found], 0)
-        # One 0 is enough to part two phrases.
-        new = new[(new > 0) | np.append(True, new[:-1] > 0)]
-        return pa.table({"block": block["block"], "places": pa.array([new.tobytes()], pa.binary())})
+        if len(at):
+            # One id for each item of the block's filter, in its order.
+            _, which = np.unique(quotient_filter.scramble(pairs, 2 * width), return_inverse=True)
+            ids = b"".join(known.sort_by("slice")["ids"].to_pylist())
+            new[at] = np.frombuffer(ids, "<u4")[which]
+        return _block(block, new)
     return run
 
 
+def _block(block: pa.Table, places: np.ndarray) -> pa.Table:
+    # One 0 is enough to part two phrases.
+    places = places[(places > 0) | np.append(True, places[:-1] > 0)]
+    return pa.table({"block": block["block"], "places": pa.array([places.tobytes()], pa.binary())})
+
+
 def _count_pairs(width: int, slices: int):
     """Each block's filter of neighbouring ids, cut at the same items in every block."""
     lows = [s * 4**width // slices for s in range(slices)]
@@ -200,25 +209,26 @@ def _count_pairs(width: int, slices: int):
     return run
 
 
-def _merge_slice(width: int, slices: int, least: int, to_blocks: bool):
-    """Add up a slice of all blocks' filters: the frequent pairs, and again for each block that has them."""
+def _merge_slice(width: int, slices: int, least: int):
+    """Add up a slice of all blocks' filters.
+
+    Returns the frequent pairs with new ids, and for each block its own items' ids, 0 for those
+    that are not frequent.
+    """
     def run(key: tuple, table: pa.Table) -> pa.Table:
         number = key[0].as_py()
         low = number * 4**width // slices
         filters = [quotient_filter.unpack(tuple(row), low) for row in zip(*(
             table[c].to_pylist() for c in ("bits", "quotients", "remainders", "counts")))]
         items, counts = quotient_filter.merge(filters)
-        items, counts = items[counts >= least], counts[counts >= least]
-        ids = np.arange(len(items)) * slices + number + 1
-        pairs = quotient_filter.unscramble(items, 2 * width)
-        parts = [(None, pairs, ids, counts)]
-        if to_blocks and len(items):
-            for block, (own, own_counts) in zip(table["block"], filters):
-                at = np.minimum(np.searchsorted(items, own), len(items) - 1)
-                hit = items[at] == own
-                parts.append((block.as_py(), pairs[at[hit]], ids[at[hit]], own_counts[hit]))
-        blocks = pa.concat_arrays([pa.array([block], pa.int64()).take(pa.array(np.zeros(len(i), np.int64)))
-                                   for block, _, i, _ in parts])
-        return pa.table([blocks, *(pa.array(np.concatenate(c).view(np.int64)) for c in list(zip(*parts))[1:])],
-                        names=["block", "item", "id", "a"])
+        frequent = counts >= least
+        ids = np.zeros(len(items), "<u4")
+        ids[frequent] = np.arange(np.count_nonzero(frequent)) * slices + number + 1
+        pairs = pa.table({
+            "item": quotient_filter.unscramble(items[frequent], 2 * width).view(np.int64),
+            "id": ids[frequent].astype(np.int64), "a": counts[frequent]})
+        for_blocks = pa.table({
+            "owner": table["block"], "slice": pa.array(np.full(len(filters), number), pa.int32()),
+            "ids": pa.array([ids[np.searchsorted(items, own)].tobytes() for own, _ in filters], pa.binary())})
+        return pa.concat_tables([pairs, for_blocks], promote_options="default")
     return run

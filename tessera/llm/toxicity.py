@@ -132,12 +132,13 @@ def _train(names: list[str]):
         for column in table["text"].chunks:
             for rows, owner, bucket in text_features(column):
                 owner, bucket = _distinct(owner, bucket, BUCKETS)
-                owners.append(owner + first)
-                buckets.append(bucket)
+                owners.append((owner + first).astype(np.int32))
+                buckets.append(bucket.astype(np.int32))
                 first += rows
         owner, bucket = np.concatenate(owners), np.concatenate(buckets)
+        del owners, buckets
         features = _telling(owner, bucket, truth)
-        place = np.full(BUCKETS, -1, np.int64)
+        place = np.full(BUCKETS, -1, np.int32)
         place[features] = np.arange(len(features))
         at = place[bucket]
         owner, at = owner[at >= 0], at[at >= 0]

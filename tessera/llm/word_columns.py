@@ -21,8 +21,7 @@ def word_column(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tup
     edges = bounds[:-1][bounds[:-1] < len(data)]
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
-    letters = np.flatnonzero(inside)
-    ends = np.append(np.searchsorted(letters, starts), len(letters))
-    words = pa.Array.from_buffers(pa.large_string(), len(starts), [
-        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(LOWER[data[letters]])])
+    letters = LOWER[data[inside]]
+    ends = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, len(letters)).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
     return words, starts
