@@ -12,7 +12,7 @@ import importlib
 import inspect
 
 JOB_MODULES = ("refresh", "valuation", "market", "register", "portfolio", "quality",
-               "statements", "access_log", "statistics")
+               "statements", "access_log", "statistics", "performance")
 
 
 def find_job(name: str):

@@ -63,10 +63,19 @@ def parse_decimal(col: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def number_text(col: str | Column) -> Column:
+    """The number that display text begins with, as plain digits: ``'-5,400.5 TL'`` -> ``'-5400.5'``.
+
+    Commas and white space around the text are ignored.  The number must end the text or be
+    followed by white space, after which a unit may stand; other text gives NULL.
+    """
+    first = F.regexp_replace(F.regexp_extract(_c(col), r"(?U)^\s*(\S*)", 1), ",", "")
+    return F.when(first.rlike(DECIMAL_PATTERN), first)
+
+
 def parse_number(col: str | Column) -> Column:
-    """Number inside display text: ``'5,400,000'`` -> 5400000, ``'85 puan'`` -> 85."""
-    digits = F.regexp_extract(F.regexp_replace(_c(col), ",", ""), r"([+-]?\d+(\.\d+)?)", 1)
-    return F.when(digits != "", digits.try_cast("double"))
+    """Number that display text begins with: ``'5,400,000'`` -> 5400000, ``'85 puan'`` -> 85."""
+    return number_text(col).try_cast("double")
 
 
 def format_thousands(col: str | Column) -> Column:

@@ -89,3 +89,15 @@ def running_sum(df: DataFrame, by: list[str], order: list[str], sums: dict[str,
     out = joined.withColumns({n: F.col(f"_in_{n}") + F.col(f"_c_{n}") for n in sums})
     return out.drop("_seg", "_is_last", *[f"_x_{n}" for n in sums], *[f"_in_{n}" for n in sums],
                     *[f"_t_{n}" for n in sums], *[f"_c_{n}" for n in sums])
+
+
+def running_max(df: DataFrame, by: list[str], order: str, col: str, out: str,
+                segment: Column | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``col`` of the group's rows up to and including this one."""
+    w = Window.partitionBy(*by, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = df.withColumn("_seg", segment if segment is not None else month_segment(order))
+    segments = rows.groupBy(*by, "_seg").agg(F.max(col).alias("_top"))
+    ws = Window.partitionBy(*by).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carry = segments.select(*by, "_seg", F.max("_top").over(ws).alias("_carry"))
+    return rows.join(carry, [*by, "_seg"], "left").withColumn(
+        out, F.greatest(F.max(col).over(w), "_carry")).drop("_seg", "_carry")

@@ -2,10 +2,12 @@
 
 import pytest
 
-from tessera.plans import access_log, market, peers, portfolio, quality, refresh, register, statements
+from tessera.plans import access_log, market, peers, performance, portfolio, quality, refresh, register, statements
 from tests.compare import assert_same_rows
 
 CASES = {
+    "sector_index": (performance.sector_index, performance.SECTOR_INDEX_SQL),
+    "company_risk": (performance.company_risk, performance.COMPANY_RISK_SQL),
     "market_summary": (market.market_summary, market.MARKET_SUMMARY_SQL),
     "sector_price_stats": (market.sector_price_stats, market.SECTOR_PRICE_STATS_SQL),
     "sector_trading_days": (market.sector_trading_days, market.SECTOR_TRADING_DAYS_SQL),
