@@ -23,47 +23,77 @@ SAMPLE_PAGES = 2000
 #: Most frequent tags that get a weight of their own.
 KNOWN_TAGS = 500
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|[^<]+|<", re.S)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display:\s*none", re.I)
+# No part of a page is searched twice: repeats are possessive, and open ends reach to the page's end.
+_PIECES = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({}*+)>|[^<]++|<"
+_TOKEN = re.compile(_PIECES.format(r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])"""), re.S)
+#: For pages with a quotation mark that is never closed.
+_UNQUOTED = re.compile(_PIECES.format("[^>]"), re.S)
+_UNFINISHED = re.compile(r"</?[a-zA-Z]")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*+)))?""")
+_NOT_SHOWN = re.compile(r"display:\s*none", re.I)
 
 # Elements whose content is not markup.
 _RAW = {"script", "style", "textarea", "noscript", "template", "iframe", "svg", "math", "head"}
-_LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "object", "label"}
-# Words in a class, id or role that mark parts around or between an article's text.
+_LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "object"}
+# Words in a class or role that mark parts around or between an article's text.
+_SIDE = (r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|"
+         r"replies|respond|disqus|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|footer|share|sharing|social|"
+         r"related|recommended|newsletter|subscribe|subscription|signup|login|popup|modal|overlay|widget|pagination|"
+         r"pager|toolbar|search|complementary|contentinfo")
 _AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|"
-    r"replies|respond|disqus|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|footer|share|sharing|social|"
-    r"related|recommended|newsletter|subscribe|subscription|signup|login|popup|modal|overlay|widget|pagination|"
-    r"pager|toolbar|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    rf"(?:^|\s)(?!(?:has|with|without|no|category|tag|topic)[_-])(?:[^\s_-]*+[_-])*?(?:{_SIDE})(?=$|[\s_-])", re.I)
+# Ids are often made of a heading's words, so all of an id's words must be of this kind.
+_PLACES = (r"site|main|page|post|top|bottom|left|right|box|bar|area|list|links?|section|wrapper|container|block|slot|"
+           r"form|primary|secondary|[0-9]+")
+_AROUND_ID = re.compile(rf"(?:(?:{_PLACES})[_-])*(?:{_SIDE})(?:[_-](?:{_PLACES}|{_SIDE}))*", re.I)
 # Readers' comments can be most of a page; a wrapper may only say that it has some.
 _REPLIES = re.compile(r"(?<!\bhas)(?<!\bwith)(?<!\bno)(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
            "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
            "time", "tt", "u", "var", "wbr"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ARTICLE = {"article", "main"}
 
 
+def _marks(name: str, attributes: str) -> tuple[str, bool]:
+    """Class, id and role of an element, and whether they or its style set it apart from an article."""
+    if not attributes or attributes.isspace():
+        return "", False
+    found = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(attributes)}
+    kind, own_id = f"{found.get('class', '')} {found.get('role', '')}", found.get("id", "")
+    aside = "hidden" in found or bool(_NOT_SHOWN.search(found.get("style", "")))
+    if name not in _HEADINGS and name not in _INLINE:
+        aside = aside or bool(_AROUND.search(kind) or name != "li" and _AROUND_ID.fullmatch(own_id))
+    return f"{kind} {own_id}", aside
+
+
 def page_tokens(page: str, kept: frozenset[int] = frozenset(), parts: list[tuple[str, int, int]] | None = None):
-    """Read a page as (tag name or None, text, inside an article, left out).
+    """Read a page as (tag name or None, text, ``article`` or ``main`` it is in or empty, left out).
 
     Elements that start at a position in ``kept`` are not left out, whatever they are in.
     ``parts`` gets the elements that could be kept: ``article``, ``main`` or ``wrapper``,
     the number of words and the start, which is -1 for articles that are not left out.
     """
-    open_tags: list[tuple[str, bool, bool, str, int, int]] = []
-    article, left_out, at, words = False, False, 0, 0
+    open_tags: list[tuple[str, str, bool, str, int, int]] = []
+    n_open: Counter[str] = Counter()
+    endless: set[str] = set()
+    article, left_out, at, words, token = "", False, 0, 0, _TOKEN
 
     def close(depth: int) -> None:
         if parts is not None:
             parts.extend((part, words - before, start) for *_, part, before, start in open_tags[depth:] if part)
+        n_open.subtract(name for name, *_ in open_tags[depth:])
         del open_tags[depth:]
 
-    while match := _TOKEN.match(page, at):
-        at = match.end()
+    while match := token.match(page, at):
         name = match[2]
+        if match[0] == "<" and _UNFINISHED.match(page, at):
+            if token is _UNQUOTED:
+                break  # the page ends inside a tag
+            token = _UNQUOTED
+            continue
+        at = match.end()
         if name is None:
             if not match[0].startswith(("<!", "<?")):
                 text = html.unescape(match[0])
@@ -71,23 +101,30 @@ def page_tokens(page: str, kept: frozenset[int] = frozenset(), parts: list[tuple
                 yield None, text, article, left_out
             continue
         name = name.lower()
+        if open_tags and not match[1] and (
+                open_tags[-1][0] == "p" and name not in _INLINE or open_tags[-1][0] == name == "li"):
+            _, article, left_out, *_ = open_tags[-1]  # these end without a tag of their own
+            close(len(open_tags) - 1)
         outer = article, left_out
         if match[1]:
             yield name, "", article, left_out
-            for depth in range(len(open_tags) - 1, -1, -1):
+            for depth in range(len(open_tags) - 1 if n_open[name] else -1, -1, -1):
                 if open_tags[depth][0] == name:
                     _, article, left_out, *_ = open_tags[depth]
                     close(depth)
                     break
         elif name in _RAW:
             yield name, "", article, left_out
-            end = re.compile(rf"</{name}\s*>" if name != "head" else r"</head\s*>|(?=<body)", re.I).search(page, at)
+            end = None if name in endless else re.compile(
+                rf"</{name}\s*+>" if name != "head" else r"</head\s*+>|(?=<body)", re.I).search(page, at)
             at = end.end() if end else len(page) if name != "head" else at
+            if not end:
+                endless.add(name)
         elif name in _VOID or match[3].endswith("/"):
             yield name, "", article, left_out
         else:
-            marks = " ".join("".join(m) for m in _MARKS.findall(match[3]))
-            marked = name not in _ARTICLE and name != "body" and bool(_AROUND.search(marks) or _HIDDEN.search(match[3]))
+            marks, marked = _marks(name, match[3])
+            marked = marked and name not in _ARTICLE and name != "body"
             part, start = "", match.start()
             if name in _ARTICLE and not _REPLIES.search(marks):
                 part, start = name, start if left_out else -1
@@ -95,7 +132,9 @@ def page_tokens(page: str, kept: frozenset[int] = frozenset(), parts: list[tuple
                 part = "wrapper"
             left_out = match.start() not in kept and (
                 left_out or name in _LEFT_OUT or name == "header" and not article or marked)
-            article = article or name in _ARTICLE
+            if name in _ARTICLE and article != "article" and not _REPLIES.search(marks):
+                article = name
+            n_open[name] += 1
             open_tags.append((name, *outer, part, words, start))
             yield name, "", article, left_out
     close(0)
@@ -117,6 +156,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best stretch, one line for each block.
 
     ``weights`` has a score for ``""``, any word, and for tags; others count as ``"?"``.
+    Tags in a marked article cost nothing, so that lists and tables do not end it.
     """
     blocks: list[list[str]] = [[]]
     scores, cost = [0.0], 0.0
@@ -124,9 +164,11 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     tokens = list(page_tokens(page or "", parts=parts))
     if kept := _wrongly_left_out(parts):
         tokens = page_tokens(page, kept)
-    for name, text, _, left_out in tokens:
+    longest = {kind: max((words for part, words, _ in parts if part == kind), default=0) for kind in _ARTICLE}
+    free = {"article"} if 2 * longest["article"] >= longest["main"] else _ARTICLE
+    for name, text, article, left_out in tokens:
         if name is not None:
-            cost += 0 if left_out else weights.get(name, weights["?"])
+            cost += 0 if left_out or article in free else weights.get(name, weights["?"])
             if name not in _INLINE and blocks[-1]:
                 blocks.append([])
                 scores.append(0.0)
@@ -158,7 +200,10 @@ def fit_weights(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "h
     the same.
     """
     marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-    sample = marked.orderBy(F.xxhash64(id_col), id_col).select(F.col(html_col).alias("html")).limit(sample_pages)
+    # Only ids are sorted; the sample's pages stay where they are read.
+    chosen = marked.select(F.col(id_col).alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(sample_pages)
+    sample = marked.join(F.broadcast(chosen), F.col(id_col).eqNullSafe(F.col("chosen")), "left_semi").select(
+        F.col(html_col).alias("html"))
     counts = (sample.mapInArrow(_count, "token string, inside long, outside long").groupBy("token")
               .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
               .orderBy(F.desc(F.col("inside") + F.col("outside")), "token").limit(KNOWN_TAGS).collect())
@@ -186,7 +231,7 @@ def _count(batches):
         counts = {True: Counter(), False: Counter()}
         for page in batch["html"].to_pylist():
             for name, text, article, _ in page_tokens(page):
-                counts[article][name or ""] += 1 if name else len(text.split())
+                counts[bool(article)][name or ""] += 1 if name else len(text.split())
         names = sorted(counts[True] | counts[False])
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string())] + [pa.array([counts[side][n] for n in names], pa.int64())

@@ -1,6 +1,8 @@
 """Main text of made-up pages, with and without a marked article."""
 
-from tessera.llm.html_text import extract_text, fit_weights
+import time
+
+from tessera.llm.html_text import extract_text, fit_weights, main_text
 
 MENU = "<nav><ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li></ul></nav>"
 BODY = ("<h1>A title</h1><p>First &amp; best\n words <b>of</b> the text.</p>"
@@ -41,6 +43,33 @@ def test_wrappers_do_not_hide_the_text(spark):
     assert found == dict.fromkeys(range(len(pages)), TEXT)
 
 
+def test_headings_and_lists_stay_in_an_article(spark):
+    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(8))
+    bodies = {
+        "<h2 id='search-algorithms'>Search</h2><p>One two</p>": "Search\nOne two",
+        "<p>One</p><section id='related-work'><h2>Related</h2><p>Two</p></section>": "One\nRelated\nTwo",
+        "<p title='The hidden cost'>One</p><label>Two</label>": "One\nTwo",
+        f"<p>One two</p><ul>{links}</ul><p>Three</p>": "\n".join(["One two", *(f"Link {i}" for i in range(8)), "Three"]),
+        "<p>One<p class=notice>Cookies<p>Two<ul><li class=ad>Buy<li>Three</ul><div hidden>Four</div>": "One\nTwo\nThree",
+        "<p>One <a title=don't>two</a></p><div style='display: none'>x</div><div id=site-nav>y</div>": "One two",
+    }
+    weights = fit_weights(spark.createDataFrame([(1, page(f"<article>{BODY}</article>"))], "page_id long, html string"))
+    for body, text in bodies.items():
+        for container in ("article", "main"):
+            assert main_text(page(f"<{container}>{body}</{container}>"), weights) == text
+
+
+def test_broken_pages_take_linear_time():
+    weights = {"": 1.0, "?": -1.0}
+    start = time.monotonic()
+    for part in ("<a ", "<a b='>' ", '<a b=">" <p>', "<!", "<", "<head>", "<p>x</b>", "<div>", "<a" + "b" * 99, "<a =", "</"):
+        main_text(part * (1_000_000 // len(part)), weights)
+        main_text(part * (1_000_000 // len(part)) + "'\"", weights)
+    assert time.monotonic() - start < 60
+    assert main_text("<article><p>One</p><p>Two <a href='x", weights) == "One\nTwo"
+    assert main_text("<article><p>One</p><a href='x>two</a>", weights) == "One\ntwo"
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, html string")
     assert extract_text(pages, fit_weights(pages)).count() == 0
