@@ -30,8 +30,13 @@ _PATTERNS = {
 }
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
 #: A word with a digit, ``@`` or ``_`` in it, so that every find of the patterns begins or lies in one.
+#: The last word of a text.
+_LAST_WORD = r"(?<![^ \t\n\x0B\f\r])([^ \t\n\x0B\f\r]++)[ \t\n\x0B\f\r]*+\z"
 _IDENTIFIER = r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9@_]*+[0-9@_][^ \t\n\x0B\f\r]*+"
 
+#: Items that a fold over an array takes at a time.
+_SLICE = 256
+
 #: Rounds in which trust passes between contexts and identifiers.
 ROUNDS = 3
 #: Trust from which a context's identifiers count as personal data.
@@ -79,19 +84,27 @@ def redact(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
              .dropDuplicates(["doc_id", "text_hash"]).alias("found"))
     ordered = F.array_sort(F.transform("found.spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     text = F.col(f"row.{text_col}")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    no_parts = F.array().cast("array<string>")
+
+    def state(at: Column, out: Column, near: Column, near_at: Column) -> Column:
+        return F.struct(at.alias("at"), out.alias("out"), near.alias("near"), near_at.alias("near_at"))
+
+    def begin(last: Column, part: Column) -> Column:
+        # Only the text up to the slice's last span is searched for its positions.
+        size = F.greatest(F.element_at(part, -1)["start"] - last["at"], F.lit(0))
+        return state(last["at"], no_parts, F.substring(text, last["at"] + 1, size), last["at"])
 
     def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        before = F.substring(done["near"], done["at"] - done["near_at"] + 1, span["start"] - done["at"])
         name = F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["parts"])
-                        .otherwise(F.concat(done["parts"], F.array(name))).alias("parts"))
+        out = F.when(span["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], F.array(name)))
+        return state(F.greatest(done["at"], span["end"]), out, done["near"], done["near_at"])
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    def finish(last: Column, parts: Column) -> Column:
+        return F.concat(F.array_join(parts, ""), F.substring(text, last["at"] + 1, F.length(text)))
 
-    clean = F.when(F.col("found.spans").isNull(), text).otherwise(F.aggregate(ordered, start, step, finish))
+    clean = F.when(F.col("found.spans").isNull(), text).otherwise(
+        _fold(ordered, state(F.lit(0), no_parts, F.lit(""), F.lit(0)), begin, step, finish))
     same = F.xxhash64(text).eqNullSafe(F.col("found.text_hash")) & F.col(f"row.{id_col}").eqNullSafe(
         F.col("found.doc_id"))
     return docs.alias("row").join(spans, same, "left").select(
@@ -107,6 +120,30 @@ def _as_kind(kind: str):
     return lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"])
 
 
+def _fold(items: Column, start: Column, begin, step, finish) -> Column:
+    """Fold an array with a state that gathers an array, ``out``.
+
+    Every addition copies ``out``, so each slice of items fills one of its own:
+    ``begin(state, slice)`` empties it, and ``finish`` gets the last state and all of them
+    as one array.
+    """
+    def whole(items: Column) -> Column:
+        def add(done: Column, at: Column) -> Column:
+            part = F.slice(items, at, F.lit(_SLICE))
+            return F.struct(F.aggregate(part, begin(done["last"], part), step).alias("last"),
+                            F.concat(done["slices"], F.array(done["last"]["out"])).alias("slices"))
+
+        return F.aggregate(
+            _slice_starts(items), F.struct(start.alias("last"), F.array(start["out"]).alias("slices")), add,
+            lambda done: finish(done["last"], F.flatten(F.concat(done["slices"], F.array(done["last"]["out"])))))
+
+    return F.transform(F.array(items), whole)[0]
+
+
+def _slice_starts(items: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_SLICE))
+
+
 def _matches(pattern: str, wanted: Column, context: bool = False) -> Column:
     """Matches of a pattern as (start, end, value).
 
@@ -120,22 +157,25 @@ def _matches(pattern: str, wanted: Column, context: bool = False) -> Column:
     empty = F.array().cast(kind)
 
     def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
+        start = done["at"] + pair["gap"]
         end = start + F.length(pair["value"])
         fields = [start.alias("start"), end.alias("end"), pair["value"].alias("value")]
+        word = F.when(pair["word"] == "", done["context"]).otherwise(pair["word"])
         if context:
-            words = F.rtrim(F.translate(F.substring(pair["gap"], -64, 64), "\t\n\v\f\r", "     "))
-            follows = (words == "") & (F.length(pair["gap"]) <= 64)
-            word = F.when(follows, done["context"]).otherwise(F.lower(F.substring_index(words, " ", -1)))
-            fields += [word.alias("context"), follows.alias("follows")]
-        last = [word.alias("context")] if context else []
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(*fields))).alias("out"), *last)
+            fields += [word.alias("context"), (pair["word"] == "").alias("follows")]
+        return state(end, F.concat(done["out"], F.array(F.struct(*fields))), word)
+
+    def state(at: Column, out: Column, word: Column) -> Column:
+        return F.struct(at.alias("at"), out.alias("out"), word.alias("context"))
 
-    pairs = F.zip_with(gaps, values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), empty.alias("out"), *([F.lit("").alias("context")] if context else []))
-    return F.when(wanted & F.regexp_like(text, F.lit(pattern)),
-                  F.aggregate(pairs, start, step, lambda done: done["out"])).otherwise(empty)
+    def pair(gap: Column, value: Column) -> Column:
+        word = F.lower(F.regexp_extract(gap, _LAST_WORD, 1)) if context else F.lit("")
+        return F.struct(F.length(gap).alias("gap"), value.alias("value"), word.alias("word"))
+
+    pairs = F.filter(F.zip_with(gaps, values, pair), lambda p: p["value"].isNotNull())
+    found = _fold(pairs, state(F.lit(0), empty, F.lit("")), lambda last, _: state(last["at"], empty, last["context"]),
+                  step, lambda _, out: out)
+    return F.when(wanted & F.regexp_like(text, F.lit(pattern)), found).otherwise(empty)
 
 
 def _base_spans(kind: str) -> Column:
@@ -159,13 +199,11 @@ def _base_spans(kind: str) -> Column:
 
 def _by_context(rows: DataFrame, trusted: float, support: int) -> DataFrame:
     """Spans that trusted contexts add: ``doc_id``, ``text_hash`` and ``added``."""
-    seed = F.exists("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
     # The further words of a number with spaces are not identifiers of their own.
-    inside = F.exists("base", lambda b: (b["start"] < F.col("m.start")) & (b["end"] > F.col("m.start")))
     mentions = materialized(rows.where("size(mentions) > 0")
-                            .select("doc_id", "text_hash", "base", F.explode("mentions").alias("m"))
-                            .where(~(F.col("m.follows") & inside))
-                            .select("doc_id", "text_hash", "m.*", seed.alias("seed")).where("context <> ''"))
+                            .select("doc_id", "text_hash", F.explode(_with_base()).alias("m"))
+                            .where("NOT (m.follows AND m.inside)")
+                            .select("doc_id", "text_hash", "m.*").drop("inside").where("context <> ''"))
     edges = materialized(mentions.groupBy("context", "value").agg(
         F.count("*").alias("n"), F.max(F.col("seed").cast("double")).alias("seed")))
     scores = edges.select("context", "value", "n", F.col("seed").alias("score"))
@@ -180,6 +218,24 @@ def _by_context(rows: DataFrame, trusted: float, support: int) -> DataFrame:
                 F.lit(IN_CONTEXT).alias("kind"), "start", "end"))).alias("added")))
 
 
+def _with_base() -> Column:
+    """The column ``mentions``, each with whether a base span meets it (``seed``) or began before it (``inside``)."""
+    mentions = F.col("mentions")
+
+    def near(at: Column) -> Column:
+        first, last = F.get(mentions, at - 1), F.get(mentions, F.least(at + _SLICE - 1, F.size(mentions)) - 1)
+        return F.struct(F.slice(mentions, at, F.lit(_SLICE)).alias("part"), F.filter(
+            "base", lambda b: (b["start"] < last["end"]) & (b["end"] > first["start"])).alias("base"))
+
+    def compare(slice_: Column) -> Column:
+        return F.transform(slice_["part"], lambda m: F.struct(
+            *(m[name].alias(name) for name in ("start", "end", "value", "context", "follows")),
+            F.exists(slice_["base"], lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"])).alias("seed"),
+            F.exists(slice_["base"], lambda b: (b["start"] < m["start"]) & (b["end"] > m["start"])).alias("inside")))
+
+    return F.flatten(F.transform(F.transform(_slice_starts(mentions), near), compare))
+
+
 def _trust(scores: DataFrame) -> DataFrame:
     """Share of personal data in what each context introduces; one unknown counts against it."""
     return scores.groupBy("context").agg(

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from tessera.llm.personal_data import find_personal_data, redact
 
@@ -73,6 +74,21 @@ def test_identifiers_without_digits_and_in_a_row(spark):
     assert found[103] == []
 
 
+def test_texts_with_very_many_identifiers(spark):
+    # Made-up numbers and addresses.
+    numbers = " ".join(str(i) for i in range(100_000))
+    mails = "\n".join(f"write to u{i}@mail.example" for i in range(30_000))
+    rows = [(1, numbers), (2, mails), (3, "write to" + " " * 5000 + "agent-77x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    start = time.monotonic()
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(docs).collect()}
+    assert [tuple(s) for s in found[2]] == [("email", *m.span()) for m in re.finditer(r"\S+@\S+", mails)]
+    assert not found[1] and [tuple(s) for s in found[3]] == [("context", 5008, 5017)]
+    clean = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
+    assert clean[1] == numbers and clean[2] == re.sub(r"\S+@\S+", "[EMAIL]", mails)
+    assert time.monotonic() - start < 120
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "mail a@b.example or +1 (415) 555-0100.", "x"), (2, None, None), (2, "plain", "y"),
             (None, "ip 10.1.2.3", "z"), (3, "+1 415 555 0100 end", "w")]
