@@ -94,7 +94,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     found = warc.archive_pages(_read(spark, folder, "pages"))
 
     def page(column: str):
-        return F.substring_index(column, ":", -1).cast("long")
+        return F.substring_index(column, ":", -1).try_cast("long")
 
     return found.select(
         page("record_id").alias("page_id"), "payload_bytes",

@@ -240,7 +240,8 @@ def archive_pages(pages: DataFrame, folder: str | None = None, *, id_col: str =
 
     Of equal pages of at least ``LEAST_SHARED_BYTES`` bytes, the one with the smallest id
     is stored and the others refer to it; smaller pages are all stored.  Null pages count
-    as empty; a null url is left out.  Ids must be unique.  ``folder`` defaults to a new
+    as empty; a null url is left out.  Pages without an id are stored, with an empty one, and
+    so is each row that repeats the id and content of a stored page.  ``folder`` defaults to a new
     one under the session's checkpoint folder.
     """
     spark = pages.sparkSession
@@ -251,12 +252,14 @@ def archive_pages(pages: DataFrame, folder: str | None = None, *, id_col: str =
                                        F.octet_length("payload").cast("long").alias("payload_bytes")))
     first = (digests.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("payload_digest")
              .agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    again = digests.join(first, "payload_digest").where("id <> first_id").select("id", "first_id")
+    again = digests.join(first, "payload_digest").where("id <> first_id").select(
+        "id", "payload_digest", "first_id").distinct()
     known = F.col("first_id").isNotNull()
-    name = "concat('urn:page:', {})".format
-    records = rows.join(again, "id", "left").select(
+    name = "concat('urn:page:', coalesce(cast({} AS string), ''))".format
+    rows = rows.withColumn("payload_digest", F.sha2("payload", 256))
+    records = rows.join(again, ["id", "payload_digest"], "left").select(
         F.expr(name("id")).alias("record_id"), F.when(known, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), F.sha2("payload", 256).alias("payload_digest"),
+        F.col("url").alias("target_uri"), "payload_digest",
         F.when(known, F.expr(name("first_id"))).alias("refers_to"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), F.when(~known, F.col("payload")).alias("payload"))
     use_warc(spark)

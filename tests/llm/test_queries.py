@@ -22,3 +22,15 @@ def test_byte_encoding_digests(spark, tmp_path):
     one, two = queries.byte_encoded_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert one.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest() and one.n_tokens > 5
     assert (two.n_tokens, two.ids_sha256, two.decoded_sha256) == (0, *[hashlib.sha256(b"").hexdigest()] * 2)
+
+
+def test_archived_pages_without_or_with_repeated_ids(spark, tmp_path):
+    same = "é" * 60
+    rows = [(None, same), (1, same), (5, same), (5, same), (5, "other " * 30), (None, None)]
+    spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' AS url").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    found = [(r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to)
+             for r in queries.archived_pages(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == [
+        (0, 0, "response", None), (0, 120, "response", None), (1, 120, "response", None), (5, 120, "revisit", 1),
+        (5, 120, "revisit", 1), (5, 180, "response", None)]
