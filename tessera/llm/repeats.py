@@ -57,7 +57,8 @@ def repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         "doc_id", "first + begin AS at", "first + last AS last", "if(doc_id = low, high, low) AS other_id", "places")
     passages = _passages(shared, least_words).groupBy("doc_id").agg(
         F.collect_list(F.struct("at", "last", "other_id")).alias("passages"))
-    return texts.join(passages, "doc_id").mapInArrow(
+    # Word lengths take a fraction of the texts' room in the shuffle.
+    return texts.mapInArrow(_word_lengths, "doc_id long, lengths binary").join(passages, "doc_id").mapInArrow(
         _positions(least_words), "doc_id long, start long, end long, n_words long, other_id long"
     ).withColumnRenamed("doc_id", id_col)
 
@@ -180,12 +181,29 @@ def _stretches(least: int):
     return run
 
 
+def _word_lengths(batches):
+    """Code points before and in each word in turn, a byte each; 255 stands for 255 and what follows."""
+    for batch in batches:
+        lengths = []
+        for i in range(len(batch)):
+            edges = np.stack(_words(batch["text"].slice(i, 1)), 1).ravel()
+            more, rest = np.divmod(np.diff(edges, prepend=0), 255)
+            ends = np.cumsum(more + 1)
+            steps = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
+            steps[ends - 1] = rest
+            lengths.append(steps.tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"].cast(pa.int64()), pa.array(lengths, pa.binary())], ["doc_id", "lengths"])
+
+
 def _positions(least: int):
     """Passages with the code points where they start and end."""
     def run(batches):
         for batch in batches:
             for i in range(len(batch)):
-                begin, end = _words(batch["text"].slice(i, 1))
+                steps = np.frombuffer(batch["lengths"][i].as_py(), np.uint8)
+                edges = np.cumsum(steps, dtype=np.int64)[steps < 255]
+                begin, end = edges[::2], edges[1::2]
                 found = batch["passages"][i].values
                 at, last = (found.field(name).to_numpy() for name in ("at", "last"))
                 yield pa.RecordBatch.from_arrays(

@@ -55,7 +55,7 @@ def test_every_place_of_a_passage_is_found(spark):
     passage = prose(55)
     rows = [(1, prose(9) + passage), (2, passage + prose(30) + passage + prose(5) + passage + prose(9)),
             (3, prose(20) + ["ha"] * 70 + prose(3)), (4, ["ha"] * 52), (5, prose(4) + ["ha"] * 300),
-            (6, ["tick", "tock"] * 40), (7, prose(8) + ["tock", "tick"] * 33), (8, passage[:49] + prose(2) + passage[:49])]
+            (6, ["x" * 255, "é" * 700] + ["tick", "tock"] * 40), (7, prose(8) + ["tock", "tick"] * 33), (8, passage[:49] + prose(2) + passage[:49])]
     rows = [(i, " ".join(words)) for i, words in rows]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     wanted = brute_force(rows, 50)
