@@ -60,14 +60,17 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     Returns one row per row of ``docs``: the id, ``n_shingles`` (size of the
     shingle set) and ``component_id`` (smallest id reachable over links, itself
     included).  Null, empty and blank texts have no shingles and link with
-    nothing, nor do rows without an id.  Repeated rows link with each other.  Other
-    columns are ignored.
+    nothing, nor do rows without an id.  Repeated rows link with each other.  Rows that
+    share an id but not a text are linked each by its own text.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sized = materialized(texts.mapInArrow(_measure(words), "doc_id long, n_shingles long, set_key long"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("text_hash"))
+    sized = materialized(texts.mapInArrow(
+        _measure(words), "doc_id long, text_hash long, n_shingles long, set_key long"))
     linkable = "n_shingles > 0 AND doc_id IS NOT NULL"
     filled = sized.where(linkable)
-    sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"),
+    # An id alone may stand for several texts.
+    sets = filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"),
                                          F.first("n_shingles").alias("n_shingles"))
 
     met = texts.where("doc_id IS NOT NULL").select("text").mapInArrow(_index(words, percent), "signature long, set_key long")
@@ -78,7 +81,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     groups = (sets.join(linked, "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
-    least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    least = groups.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     known = groups.join(least, "component").select("set_key", "component_id")
     return (filled.join(known, "set_key").select("doc_id", "n_shingles", "component_id")
             .unionByName(sized.where(f"NOT ({linkable})")
@@ -103,8 +106,8 @@ def _measure(words: int):
                 sizes.append(len(found))
                 keys.append(fingerprint(found))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                ["doc_id", "n_shingles", "set_key"])
+                [batch["doc_id"].cast(pa.int64()), batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+                ["doc_id", "text_hash", "n_shingles", "set_key"])
     return run
 
 
@@ -135,9 +138,9 @@ def _links(texts: DataFrame, sets: DataFrame, families: DataFrame, words: int, p
     members = families.join(sets, "set_key")
     weight = members.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
     members = materialized(members.join(weight, "family").select(
-        "family", "set_key", "first_id",
+        "family", "set_key", "first.*",
         F.ceil(F.col("weight") / most).cast("long").alias("blocks")))
-    whole = materialized(members.join(texts, members["first_id"] == texts["doc_id"]).select(
+    whole = materialized(members.join(texts, ["doc_id", "text_hash"]).select(
         "family", "set_key", "blocks", "text",
         F.expr("pmod(xxhash64(set_key), blocks)").alias("block")))
     compare = _compare(words, percent)

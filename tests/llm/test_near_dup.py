@@ -96,3 +96,11 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
+
+
+def test_an_id_with_several_texts_hides_no_link(spark):
+    """Two similar texts link although another row has the id of one of them."""
+    words = [f"w{i}" for i in range(300)]
+    rows = [(1, "z " * 9 + "other text"), (1, " ".join(words)), (2, " ".join(words + ["more"])), (1, "a b c d e f g")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (1, 1), (2, 1)]
