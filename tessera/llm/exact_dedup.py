@@ -42,7 +42,7 @@ def duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     id and a text stay or go together.  Null ids rank last.  Other columns are ignored.
     """
     rows, filled = _digests_and_filter(docs, id_col, text_col)
-    looked_up = _with_repeats(rows, filled)
+    looked_up = with_repeats(rows, filled)
     single = looked_up.where("NOT maybe_repeated").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "digest")
     several = looked_up.where("maybe_repeated")
@@ -59,8 +59,8 @@ def drop_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     Rows that cannot have a copy are not shuffled.
     """
     rows, filled = _digests_and_filter(docs, id_col, text_col)
-    keepers = _keepers(_with_repeats(rows, filled).where("maybe_repeated")).select("digest", "keep_id")
-    whole = _with_repeats(docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
+    keepers = _keepers(with_repeats(rows, filled).where("maybe_repeated")).select("digest", "keep_id")
+    whole = with_repeats(docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
                                       text_digest(F.col(text_col)).alias("digest")), filled)
     several = whole.where("maybe_repeated").alias("r").join(
         keepers.alias("k"), F.expr("r.digest = k.digest AND r.doc_id <=> k.keep_id"), "left_semi")
@@ -72,11 +72,19 @@ def _digests_and_filter(docs: DataFrame, id_col: str, text_col: str) -> tuple[Da
     rows = materialized(docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.length(text), F.lit(0)).alias("n_chars"),
         text_digest(text).alias("digest")))
+    return rows, repeat_filter(rows)
+
+
+def repeat_filter(rows: DataFrame) -> DataFrame:
+    """Bitmaps of the cells that several of the rows' ``digest`` values hit.
+
+    ``rows`` is read twice, so it should be stored.
+    """
     blocks = min(MOST_BLOCKS, rows.count() * CELLS_PER_ROW // BLOCK_BITS + 1)
     hits = (rows.select(_block(blocks), F.explode(F.array(_cell(1), _cell(2))).alias("cell"))
             .groupBy("block", "cell").count().where("count > 1"))
     bitmaps = hits.groupBy("block").agg(F.bitmap_construct_agg(F.col("cell")).alias("repeated"))
-    return rows, materialized(bitmaps.withColumn("blocks", F.lit(blocks)))
+    return materialized(bitmaps.withColumn("blocks", F.lit(blocks)))
 
 
 def _block(blocks: int | Column) -> Column:
@@ -89,7 +97,7 @@ def _cell(number: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(number), "digest"), F.lit(half)) + F.lit((number - 1) * half)
 
 
-def _with_repeats(rows: DataFrame, filled: DataFrame) -> DataFrame:
+def with_repeats(rows: DataFrame, filled: DataFrame) -> DataFrame:
     """Add ``maybe_repeated``: false only for rows whose digest is surely single."""
     def hit(number: int) -> Column:
         byte = F.conv(F.hex(F.substring("repeated", F.floor(_cell(number) / 8).cast("int") + 1, F.lit(1))), 16, 10)

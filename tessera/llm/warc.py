@@ -28,6 +28,7 @@ from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition, WriterCommitMessage,
 )
 
+from tessera.llm.exact_dedup import repeat_filter, with_repeats
 from tessera.session import materialized, scratch_folder
 
 #: ``payload_bytes`` and ``payload_digest`` (SHA-256, hex) are of the full payload, also
@@ -247,19 +248,23 @@ def archive_pages(pages: DataFrame, folder: str | None = None, *, id_col: str =
     spark = pages.sparkSession
     folder = folder or scratch_folder(spark, "warc")
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
-    digests = materialized(rows.select("id", F.sha2("payload", 256).alias("payload_digest"),
-                                       F.octet_length("payload").cast("long").alias("payload_bytes")))
-    first = (digests.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("payload_digest")
-             .agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    again = digests.join(first, "payload_digest").where("id <> first_id").select(
-        "id", "payload_digest", "first_id").distinct()
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"),
+                        F.sha2(payload, 256).alias("digest"))
+    shared = materialized(rows.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).select("id", "digest"))
+    first = (shared.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
+    again = shared.join(first, "digest").where("id <> first_id").selectExpr(
+        "id AS id", "digest AS digest", "first_id").distinct()
+
+    # Pages that surely have no copy are written where they are read.
+    looked_up = with_repeats(rows, repeat_filter(shared))
+    single = looked_up.where("NOT maybe_repeated")
+    several = looked_up.where("maybe_repeated").join(again, ["id", "digest"], "left")
     known = F.col("first_id").isNotNull()
     name = "concat('urn:page:', coalesce(cast({} AS string), ''))".format
-    rows = rows.withColumn("payload_digest", F.sha2("payload", 256))
-    records = rows.join(again, ["id", "payload_digest"], "left").select(
+    records = single.unionByName(several, allowMissingColumns=True).select(
         F.expr(name("id")).alias("record_id"), F.when(known, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), "payload_digest",
+        F.col("url").alias("target_uri"), F.col("digest").alias("payload_digest"),
         F.when(known, F.expr(name("first_id"))).alias("refers_to"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), F.when(~known, F.col("payload")).alias("payload"))
     use_warc(spark)

@@ -6,6 +6,7 @@ import io
 import pyarrow as pa
 
 from tessera.llm import warc
+from tessera.llm.exact_dedup import with_repeats
 from tessera.llm.warc import archive_pages, format_record, gzip_member, payload_digest, read_records
 
 
@@ -61,3 +62,19 @@ def test_payloads_not_asked_for_are_not_inflated(tmp_path, monkeypatch):
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert archive_pages(pages, str(tmp_path)).count() == 0
+
+
+def test_only_possible_repeats_are_shuffled(spark, tmp_path, monkeypatch):
+    """Of many different pages and one pair of equal ones, few reach the join that seeks references."""
+    pages = spark.range(3000).selectExpr(
+        "id AS page_id", "'u' AS url", "repeat(concat('page ', if(id = 7, 9, id), ' '), 30) AS html")
+    looked_up = []
+
+    def watched(*args):
+        looked_up.append(with_repeats(*args))
+        return looked_up[-1]
+
+    monkeypatch.setattr(warc, "with_repeats", watched)
+    found = archive_pages(pages, str(tmp_path)).where("record_type = 'revisit'").collect()
+    assert [(r["record_id"], r["refers_to"]) for r in found] == [("urn:page:9", "urn:page:7")]
+    assert 2 <= looked_up[0].where("maybe_repeated").count() < 300
