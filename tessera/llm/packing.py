@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import heapq
 import os
-import string
 from array import array
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,76 +27,98 @@ from tessera.session import materialized
 
 #: Words whose ids a Python worker remembers.
 KNOWN_WORDS = 700_000
+#: Bytes of text that are encoded at a time, but for longer texts.
+ENCODED_BYTES = 8 << 20
 #: Pieces that one task ranks, on average.
 RANKED_ROWS = 50_000
 
 _KEY_SHIFT = 44
+_MARKED = r"^(?P<core>[^<]*[0-9A-Za-zÀ-ÖØ-öø-ſ])(?P<mark>[!-/:-@\[-`{-~]+)$"
+_SMALL_LETTERS = "^[a-zß-öø-ÿά-ώа-џ]+$"
 _WORD_END = "</w>"
-_MARKS = string.punctuation.encode()
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for lower-casing tokenizers that split at white space.
+    """Token ids of whole texts, for lower-casing byte-level tokenizers that split at white space.
 
-    Texts repeat most of their words, so each word's ids are looked up where known.
-    New words are encoded many at a time: tokens that end a word say where to cut.
+    Texts repeat most of their words, so each different word of many texts is looked up
+    once, and only words not known yet are encoded.
     """
 
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer, self._plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # The other steps leave small letters as they are.
+        self._plain.normalizer, self._plain.pre_tokenizer = None, ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
-        self._ids: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self._most = known_words
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        split = [_lowered((t or "").encode()).split() for t in texts]
-        if len(self._ids) > self._most:
-            self._ids = {}
-        self._learn(set(chain.from_iterable(split)).difference(self._ids))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
-
-    def _learn(self, new: set[bytes]) -> None:
+        lowered = pa.array([_lowered((t or "").encode()) for t in texts], pa.large_string())
+        split = pc.ascii_split_whitespace(lowered)
+        words = split.flatten().dictionary_encode()
+        _, ends, data = self._ids_of_words(words.dictionary).take(words.indices).buffers()
+        bounds, data = np.frombuffer(ends, np.int64)[split.offsets].tolist(), memoryview(data)
+        return [data[start:end].tobytes() for start, end in pairwise(bounds)]
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
         # A mark after a letter or digit is a token of its own: "word," is "word" and ",".
-        marked = [(w, core, w[len(core):]) for w in new if w[-1:] in _MARKS
-                  and (core := w.rstrip(_MARKS)) and core[-1:].isalnum() and b"<|" not in w]
-        plain = new.difference(w for w, _, _ in marked)
-        plain.update(part for _, core, mark in marked for part in (core, mark))
-        letters, others = [], []
-        for word in plain.difference(self._ids):
-            (letters if (text := word.decode()).isalpha() else others).append(text)
-        for first in range(0, len(letters), 1000):
-            some = letters[first:first + 1000]
-            ids = np.array(self._encode([" ".join(some)])[0], "<u4")
-            ends = np.flatnonzero(self._ends[ids]) + 1
-            if len(ends) == len(some):
-                data, start = ids.tobytes(), 0
-                for word, end in zip(some, (4 * ends).tolist()):
-                    self._ids[word.encode()] = data[start:end]
-                    start = end
-            else:
-                others += some
-        for word, ids in zip(others, self._encode(others)):
-            self._ids[word.encode()] = np.array(ids, "<u4").tobytes()
-        for word, core, mark in marked:
-            self._ids[word] = self._ids[core] + self._ids[mark]
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        marked = pc.extract_regex(words, _MARKED)
+        parts = pa.concat_arrays([pc.coalesce(pc.struct_field(marked, "core"), words),
+                                  pc.struct_field(marked, "mark").fill_null("")]).dictionary_encode()
+        ids = self._ids_of_parts(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
+
+    def _ids_of_parts(self, parts: pa.Array) -> pa.Array:
+        if len(self._words) > self._most:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        at = pc.index_in(parts, self._words)
+        ids, new, small = self._ids.take(at), at.is_null(), pc.match_substring_regex(parts, _SMALL_LETTERS)
+        for which, encode in ((pc.and_(new, small), self._encode_letters), (pc.and_not(new, small), self._encode_others)):
+            words = parts.filter(which)
+            found = encode(words.to_pylist())
+            ids = pc.replace_with_mask(ids, which, found)
+            self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, found])
+        return ids
+
+    def _encode_letters(self, words: list[str]) -> pa.Array:
+        # Many at a time, as one token of each ends it.
+        found = (self._plain.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+                 for some in _thousands(words))
+        ids = np.fromiter(chain.from_iterable(found), "<u4")
+        return _binary(ids, np.flatnonzero(self._ends[ids]) + 1)
+
+    def _encode_others(self, words: list[str]) -> pa.Array:
+        found = [np.array(e.ids, "<u4") for some in _thousands(words)
+                 for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return _binary(np.concatenate([np.array([], "<u4"), *found]), np.cumsum([len(ids) for ids in found]))
+
+
+def _thousands(words: list[str]) -> Iterator[list[str]]:
+    return (words[first:first + 1000] for first in range(0, len(words), 1000))
+
+
+def _binary(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``ids``, cut at ``ends``."""
+    bounds = np.append(0, 4 * ends).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
 
 
 def _lowered(text: bytes) -> bytes:
-    """``text`` in lower case, but as it is if it has combining accents (U+0300 to U+036F).
+    """``text`` in lower case, but as it is if it has combining accents (U+0300 to U+036F) or ``<|``.
 
     Some capitals, such as J with a caron, are one character with their accent only in lower
-    case, and the tokenizer joins characters before it lowers them.
+    case, and the tokenizer joins characters before it lowers them.  Special tokens, such as
+    ``<|endoftext|>``, are none in capitals.
     """
-    return text if b"\xcc" in text or b"\xcd" in text else text.lower()
+    return text if b"\xcc" in text or b"\xcd" in text or b"<|" in text else text.lower()
 
 
 @cache
@@ -168,8 +191,11 @@ def _cut(tokenizer_path: str, size: int, end_id: int):
         tokenizer, end = shared_tokenizer(tokenizer_path), array("I", [end_id]).tobytes()
         for batch in batches:
             rows: list[list[int]] = [[], [], [], [], []]
-            for first in range(0, len(batch), 100):
-                for i, ids in enumerate(tokenizer.encode(batch["text"].slice(first, 100).to_pylist()), first):
+            read = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(read // ENCODED_BYTES)) + 1
+            for first, last in pairwise([0, *cuts.tolist(), len(batch)]):
+                texts = batch["text"].slice(first, last - first).to_pylist()
+                for i, ids in enumerate(tokenizer.encode(texts), first):
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, size):

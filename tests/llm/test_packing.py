@@ -6,8 +6,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
+from tessera.llm import packing
 from tessera.llm.packing import WordTokenizer, pack_documents, plan_packs
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -34,6 +37,38 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [w[:-1].tolist() for w in whole_ids(texts)]
 
 
+def test_words_of_many_scripts_and_special_tokens_in_capitals():
+    # Invented words, each with and without marks.
+    words = ["straße", "garçon", "ÉTÉ", "ſt", "žena", "λόγος", "ΛΌΓΟΣ", "слово", "Ёж", "йод", "שלום", "한국", "각", "ǅ", "a×b", "x÷",
+             "<|ENDOFTEXT|>", "<|StartOfText|>", "<|endoftext|>", "don't", "we'll", "R2D2", "a_b", "5", "²", "<b>"]
+    texts = [" ".join(w + mark for w in words) for mark in ("", ",", "'s.", "!?", "<", "|>", "…", ")…")] + words
+    got = WordTokenizer(TOKENIZER).encode(texts)
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [w[:-1].tolist() for w in whole_ids(texts)]
+
+
+@pytest.mark.parametrize("most", [None, 1000])
+def test_words_of_many_texts_are_looked_up_together(monkeypatch, most):
+    sizes = []
+
+    class Recorded(WordTokenizer):
+        def encode(self, texts):
+            sizes.append(sum(len(t or "") for t in texts))
+            return super().encode(texts)
+
+    monkeypatch.setattr(packing, "shared_tokenizer", Recorded)
+    if most:
+        monkeypatch.setattr(packing, "ENCODED_BYTES", most)
+    texts = ["word " * (i % 30) for i in range(250)] + [None, "long " * 900, "x"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    rows = pa.Table.from_batches(packing._cut(TOKENIZER, 4096, 2)([batch])).to_pydict()
+    assert rows["doc_id"] == batch["doc_id"].to_pylist()
+    assert rows["ids_crc32"] == [zlib.crc32(ids.tobytes()) for ids in whole_ids(texts)]
+    if most:
+        assert len(sizes) > 10 and sorted(sizes)[-2] < 1150
+    else:
+        assert len(sizes) == 1
+
+
 def test_each_token_has_one_place(spark):
     texts = odd_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS length")
