@@ -49,7 +49,8 @@ def test_a_load_of_one_day_reads_and_rewrites_one_month(spark, loaded):
     assert stored.count() == 2
     scan = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters: \[(.*?)\]",
                      stored._jdf.queryExecution().executedPlan().toString())
-    assert re.findall(r"\d{6}", scan[1]) == ["202502"] and "GreaterThanOrEqual(date,2025-02-04)" in scan[2]
+    # Columns have numbers too, such as month#127546.
+    assert re.findall(r"(?<![#\d])\d{6}", scan[1]) == ["202502"] and "GreaterThanOrEqual(date,2025-02-04)" in scan[2]
     loader.apply(batch, no_caps)
     assert changed(before, files(wh)) == ["month=202502"]
     rows = {(r.company_id, r.date): r.close for r in wh.read("price").collect()}
